@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dimflow.operators.scd2 import ACTIVE, CLOSED, OPEN_END, Scd2Spec
 
 
-def _rule_rows(df: DataFrame, rules: Sequence[tuple[str, Column]], keep: Sequence[str]) -> DataFrame:
+def rule_rows(df: DataFrame, rules: Sequence[tuple[str, Column]], keep: Sequence[str]) -> DataFrame:
     """One row per (row, broken rule): the rule names of the true conditions, exploded."""
     names = F.array(*[F.when(cond.eqNullSafe(True), F.lit(name)) for name, cond in rules])
     return (df.select(*keep, F.explode(F.array_compact(names)).alias("rule")))
@@ -67,7 +67,7 @@ def validate_history(dim: DataFrame, spec: Scd2Spec) -> DataFrame:
         ("flag_mismatch", ((a == ACTIVE) & (t != F.lit(OPEN_END))) | ((a == CLOSED) & (t == F.lit(OPEN_END)))),
         ("repeated_row", F.col("_copies") > 1),
     ]
-    out = _rule_rows(v, rules, keep=[*keys, seq, spec.from_col, spec.to_col, "next_from"])
+    out = rule_rows(v, rules, keep=[*keys, seq, spec.from_col, spec.to_col, "next_from"])
     return out.select(*keys, seq, "rule", spec.from_col, spec.to_col, "next_from")
 
 
