@@ -95,7 +95,7 @@ FROM postings GROUP BY account_id
 KEY_PROFILE_DAILY_SQL = """
 WITH pairs AS (SELECT value_date, account_id, count(*) AS rows,
                       count(*) / sum(count(*)) OVER (PARTITION BY value_date) AS share
-               FROM postings GROUP BY ALL),
+               FROM postings GROUP BY value_date, account_id),
 hot AS (SELECT * FROM pairs WHERE share >= 0.05)
 SELECT h.value_date, h.account_id, h.rows, h.share,
        count(*) OVER (PARTITION BY h.account_id) AS hot_days

@@ -54,6 +54,10 @@ class FileSystem:
     def _path(self, p: str):
         return self._jvm.org.apache.hadoop.fs.Path(p)
 
+    def qualify(self, p: str) -> str:
+        """The fully qualified form of a path, as Spark reports file paths."""
+        return str(self._fs.makeQualified(self._path(p)).toString())
+
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 
