@@ -48,7 +48,7 @@ def extracts_by_date(rows: DataFrame, date_col: str) -> list[Extract]:
     return [(d, rows.filter(F.col(date_col) == F.lit(d))) for d in dates]
 
 
-def _iso(d: dt.date | str) -> str:
+def iso_date(d: dt.date | str) -> str:
     return d.isoformat() if isinstance(d, dt.date) else d
 
 
@@ -60,7 +60,7 @@ class _Loader:
     def _resolve(self, load_date: dt.date | str, extract: DataFrame) -> DataFrame:
         """One row per key; rows with a NULL key are set aside in the quarantine folder."""
         clean, null_rows = resolve_extract(extract, self.spec, self.order_by)
-        (null_rows.withColumn("_load_date", F.lit(_iso(load_date)))
+        (null_rows.withColumn("_load_date", F.lit(iso_date(load_date)))
          .withColumn("_reason", F.lit("null_key"))
          .write.mode("append").parquet(f"{self.quarantine_path}/null_keys"))
         return clean
@@ -78,7 +78,7 @@ class _Loader:
         applied = []
         for load_date, extract in sorted(extracts, key=lambda e: e[0]):
             if self.apply(load_date, extract):
-                applied.append(_iso(load_date))
+                applied.append(iso_date(load_date))
         return applied
 
     def apply(self, load_date, extract, correction: bool = False) -> bool:
@@ -116,7 +116,7 @@ class MergeLoader(_Loader):
 
     def apply(self, load_date, extract: DataFrame, correction: bool = False) -> bool:
         """Apply one load; ``correction`` replaces the versions of the last load date instead."""
-        label, last = _iso(load_date), self.table.last_label()
+        label, last = iso_date(load_date), self.table.last_label()
         if not self._check_order(label, last, correction):
             return False
         src = self._resolve(load_date, extract)
@@ -151,7 +151,7 @@ class InsertOnlyLoader(_Loader):
 
     def apply(self, load_date, extract: DataFrame, correction: bool = False) -> bool:
         applied = self.applied()
-        label = _iso(load_date)
+        label = iso_date(load_date)
         last = applied[max(applied)] if applied else None
         if correction:
             raise LoadRefused("an insert-only log never rewrites a load; append a later one")
@@ -186,7 +186,7 @@ class SnapshotLoader(_Loader):
         return self.table.read()
 
     def apply(self, load_date, extract: DataFrame, correction: bool = False) -> bool:
-        label, last = _iso(load_date), self.table.last_label()
+        label, last = iso_date(load_date), self.table.last_label()
         if correction:
             raise LoadRefused("the snapshot is rebuilt from loads; correct the dimension instead")
         if not self._check_order(label, last):
@@ -211,7 +211,7 @@ def retain_history(history: VersionedTable, archive: PartitionedAppendTable, spe
     if not versions:
         return
     seq = versions[-1][0]
-    unit = f"{_iso(cutoff)}_v{seq:06d}"
+    unit = f"{iso_date(cutoff)}_v{seq:06d}"
     current = history.read()
     archived, kept = split_expired(current, spec, cutoff)
     if unit not in archive.units():

@@ -131,8 +131,11 @@ class PartitionedAppendTable:
         self.spark, self.root, self.column, self.fmt = spark, root.rstrip("/"), column, fmt
         self.fs = FileSystem(spark, self.root)
 
+    def _folder(self, value: str) -> str:
+        return f"{self.column}={escape_partition_value(self.spark, value)}"
+
     def unit_path(self, value: str) -> str:
-        return f"{self.root}/{self.column}={value}"
+        return f"{self.root}/{self._folder(value)}"
 
     def units(self) -> dict[str, str]:
         """Committed unit values and their labels."""
@@ -141,7 +144,8 @@ class PartitionedAppendTable:
         for name, is_dir, _ in self.fs.list_dir(self.root):
             if is_dir and name.startswith(prefix):
                 path = f"{self.root}/{name}/{self.MARKER}"
-                out[name[len(prefix):]] = self.fs.read_text(path) if self.fs.exists(path) else ""
+                value = unescape_partition_value(self.spark, name[len(prefix):])
+                out[value] = self.fs.read_text(path) if self.fs.exists(path) else ""
         return out
 
     def stage(self, df: DataFrame, max_records_per_file: int | None = None) -> str:
@@ -155,7 +159,7 @@ class PartitionedAppendTable:
 
     def commit_unit(self, staging: str, value: str, label: str = "") -> None:
         """Publish one unit from a staging folder; a unit without rows is published empty."""
-        src = f"{staging}/{self.column}={value}"
+        src = f"{staging}/{self._folder(value)}"
         if not self.fs.exists(src):
             self.fs.mkdirs(src)
         self.fs.write_text(f"{src}/{self.MARKER}", label or value)
@@ -172,6 +176,17 @@ class PartitionedAppendTable:
         return reader.load(self.root)
 
 
+def escape_partition_value(spark: SparkSession, value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return str(utils.escapePathName(value))
+
+
+def unescape_partition_value(spark: SparkSession, name: str) -> str:
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return str(utils.unescapePathName(name))
+
+
 def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str],
                          fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; all others keep their files.
@@ -204,3 +219,92 @@ def with_file_info(df: DataFrame) -> DataFrame:
     """Add the data file of each row (path and size) from the scan's metadata."""
     return df.select("*", F.col("_metadata.file_path").alias("_file_path"),
                      F.col("_metadata.file_size").alias("_file_size"))
+
+
+class CurrentStateTable:
+    """A current-state table keyed by a business key, kept in hash buckets of the key.
+
+    :meth:`merge` folds a set of rows into the table, keeping per key the row
+    with the highest version. Only the buckets the rows touch are rewritten:
+    their new content is staged in full under ``<root>/_staging/<label>``
+    first, then swapped in with a dynamic partition overwrite. The merge is
+    idempotent (a stored row is replaced only by a higher version), so a
+    replayed or resumed merge changes nothing more, and a stop during the swap
+    is repaired on resume from the staged copy.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, version: str, buckets: int,
+                 fmt: str = "parquet"):
+        self.spark, self.root, self.key, self.version = spark, root.rstrip("/"), key, version
+        self.buckets, self.fmt = buckets, fmt
+        self.fs = FileSystem(spark, self.root)
+        self.log = CommitLog(spark, self.root)
+        self._made: set[str] = set()
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame | None:
+        if not any(name.startswith("bucket=") for name, _, _ in self.fs.list_dir(self.root)):
+            return None
+        return self.spark.read.format(self.fmt).load(self.root)
+
+    def merge(self, rows: DataFrame, label: str) -> bool:
+        """Fold ``rows`` into the table as commit ``label``; False if it was already committed."""
+        label = _label_safe(label)
+        if label in self.log.committed():
+            return False
+        staged = f"{self.root}/_staging/{label}"
+        if not self.fs.exists(f"{staged}/_SUCCESS"):
+            from dimflow.operators.dedup import latest_per_key
+            incoming = rows.withColumn("bucket", self.bucket_of())
+            touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+            current = self.read()
+            if current is not None:
+                incoming = current.filter(F.col("bucket").isin(touched)).unionByName(incoming)
+            merged = latest_per_key(incoming, [self.key], [F.col(self.version).desc()])
+            merged.write.format(self.fmt).partitionBy("bucket").mode("overwrite").save(staged)
+            self._made.add(staged)
+        overwrite_partitions(self.spark.read.format(self.fmt).load(staged), self.root, ["bucket"], self.fmt)
+        self.log.record(label)
+        if staged in self._made:
+            self.fs.delete(staged)
+        return True
+
+
+GUARD_SCHEMA = ("partitions_target bigint, partitions_replaced bigint, min_ratio double, "
+                "allowed boolean, reason string")
+
+
+def guard_overwrite(spark: SparkSession, df: DataFrame, target: str, partition_by: str | None,
+                    max_partition_share: float = 0.5, min_row_ratio: float = 0.5,
+                    fmt: str = "parquet", write: bool = True) -> DataFrame:
+    """Check a partition overwrite against the target, and write it only when it is safe.
+
+    Refused: an unpartitioned target ('unpartitioned'); replacing more than
+    ``max_partition_share`` of the target's partitions ('too_many_partitions');
+    leaving a replaced partition with fewer than ``min_row_ratio`` of its rows
+    ('shrinks_partition'). New partitions count in no rule. A refused
+    overwrite touches no file. Returns one row: partitions_target,
+    partitions_replaced, min_ratio, allowed, reason. Only per-partition counts
+    are compared, and only their one-row summary reaches the driver.
+    """
+    values = partition_values(spark, target, partition_by) if partition_by else []
+    if not values:
+        return spark.createDataFrame([(0, 0, None, False, "unpartitioned")], GUARD_SCHEMA)
+    old = spark.read.format(fmt).load(target).groupBy(partition_by).agg(F.count(F.lit(1)).alias("_old"))
+    new = df.groupBy(partition_by).agg(F.count(F.lit(1)).alias("_new"))
+    summary = new.join(old, partition_by).agg(
+        F.count(F.lit(1)).alias("replaced"), F.min(F.col("_new") / F.col("_old")).alias("ratio")).collect()[0]
+    replaced, ratio = int(summary["replaced"]), summary["ratio"]
+    if replaced > len(values) * max_partition_share:
+        reason = "too_many_partitions"
+    elif ratio is not None and ratio < min_row_ratio:
+        reason = "shrinks_partition"
+    else:
+        reason = "ok"
+    allowed = reason == "ok"
+    if allowed and write:
+        overwrite_partitions(df, target, [partition_by], fmt)
+    return spark.createDataFrame(
+        [(len(values), replaced, float(ratio) if ratio is not None else None, allowed, reason)], GUARD_SCHEMA)
