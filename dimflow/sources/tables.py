@@ -148,10 +148,12 @@ class PartitionedAppendTable:
                 out[value] = self.fs.read_text(path) if self.fs.exists(path) else ""
         return out
 
-    def stage(self, df: DataFrame, max_records_per_file: int | None = None) -> str:
-        """Write rows of any number of units to one staging folder, partitioned by the column."""
+    def stage(self, df: DataFrame, max_records_per_file: int | None = None,
+              sub_partitions: Sequence[str] = ()) -> str:
+        """Write rows of any number of units to one staging folder, partitioned by the column
+        (and by ``sub_partitions`` below it)."""
         staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
-        w = df.write.format(self.fmt).partitionBy(self.column).mode("errorifexists")
+        w = df.write.format(self.fmt).partitionBy(self.column, *sub_partitions).mode("errorifexists")
         if max_records_per_file:
             w = w.option("maxRecordsPerFile", max_records_per_file)
         w.save(staging)
