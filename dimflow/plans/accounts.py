@@ -26,7 +26,7 @@ from dimflow.operators.quality import validate_history, validate_keys
 from dimflow.plans.common import (
     ACCOUNT_DIM_COLUMNS,
     ACCOUNT_SPEC,
-    EXTRACT_ORDER,
+    extract_order,
     HISTORY_COLUMNS,
     HISTORY_SPEC,
     SNAPSHOT_DATE,
@@ -48,7 +48,7 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_loader(spark: SparkSession, purpose: str, spec: Scd2Spec = ACCOUNT_SPEC,
                  initial: DataFrame | None = None) -> MergeLoader:
-    return MergeLoader(spark, new_run_dir(spark, purpose), spec, EXTRACT_ORDER, initial=initial)
+    return MergeLoader(spark, new_run_dir(spark, purpose), spec, extract_order(), initial=initial)
 
 
 def load_dimension(spark: SparkSession, rows: DataFrame, purpose: str, before: str | None = None,
@@ -69,7 +69,7 @@ def account_dimension(spark: SparkSession, data_dir: str, purpose: str = "accoun
 def load_source(rows: DataFrame, load_date: str, spec: Scd2Spec = ACCOUNT_SPEC) -> DataFrame:
     """The resolved source of one load: non-NULL keys, latest extraction per key."""
     extract = rows.filter(F.col(SNAPSHOT_DATE) == F.lit(day(load_date)))
-    return scd2.resolve_extract(extract, spec, EXTRACT_ORDER)[0]
+    return scd2.resolve_extract(extract, spec, extract_order())[0]
 
 
 # -- loads --------------------------------------------------------------------------------
@@ -97,7 +97,7 @@ def merge_onto_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_only_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only account log after every extract date: closures, new versions, new keys."""
-    loader = InsertOnlyLoader(spark, new_run_dir(spark, "scd2-insert-only"), ACCOUNT_SPEC, EXTRACT_ORDER)
+    loader = InsertOnlyLoader(spark, new_run_dir(spark, "scd2-insert-only"), ACCOUNT_SPEC, extract_order())
     loader.load_all(extracts_by_date(snapshots(spark, data_dir), SNAPSHOT_DATE))
     return loader.read().select(*ACCOUNT_DIM_COLUMNS, "load_seq")
 
@@ -110,7 +110,7 @@ def resolve_insert_only_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active-account snapshot, replaced after every load from a staged copy."""
-    loader = SnapshotLoader(spark, new_run_dir(spark, "scd2-snapshot"), ACCOUNT_SPEC, EXTRACT_ORDER)
+    loader = SnapshotLoader(spark, new_run_dir(spark, "scd2-snapshot"), ACCOUNT_SPEC, extract_order())
     loader.load_all(extracts_by_date(snapshots(spark, data_dir), SNAPSHOT_DATE))
     return loader.current().select(*ACCOUNT_DIM_COLUMNS)
 
@@ -287,7 +287,7 @@ def untracked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_id", F.col("segment").alias("_v_segment"), F.col("account_name").alias("old_name"),
         F.col("city").alias("old_city"), "effective_from", "effective_to")
     src = scd2.latest_per_key(rows.filter(F.col("account_id").isNotNull()),
-                              ["snapshot_date", "account_id"], list(EXTRACT_ORDER))
+                              ["snapshot_date", "account_id"], extract_order())
     src = src.select("snapshot_date", "account_id", "segment",
                      F.col("account_name").alias("new_name"), F.col("city").alias("new_city"),
                      F.date_sub("snapshot_date", 1).alias("_eve"))

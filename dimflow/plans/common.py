@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from dimflow.operators.scd2 import Scd2Spec
 
 SNAPSHOT_DATE = "snapshot_date"
-EXTRACT_ORDER = (F.col("extracted_at").desc(),)
+
+
+def extract_order() -> list[Column]:
+    """Order of rows of one key within an extract: the latest extraction first."""
+    return [F.col("extracted_at").desc()]
+
 
 ACCOUNT_SPEC = Scd2Spec(
     keys=("account_id",),

@@ -24,7 +24,7 @@ from dimflow.operators.quality import rule_rows
 from dimflow.operators.scd2_loads import MergeLoader, extracts_by_date
 from dimflow.plans.common import (
     ACCOUNT_SPEC,
-    EXTRACT_ORDER,
+    extract_order,
     POSTING_COLUMNS,
     normalize_code,
     table,
@@ -64,7 +64,7 @@ nfc_udf = F.pandas_udf(nfc, T.StringType())
 def silver_accounts_of(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(silver accounts, quarantined rows with a NULL key)."""
     keyed = snapshots.filter(F.col("account_id").isNotNull())
-    latest = latest_per_key(keyed, ["snapshot_date", "account_id"], list(EXTRACT_ORDER))
+    latest = latest_per_key(keyed, ["snapshot_date", "account_id"], extract_order())
     silver = (latest.withColumn("segment", canonical_segment(F.col("segment")))
               .withColumn("account_name", nfc_udf(strip_unicode(F.col("account_name"))))
               .withColumn("branch_code", normalize_code(F.col("branch_code"))))

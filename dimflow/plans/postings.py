@@ -18,7 +18,7 @@ from dimflow.operators.joins import salted_join, sized_join
 from dimflow.operators.profile import heavy_hitters, plan_salts, profile_keys, profile_keys_per, profile_partitions
 from dimflow.operators.quality import rule_rows, latest_runs, sla_report
 from dimflow.plans.common import (
-    EXTRACT_ORDER,
+    extract_order,
     POSTING_COLUMNS,
     day,
     normalize_code,
@@ -191,7 +191,7 @@ def account_table(spark: SparkSession, data_dir: str, date: str = ACCOUNT_TABLE_
     """The account extract of one date, one row per non-NULL key (latest extraction)."""
     rows = table(spark, data_dir, "account_snapshots").filter(
         (F.col("snapshot_date") == F.lit(day(date))) & F.col("account_id").isNotNull())
-    return latest_per_key(rows, ["account_id"], list(EXTRACT_ORDER)).select(
+    return latest_per_key(rows, ["account_id"], extract_order()).select(
         "account_id", "segment", F.col("branch_code").alias("account_branch"))
 
 
