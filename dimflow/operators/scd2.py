@@ -232,12 +232,15 @@ def merge_step(dim: DataFrame | None, src: DataFrame, spec: Scd2Spec, load_date:
     else:
         reopen = F.lit(False)
     close = (action == "changed") & is_active
+    # both flags are taken from the stored values before either column changes
+    kept = (kept.withColumn("_close", F.coalesce(close, F.lit(False)))
+            .withColumn("_reopen", F.coalesce(reopen, F.lit(False))))
     kept = (kept
-            .withColumn(spec.to_col, F.when(close, F.date_sub(d, 1))
-                        .when(reopen, F.lit(OPEN_END)).otherwise(F.col(spec.to_col)))
-            .withColumn(spec.active_col, F.when(close, F.lit(CLOSED))
-                        .when(reopen, F.lit(ACTIVE)).otherwise(F.col(spec.active_col)))
-            .drop("_action"))
+            .withColumn(spec.to_col, F.when(F.col("_close"), F.date_sub(d, 1))
+                        .when(F.col("_reopen"), F.lit(OPEN_END)).otherwise(F.col(spec.to_col)))
+            .withColumn(spec.active_col, F.when(F.col("_close"), F.lit(CLOSED))
+                        .when(F.col("_reopen"), F.lit(ACTIVE)).otherwise(F.col(spec.active_col)))
+            .drop("_action", "_close", "_reopen"))
     return kept.unionByName(opened, allowMissingColumns=True)
 
 

@@ -65,12 +65,18 @@ class _Loader:
          .write.mode("append").parquet(f"{self.quarantine_path}/null_keys"))
         return clean
 
-    def _check_order(self, label: str, last: str | None, correction: bool = False) -> bool:
-        """Whether to apply the load; raise on a back-dated one."""
+    def _check_order(self, label: str, applied: Sequence[str], correction: bool = False) -> bool:
+        """Whether to apply the load: an applied date is skipped (unless corrected), a new
+        date before the last applied one is refused."""
+        last = max(applied) if applied else None
+        if correction:
+            if last is not None and label < last:
+                raise LoadRefused(f"a correction for {label} comes after the later load {last}")
+            return True
+        if label in applied:
+            return False
         if last is not None and label < last:
             raise LoadRefused(f"load date {label} is before the last applied load {last}")
-        if last == label and not correction:
-            return False
         return True
 
     def load_all(self, extracts: Iterable[Extract]) -> list[str]:
@@ -117,7 +123,7 @@ class MergeLoader(_Loader):
     def apply(self, load_date, extract: DataFrame, correction: bool = False) -> bool:
         """Apply one load; ``correction`` replaces the versions of the last load date instead."""
         label, last = iso_date(load_date), self.table.last_label()
-        if not self._check_order(label, last, correction):
+        if not self._check_order(label, [x for x in self.table.labels() if x[:1].isdigit()], correction):
             return False
         src = self._resolve(load_date, extract)
         damaged = self.damaged_keys()
@@ -152,10 +158,9 @@ class InsertOnlyLoader(_Loader):
     def apply(self, load_date, extract: DataFrame, correction: bool = False) -> bool:
         applied = self.applied()
         label = iso_date(load_date)
-        last = applied[max(applied)] if applied else None
         if correction:
             raise LoadRefused("an insert-only log never rewrites a load; append a later one")
-        if label in applied.values() or not self._check_order(label, last):
+        if not self._check_order(label, list(applied.values())):
             return False
         load_seq = max(applied) + 1 if applied else 1
         src = self._resolve(load_date, extract)
@@ -186,10 +191,10 @@ class SnapshotLoader(_Loader):
         return self.table.read()
 
     def apply(self, load_date, extract: DataFrame, correction: bool = False) -> bool:
-        label, last = iso_date(load_date), self.table.last_label()
+        label = iso_date(load_date)
         if correction:
             raise LoadRefused("the snapshot is rebuilt from loads; correct the dimension instead")
-        if not self._check_order(label, last):
+        if not self._check_order(label, self.table.labels()):
             return False
         src = self._resolve(load_date, extract)
         nxt = rebuild_active(self.current(), src, self.spec, load_date)

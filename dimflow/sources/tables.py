@@ -10,16 +10,24 @@ the load can be repeated. One writer per table is assumed.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimflow.session import FileSystem
 
 MAX_SNAPSHOT_FILES = 200
+SCHEMA_FILE = "_schema.json"
+
+
+def _stored_schema(fs: FileSystem, folder: str) -> T.StructType | None:
+    path = f"{folder}/{SCHEMA_FILE}"
+    return T.StructType.fromJson(json.loads(fs.read_text(path))) if fs.exists(path) else None
 
 
 def read_table(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
@@ -84,13 +92,19 @@ class VersionedTable:
         chosen = [v for v in self.versions() if label is None or v[1] == label]
         if not chosen:
             return None
-        return self.spark.read.format(self.fmt).load(chosen[-1][2])
+        reader = self.spark.read.format(self.fmt)
+        schema = _stored_schema(self.fs, chosen[-1][2])
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(chosen[-1][2])
 
     def commit(self, df: DataFrame, label: str, max_files: int | None = None) -> str:
         versions = self.versions()
         seq = versions[-1][0] + 1 if versions else 1
         staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
         cap_files(df, max_files).write.format(self.fmt).mode("errorifexists").save(staging)
+        # the schema travels with the version, so a version without rows stays readable
+        self.fs.write_text(f"{staging}/{SCHEMA_FILE}", df.schema.json())
         final = f"{self.root}/v{seq:06d}__{_label_safe(label)}"
         self.fs.rename(staging, final)
         return final
@@ -153,6 +167,8 @@ class PartitionedAppendTable:
         """Write rows of any number of units to one staging folder, partitioned by the column
         (and by ``sub_partitions`` below it)."""
         staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
+        if not self.fs.exists(f"{self.root}/{SCHEMA_FILE}"):
+            self.fs.write_text(f"{self.root}/{SCHEMA_FILE}", df.schema.json())
         w = df.write.format(self.fmt).partitionBy(self.column, *sub_partitions).mode("errorifexists")
         if max_records_per_file:
             w = w.option("maxRecordsPerFile", max_records_per_file)
@@ -173,6 +189,7 @@ class PartitionedAppendTable:
 
     def read(self, schema=None) -> DataFrame:
         reader = self.spark.read.format(self.fmt).option("basePath", self.root)
+        schema = schema or _stored_schema(self.fs, self.root)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(self.root)
