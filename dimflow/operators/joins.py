@@ -57,50 +57,73 @@ def sized_join(fact: DataFrame, dim: DataFrame, on: Sequence[str] | Column, how:
     return fact.join(right, on_arg, how)
 
 
+def salt_facts(fact: DataFrame, keys: Sequence[str], salt_plan: DataFrame,
+               salt_by: Sequence[str] | None = None) -> DataFrame:
+    """Add ``_salt``: ``pmod(xxhash64(salt_by), salts)`` for rows of hot keys, 0 for the rest.
+
+    The plan (keys and ``salts``, hot keys only) is broadcast: it holds at most
+    1 / hot-share keys, whatever the size of the data.
+    """
+    keys = list(keys)
+    plan = F.broadcast(salt_plan.select(*keys, F.col("salts").cast("int").alias("_salts")))
+    hash_cols = [F.col(c) for c in (salt_by or fact.columns)]
+    return (fact.join(plan, keys, "left")
+            .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                        .otherwise(F.pmod(F.xxhash64(*hash_cols), F.col("_salts")).cast("int")))
+            .drop("_salts"))
+
+
+def replicate_for_salts(dim: DataFrame, keys: Sequence[str], salt_plan: DataFrame) -> DataFrame:
+    """Add ``_salt``: one copy of each row of a hot key per salt, salt 0 for the rest."""
+    keys = list(keys)
+    plan = F.broadcast(salt_plan.select(*keys, F.col("salts").cast("int").alias("_salts")))
+    return (dim.join(plan, keys, "left")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+            .drop("_salts"))
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], salt_plan: DataFrame,
                 how: str = "inner", salt_by: Sequence[str] | None = None) -> DataFrame:
     """Equi-join with hot keys spread over several tasks; equals the plain join.
 
-    ``salt_plan`` has the key columns and ``salts`` (rows of hot keys only). A
-    hot fact row gets salt ``pmod(xxhash64(salt_by), salts)``; every other row
-    gets salt 0. Each dimension row of a hot key is replicated once per salt.
-    A fact row therefore meets exactly one copy of each matching dimension
-    row, so inner and left joins keep their multiplicities. Right and full
-    joins would duplicate unmatched replicated rows and are refused.
+    A hot fact row meets exactly one copy of each matching dimension row, so
+    inner and left joins keep their multiplicities. Right and full joins would
+    duplicate unmatched replicated rows and are refused.
     """
     if how not in ("inner", "left", "left_outer"):
         raise ValueError("a salted join preserves only the fact side: use 'inner' or 'left'")
     keys = list(keys)
-    plan = F.broadcast(salt_plan.select(*keys, F.col("salts").cast("int").alias("_salts")))
-    hash_cols = [F.col(c) for c in (salt_by or fact.columns)]
-    salted_fact = (fact.join(plan, keys, "left")
-                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                               .otherwise(F.pmod(F.xxhash64(*hash_cols), F.col("_salts")).cast("int")))
-                   .drop("_salts"))
-    salted_dim = (dim.join(plan, keys, "left")
-                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-                  .drop("_salts"))
-    return salted_fact.join(salted_dim, keys + ["_salt"], how).drop("_salt")
+    joined = salt_facts(fact, keys, salt_plan, salt_by).join(
+        replicate_for_salts(dim, keys, salt_plan), keys + ["_salt"], how)
+    return joined.drop("_salt")
 
 
 def join_point_in_time(fact: DataFrame, dim: DataFrame, spec: Scd2Spec, date_col: str,
-                       how: str = "left", dim_prefix: str = "") -> DataFrame:
+                       how: str = "left", dim_prefix: str = "", salt_plan: DataFrame | None = None,
+                       salt_by: Sequence[str] | None = None) -> DataFrame:
     """Give each fact row the version valid on its own date.
 
     An equi-join on the key with a ``from <= date <= to`` residual: Spark plans
     a hash or sort-merge join on the key (never a nested loop), and AQE can
-    split a hot key's partition. Dimension columns other than the keys may be
-    prefixed to avoid name clashes.
+    split a hot key's partition. With a ``salt_plan`` the hot keys are also
+    salted explicitly (see :func:`salted_join`). Dimension columns other than
+    the keys may be prefixed to avoid name clashes.
     """
+    if how not in ("inner", "left", "left_outer"):
+        raise ValueError("a point-in-time join preserves only the fact side: use 'inner' or 'left'")
     keys = list(spec.keys)
     d = dim.select(*keys, *[F.col(c).alias(f"{dim_prefix}{c}") for c in dim.columns if c not in keys])
-    fk = fact.alias("_f")
-    dk = d.alias("_d")
-    cond = [F.col(f"_f.{k}") == F.col(f"_d.{k}") for k in keys]
+    out_cols = [c for c in d.columns if c not in keys]
+    f = fact
+    if salt_plan is not None:
+        f = salt_facts(fact, keys, salt_plan, salt_by)
+        d = replicate_for_salts(d, keys, salt_plan)
+    fk, dk = f.alias("_f"), d.alias("_d")
+    cond = [F.col(f"_f.{k}") == F.col(f"_d.{k}") for k in keys + (["_salt"] if salt_plan is not None else [])]
     cond.append(F.col(f"_f.{date_col}").between(F.col(f"_d.{dim_prefix}{spec.from_col}"),
                                                 F.col(f"_d.{dim_prefix}{spec.to_col}")))
     joined = fk.join(dk, cond, how)
-    return joined.select("_f.*", *[F.col(f"_d.{c}") for c in d.columns if c not in keys])
+    return joined.select(*[F.col(f"_f.{c}") for c in fact.columns], *[F.col(f"_d.{c}") for c in out_cols])
 
 
 def join_as_of(fact: DataFrame, dim: DataFrame, spec: Scd2Spec, date: dt.date | str,

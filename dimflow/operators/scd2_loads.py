@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,13 +58,21 @@ class _Loader:
         self.spark, self.root, self.spec, self.order_by = spark, root.rstrip("/"), spec, list(order_by)
         self.quarantine_path = f"{self.root}/quarantine"
 
-    def _resolve(self, load_date: dt.date | str, extract: DataFrame) -> DataFrame:
+    def _quarantine(self, extracts: Sequence[Extract]) -> None:
+        """Set aside the rows with a NULL key of the given extracts, in one write."""
+        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.spec.keys])
+        parts = [e.filter(null_key).withColumn("_load_date", F.lit(iso_date(d))) for d, e in extracts]
+        if not parts:
+            return
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        rows.withColumn("_reason", F.lit("null_key")).write.mode("append").parquet(
+            f"{self.quarantine_path}/null_keys")
+
+    def _resolve(self, load_date: dt.date | str, extract: DataFrame, quarantine: bool = True) -> DataFrame:
         """One row per key; rows with a NULL key are set aside in the quarantine folder."""
-        clean, null_rows = resolve_extract(extract, self.spec, self.order_by)
-        (null_rows.withColumn("_load_date", F.lit(iso_date(load_date)))
-         .withColumn("_reason", F.lit("null_key"))
-         .write.mode("append").parquet(f"{self.quarantine_path}/null_keys"))
-        return clean
+        if quarantine:
+            self._quarantine([(load_date, extract)])
+        return resolve_extract(extract, self.spec, self.order_by)[0]
 
     def _check_order(self, label: str, applied: Sequence[str], correction: bool = False) -> bool:
         """Whether to apply the load: an applied date is skipped (unless corrected), a new
@@ -79,15 +88,25 @@ class _Loader:
             raise LoadRefused(f"load date {label} is before the last applied load {last}")
         return True
 
+    def applied_labels(self) -> list[str]:
+        raise NotImplementedError
+
     def load_all(self, extracts: Iterable[Extract]) -> list[str]:
-        """Apply extracts in date order, skipping dates already applied; returns the dates applied."""
+        """Apply extracts in date order, skipping dates already applied; returns the dates applied.
+
+        The NULL-key rows of all pending extracts are quarantined in one write
+        before the first load.
+        """
+        extracts = sorted(extracts, key=lambda e: e[0])
+        done = set(self.applied_labels())
+        self._quarantine([e for e in extracts if iso_date(e[0]) not in done])
         applied = []
-        for load_date, extract in sorted(extracts, key=lambda e: e[0]):
-            if self.apply(load_date, extract):
+        for load_date, extract in extracts:
+            if self.apply(load_date, extract, quarantine=False):
                 applied.append(iso_date(load_date))
         return applied
 
-    def apply(self, load_date, extract, correction: bool = False) -> bool:
+    def apply(self, load_date, extract, correction: bool = False, quarantine: bool = True) -> bool:
         raise NotImplementedError
 
 
@@ -120,12 +139,15 @@ class MergeLoader(_Loader):
             return None
         return self.spark.read.parquet(self.damaged_keys_path)
 
-    def apply(self, load_date, extract: DataFrame, correction: bool = False) -> bool:
+    def applied_labels(self) -> list[str]:
+        return self.table.labels()
+
+    def apply(self, load_date, extract: DataFrame, correction: bool = False, quarantine: bool = True) -> bool:
         """Apply one load; ``correction`` replaces the versions of the last load date instead."""
         label, last = iso_date(load_date), self.table.last_label()
-        if not self._check_order(label, [x for x in self.table.labels() if x[:1].isdigit()], correction):
+        if not self._check_order(label, self.table.labels(), correction):
             return False
-        src = self._resolve(load_date, extract)
+        src = self._resolve(load_date, extract, quarantine)
         damaged = self.damaged_keys()
         quarantined = damaged.select(*self.spec.keys) if damaged is not None else None
         nxt = merge_step(self.current(), src, self.spec, load_date,
@@ -155,7 +177,10 @@ class InsertOnlyLoader(_Loader):
         log = self.table.read()
         return log.withColumn(self.seq, F.col(self.seq).cast("bigint"))
 
-    def apply(self, load_date, extract: DataFrame, correction: bool = False) -> bool:
+    def applied_labels(self) -> list[str]:
+        return list(self.applied().values())
+
+    def apply(self, load_date, extract: DataFrame, correction: bool = False, quarantine: bool = True) -> bool:
         applied = self.applied()
         label = iso_date(load_date)
         if correction:
@@ -163,7 +188,7 @@ class InsertOnlyLoader(_Loader):
         if not self._check_order(label, list(applied.values())):
             return False
         load_seq = max(applied) + 1 if applied else 1
-        src = self._resolve(load_date, extract)
+        src = self._resolve(load_date, extract, quarantine)
         log = self.read()
         current = current_in_log(log, self.spec) if log is not None else None
         rows = insert_only_rows(current, src, self.spec, load_date, load_seq)
@@ -190,13 +215,16 @@ class SnapshotLoader(_Loader):
     def current(self) -> DataFrame | None:
         return self.table.read()
 
-    def apply(self, load_date, extract: DataFrame, correction: bool = False) -> bool:
+    def applied_labels(self) -> list[str]:
+        return self.table.labels()
+
+    def apply(self, load_date, extract: DataFrame, correction: bool = False, quarantine: bool = True) -> bool:
         label = iso_date(load_date)
         if correction:
             raise LoadRefused("the snapshot is rebuilt from loads; correct the dimension instead")
         if not self._check_order(label, self.table.labels()):
             return False
-        src = self._resolve(load_date, extract)
+        src = self._resolve(load_date, extract, quarantine)
         nxt = rebuild_active(self.current(), src, self.spec, load_date)
         self.table.commit(nxt, label, max_files=self.max_files)
         return True

@@ -256,11 +256,13 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted amounts by the segment each account held on the value date; unmatched as UNKNOWN."""
     from dimflow.operators.dedup import latest_version
+    from dimflow.plans.postings import salt_plan
     dim = account_dimension(spark, data_dir, "scd2-segment-amounts").select(
         "account_id", "segment", "effective_from", "effective_to")
     postings = latest_version(table(spark, data_dir, "postings")).select(
         "posting_id", "account_id", "value_date", "amount")
-    joined = join_point_in_time(postings, dim, ACCOUNT_SPEC, "value_date", "left", dim_prefix="_v_")
+    joined = join_point_in_time(postings, dim, ACCOUNT_SPEC, "value_date", "left", dim_prefix="_v_",
+                                salt_plan=salt_plan(postings), salt_by=["posting_id"])
     seg = F.when(F.col("_v_effective_from").isNull(), F.lit("UNKNOWN")).otherwise(F.col("_v_segment"))
     return (joined.groupBy(seg.alias("segment"))
             .agg(F.count(F.lit(1)).alias("postings"), F.sum("amount").cast("decimal(28,2)").alias("amount")))

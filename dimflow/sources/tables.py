@@ -268,6 +268,18 @@ class CurrentStateTable:
             return None
         return self.spark.read.format(self.fmt).load(self.root)
 
+    def touched(self, rows: DataFrame) -> DataFrame | None:
+        """Stored rows of the buckets that ``rows`` fall in.
+
+        The bucket numbers (at most ``buckets`` small integers) are collected so
+        that the scan prunes every other bucket folder.
+        """
+        current = self.read()
+        if current is None:
+            return None
+        buckets = [r[0] for r in rows.select(self.bucket_of()).distinct().collect()]
+        return current.filter(F.col("bucket").isin(buckets))
+
     def merge(self, rows: DataFrame, label: str) -> bool:
         """Fold ``rows`` into the table as commit ``label``; False if it was already committed."""
         label = _label_safe(label)
@@ -277,10 +289,9 @@ class CurrentStateTable:
         if not self.fs.exists(f"{staged}/_SUCCESS"):
             from dimflow.operators.dedup import latest_per_key
             incoming = rows.withColumn("bucket", self.bucket_of())
-            touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-            current = self.read()
+            current = self.touched(incoming)
             if current is not None:
-                incoming = current.filter(F.col("bucket").isin(touched)).unionByName(incoming)
+                incoming = current.unionByName(incoming)
             merged = latest_per_key(incoming, [self.key], [F.col(self.version).desc()])
             merged.write.format(self.fmt).partitionBy("bucket").mode("overwrite").save(staged)
             self._made.add(staged)
