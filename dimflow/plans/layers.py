@@ -31,7 +31,7 @@ from dimflow.plans.common import (
     utc_date,
 )
 from dimflow.session import FileSystem, new_run_dir
-from dimflow.sources.tables import PartitionedAppendTable, overwrite_partitions
+from dimflow.sources.tables import PartitionedAppendTable, overwrite_partitions, write_partitioned
 
 # The canonical segment spellings, matched case-insensitively after white space is normalized.
 CANONICAL_SEGMENTS = ("Retail", "SME", "Corporate", "Private", "Wealth", "Public Sector")
@@ -77,7 +77,7 @@ def silver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, quarantine = silver_accounts_of(table(spark, data_dir, "account_snapshots"))
     run = new_run_dir(spark, "silver-accounts")
     quarantine.write.parquet(f"{run}/quarantine")
-    silver.write.partitionBy("snapshot_date").parquet(f"{run}/accounts")
+    write_partitioned(silver, f"{run}/accounts", ["snapshot_date"])
     return spark.read.parquet(f"{run}/accounts").select(*SILVER_ACCOUNT_COLUMNS)
 
 

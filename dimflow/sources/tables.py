@@ -169,7 +169,8 @@ class PartitionedAppendTable:
         staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
         if not self.fs.exists(f"{self.root}/{SCHEMA_FILE}"):
             self.fs.write_text(f"{self.root}/{SCHEMA_FILE}", df.schema.json())
-        w = df.write.format(self.fmt).partitionBy(self.column, *sub_partitions).mode("errorifexists")
+        w = rebalanced(df, [self.column, *sub_partitions]).write.format(self.fmt) \
+            .partitionBy(self.column, *sub_partitions).mode("errorifexists")
         if max_records_per_file:
             w = w.option("maxRecordsPerFile", max_records_per_file)
         w.save(staging)
@@ -195,6 +196,16 @@ class PartitionedAppendTable:
         return reader.load(self.root)
 
 
+def rebalanced(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Ask AQE to rebalance rows by the partition columns before a partitioned write.
+
+    Small partitions are packed into few tasks (few files per folder) and
+    large ones are split over several tasks, so no single task writes a whole
+    big partition.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def escape_partition_value(spark: SparkSession, value: str) -> str:
     """A partition value as Spark writes it in a folder name."""
     utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
@@ -213,14 +224,14 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]
     The dynamic mode is set on the write itself, never left to the session, so a
     static default can never wipe the table.
     """
-    (df.write.format(fmt).mode("overwrite")
+    (rebalanced(df, partition_by).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(target))
 
 
 def write_partitioned(df: DataFrame, target: str, partition_by: Sequence[str],
                       fmt: str = "parquet", max_records_per_file: int | None = None) -> None:
-    w = df.write.format(fmt).mode("errorifexists").partitionBy(*partition_by)
+    w = rebalanced(df, partition_by).write.format(fmt).mode("errorifexists").partitionBy(*partition_by)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     w.save(target)
@@ -293,7 +304,8 @@ class CurrentStateTable:
             if current is not None:
                 incoming = current.unionByName(incoming)
             merged = latest_per_key(incoming, [self.key], [F.col(self.version).desc()])
-            merged.write.format(self.fmt).partitionBy("bucket").mode("overwrite").save(staged)
+            rebalanced(merged, ["bucket"]).write.format(self.fmt).partitionBy("bucket").mode("overwrite") \
+                .save(staged)
             self._made.add(staged)
         overwrite_partitions(self.spark.read.format(self.fmt).load(staged), self.root, ["bucket"], self.fmt)
         self.log.record(label)
