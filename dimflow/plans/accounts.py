@@ -349,3 +349,27 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doubly active keys, overlaps, gaps, inverted intervals, flag mismatches and repeats in the history."""
     return validate_history(table(spark, data_dir, "account_history"), HISTORY_SPEC)
+
+
+def write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each load style writes per extract date, to choose the style by churn.
+
+    A merge load rewrites the whole dimension (every version started so far),
+    an insert-only load appends one closure and one new version per changed
+    key and one version per new key, and a snapshot rebuild rewrites every
+    active row. Derived from the stored dimension in one pass.
+    """
+    dim = account_dimension(spark, data_dir, "scd2-write-amplification")
+    firsts = dim.groupBy("account_id").agg(F.min("effective_from").alias("_first"))
+    starts = (dim.join(firsts, "account_id").groupBy(F.col("effective_from").alias(SNAPSHOT_DATE))
+              .agg(F.count_if(F.col("effective_from") == F.col("_first")).alias("new_keys"),
+                   F.count_if(F.col("effective_from") > F.col("_first")).alias("changed_keys")))
+    dates = snapshots(spark, data_dir).select(SNAPSHOT_DATE).distinct()
+    from pyspark.sql import Window
+    w = Window.orderBy(SNAPSHOT_DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = (dates.join(starts, SNAPSHOT_DATE, "left").fillna(0, ["new_keys", "changed_keys"])
+           .withColumn("merge_rows_written", F.sum(F.col("new_keys") + F.col("changed_keys")).over(w))
+           .withColumn("insert_only_rows_written", F.col("new_keys") + 2 * F.col("changed_keys"))
+           .withColumn("snapshot_rows_written", F.sum("new_keys").over(w)))
+    return out.select(SNAPSHOT_DATE, *[F.col(c).cast("bigint").alias(c) for c in (
+        "new_keys", "changed_keys", "merge_rows_written", "insert_only_rows_written", "snapshot_rows_written")])

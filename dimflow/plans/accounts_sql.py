@@ -231,3 +231,20 @@ SELECT d.snapshot_date, r.rows_in, r.null_key_rows,
        (SELECT count(*) FROM firsts f WHERE f.first_date <= d.snapshot_date) AS active_after
 FROM dates d JOIN raw r USING (snapshot_date) JOIN cls c USING (snapshot_date)
 """
+
+WRITE_AMPLIFICATION_SQL = f"""
+WITH dim AS ({ACCOUNT_DIMENSION_SQL}),
+f AS (SELECT account_id, min(effective_from) AS first_date FROM dim GROUP BY 1),
+d AS (SELECT DISTINCT snapshot_date FROM account_snapshots)
+SELECT d.snapshot_date,
+       (SELECT count(*) FROM f WHERE f.first_date = d.snapshot_date) AS new_keys,
+       (SELECT count(*) FROM dim JOIN f USING (account_id)
+         WHERE dim.effective_from = d.snapshot_date AND dim.effective_from > f.first_date) AS changed_keys,
+       (SELECT count(*) FROM dim WHERE dim.effective_from <= d.snapshot_date) AS merge_rows_written,
+       (SELECT count(*) FROM f WHERE f.first_date = d.snapshot_date)
+         + 2 * (SELECT count(*) FROM dim JOIN f USING (account_id)
+                WHERE dim.effective_from = d.snapshot_date AND dim.effective_from > f.first_date)
+         AS insert_only_rows_written,
+       (SELECT count(*) FROM f WHERE f.first_date <= d.snapshot_date) AS snapshot_rows_written
+FROM d
+"""

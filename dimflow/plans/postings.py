@@ -240,3 +240,28 @@ def join_salted_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_sign_ok(amount: Column, dr_cr: Column) -> Column:
     """'D' for negative amounts, 'C' otherwise."""
     return F.when(amount < 0, dr_cr == "D").otherwise(dr_cr == "C")
+
+
+def join_task_balance(spark: SparkSession, data_dir: str, tasks: int = 200) -> DataFrame:
+    """Rows per reduce task of the posting-account join, plain and salted, over ``tasks`` tasks.
+
+    Facts are hash-partitioned the way a shuffled join distributes them (by
+    key, or by key and salt) and the rows of each task are counted: the
+    largest task against the median shows whether salting balanced the work.
+    """
+    from dimflow.operators.joins import salt_facts
+
+    p = _posting_keys(spark, data_dir)
+    matched = p.join(account_table(spark, data_dir).select("account_id"), "account_id", "left_semi")
+    salted = salt_facts(matched, ["account_id"], salt_plan(postings(spark, data_dir)), ["posting_id", "source_seq"])
+
+    def balance(df: DataFrame, cols: list[str], name: str) -> DataFrame:
+        per_task = (df.repartition(tasks, *cols).groupBy(F.spark_partition_id().alias("_task"))
+                    .agg(F.count(F.lit(1)).alias("_rows")))
+        return per_task.agg(F.lit(name).alias("strategy"), F.count(F.lit(1)).alias("busy_tasks"),
+                            F.sum("_rows").alias("rows"), F.max("_rows").alias("max_task_rows"),
+                            F.median("_rows").cast("double").alias("median_task_rows"))
+
+    out = balance(matched, ["account_id"], "plain").unionByName(
+        balance(salted, ["account_id", "_salt"], "salted"))
+    return out.withColumn("max_to_median", F.col("max_task_rows") / F.col("median_task_rows"))

@@ -149,3 +149,10 @@ def test_overwrite_partitions_keeps_other_partitions(spark):
     overwrite_partitions(spark.range(3).select(F.lit(1).cast("long").alias("d"), "id"), target, ["d"])
     counts = {r.d: r["count"] for r in spark.read.parquet(target).groupBy("d").count().collect()}
     assert counts == {0: 10, 1: 3}
+
+
+def test_join_task_balance_counts_every_matched_posting(spark):
+    rows = {r.strategy: r for r in postings.join_task_balance(spark, data("sf0.01"), tasks=50).collect()}
+    matched = postings.join_accounts_sized(spark, data("sf0.01")).count()
+    assert rows["plain"].rows == rows["salted"].rows == matched
+    assert rows["salted"].max_task_rows <= rows["plain"].max_task_rows * 1.5
