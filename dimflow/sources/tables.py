@@ -13,8 +13,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,27 @@ def cap_files(df: DataFrame, max_files: int | None) -> DataFrame:
     return df.coalesce(max_files)
 
 
+@contextmanager
+def materialize(df: DataFrame, staged_path: str | None = None,
+                level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Compute a reused result once and release it afterwards.
+
+    With ``staged_path`` the result is written there and read back: the
+    lineage is cut and the copy survives the loss of executors and later
+    changes to the tables it was computed from (use a shared folder). Without
+    it the result is persisted for the block and unpersisted after.
+    """
+    if staged_path is not None:
+        df.write.mode("errorifexists").parquet(staged_path)
+        yield df.sparkSession.read.parquet(staged_path)
+        return
+    kept = df.persist(level)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def append(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     """Append rows to a table by path or catalog name."""
     if "/" in target or ":" in target:

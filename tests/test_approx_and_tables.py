@@ -156,3 +156,14 @@ def test_join_task_balance_counts_every_matched_posting(spark):
     matched = postings.join_accounts_sized(spark, data("sf0.01")).count()
     assert rows["plain"].rows == rows["salted"].rows == matched
     assert rows["salted"].max_task_rows <= rows["plain"].max_task_rows * 1.5
+
+
+def test_materialize_persists_or_stages(spark):
+    from dimflow.sources.tables import materialize
+    df = spark.range(10)
+    with materialize(df) as kept:
+        assert kept.is_cached and kept.count() == 10
+    assert not df.is_cached
+    staged = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "m")
+    with materialize(df, staged) as copy:
+        assert copy.count() == 10 and os.path.exists(staged)
