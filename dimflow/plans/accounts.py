@@ -8,6 +8,8 @@ key wins and rows without a key are quarantined.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,8 +201,8 @@ def as_of_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_of_read_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension the day before the reporting load under the strict end test."""
     dim = account_dimension(spark, data_dir, "scd2-as-of-exclusive")
-    d = day(REPORTING_DATE).fromordinal(day(REPORTING_DATE).toordinal() - 1)
-    return scd2.as_of(dim, ACCOUNT_SPEC, d, end="exclusive").select(*ACCOUNT_DIM_COLUMNS)
+    eve = day(REPORTING_DATE) - dt.timedelta(days=1)
+    return scd2.as_of(dim, ACCOUNT_SPEC, eve, end="exclusive").select(*ACCOUNT_DIM_COLUMNS)
 
 
 def active_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from dimflow.functions.tasks import nfc
 from dimflow.operators.dedup import latest_per_key, latest_version
 from dimflow.operators.joins import join_point_in_time
-from dimflow.operators.quality import rule_rows
 from dimflow.operators.scd2_loads import MergeLoader, extracts_by_date
 from dimflow.plans.common import (
     ACCOUNT_SPEC,

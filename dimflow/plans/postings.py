@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.operators.dedup import drop_exact_repeats, latest_per_key, latest_version
+from dimflow.operators.dedup import drop_exact_repeats, latest_per_key
 from dimflow.operators.joins import salted_join, sized_join
 from dimflow.operators.profile import heavy_hitters, plan_salts, profile_keys, profile_keys_per, profile_partitions
 from dimflow.operators.quality import rule_rows, latest_runs, sla_report
