@@ -71,6 +71,14 @@ class FileSystem:
         if not self._fs.rename(self._path(src), self._path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
+    def rename_many(self, pairs: list[tuple[str, str]], threads: int = 16) -> None:
+        """Rename many paths concurrently (metadata calls only; each pair as in :meth:`rename`)."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for _ in pool.map(lambda pair: self.rename(*pair), pairs):
+                pass
+
     def delete(self, p: str) -> None:
         """Delete a path; callers only pass folders they created in the same run."""
         self._fs.delete(self._path(p), True)
