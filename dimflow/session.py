@@ -88,8 +88,11 @@ class FileSystem:
         path = self._path(p)
         if not self._fs.exists(path):
             return []
-        return [(s.getPath().getName(), bool(s.isDirectory()), int(s.getLen()))
-                for s in self._fs.listStatus(path)]
+        out = []
+        for s in self._fs.listStatus(path):
+            is_dir = bool(s.isDirectory())
+            out.append((s.getPath().getName(), is_dir, 0 if is_dir else int(s.getLen())))
+        return out
 
     def list_files(self, p: str) -> list[tuple[str, int]]:
         """(full path, length) of every file below a folder, recursively."""

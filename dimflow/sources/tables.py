@@ -94,14 +94,23 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark, self.root, self.fmt = spark, root.rstrip("/"), fmt
         self.fs = FileSystem(spark, self.root)
+        self._listed: list[tuple[int, str, str]] | None = None
+        self._schemas: dict[str, T.StructType | None] = {}
 
-    def versions(self) -> list[tuple[int, str, str]]:
-        out = []
-        for name, is_dir, _ in self.fs.list_dir(self.root):
-            m = re.fullmatch(r"v(\d{6})__(.+)", name)
-            if is_dir and m:
-                out.append((int(m.group(1)), m.group(2), f"{self.root}/{name}"))
-        return sorted(out)
+    def versions(self, refresh: bool = False) -> list[tuple[int, str, str]]:
+        """Committed versions (number, label, folder), oldest first.
+
+        The listing is kept between calls (one writer per table) and extended
+        by this object's own commits; ``refresh`` lists the folder again.
+        """
+        if self._listed is None or refresh:
+            out = []
+            for name, is_dir, _ in self.fs.list_dir(self.root):
+                m = re.fullmatch(r"v(\d{6})__(.+)", name)
+                if is_dir and m:
+                    out.append((int(m.group(1)), m.group(2), f"{self.root}/{name}"))
+            self._listed = sorted(out)
+        return list(self._listed)
 
     def labels(self) -> list[str]:
         return [label for _, label, _ in self.versions()]
@@ -115,11 +124,13 @@ class VersionedTable:
         chosen = [v for v in self.versions() if label is None or v[1] == label]
         if not chosen:
             return None
+        folder = chosen[-1][2]
+        schema = self._schemas.get(folder) or _stored_schema(self.fs, folder)
+        self._schemas[folder] = schema
         reader = self.spark.read.format(self.fmt)
-        schema = _stored_schema(self.fs, chosen[-1][2])
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(chosen[-1][2])
+        return reader.load(folder)
 
     def commit(self, df: DataFrame, label: str, max_files: int | None = None) -> str:
         versions = self.versions()
@@ -130,6 +141,8 @@ class VersionedTable:
         self.fs.write_text(f"{staging}/{SCHEMA_FILE}", df.schema.json())
         final = f"{self.root}/v{seq:06d}__{_label_safe(label)}"
         self.fs.rename(staging, final)
+        self._schemas[final] = df.schema
+        self._listed = sorted(self.versions() + [(seq, label, final)])
         return final
 
 
@@ -373,3 +386,23 @@ def guard_overwrite(spark: SparkSession, df: DataFrame, target: str, partition_b
         overwrite_partitions(df, target, [partition_by], fmt)
     return spark.createDataFrame(
         [(len(values), replaced, float(ratio) if ratio is not None else None, allowed, reason)], GUARD_SCHEMA)
+
+
+def merge_update(spark: SparkSession, target: str, updates: DataFrame, key: str, columns: Sequence[str],
+                 partition_col: str, staging: str) -> None:
+    """Update matched rows of a partitioned table (no inserts), rewriting only the partitions they live in.
+
+    ``updates`` holds the key and ``_u_<column>`` values. The new content of the
+    touched partitions is staged in full, then swapped in with a dynamic
+    partition overwrite.
+    """
+    current = spark.read.parquet(target)
+    touched = current.join(updates.select(key), key, "left_semi").select(partition_col).distinct()
+    part = current.join(F.broadcast(touched), partition_col, "left_semi")
+    merged = part.join(updates.withColumn(f"_u_{key}", F.col(key)), key, "left")
+    for c in columns:
+        merged = merged.withColumn(c, F.when(F.col(f"_u_{key}").isNotNull(), F.col(f"_u_{c}"))
+                                   .otherwise(F.col(c)))
+    merged = merged.select(*current.columns)
+    write_partitioned(merged, staging, [partition_col])
+    overwrite_partitions(spark.read.parquet(staging), target, [partition_col])
