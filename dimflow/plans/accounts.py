@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.hashing import PLAIN, SAFE, row_hash
 from dimflow.operators import scd2
-from dimflow.operators.joins import join_point_in_time
+from dimflow.operators.joins import join_point_in_time, salted_join
 from dimflow.operators.scd2 import Scd2Spec
 from dimflow.operators.scd2_loads import (
     InsertOnlyLoader,
@@ -35,6 +35,7 @@ from dimflow.plans.common import (
     day,
     table,
 )
+from dimflow.plans.postings import salt_plan
 from dimflow.session import new_run_dir
 from dimflow.sources.tables import PartitionedAppendTable, VersionedTable
 
@@ -239,7 +240,8 @@ def fact_join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     read = scd2.as_of(dim, ACCOUNT_SPEC, REPORTING_DATE).select("account_id", "segment",
                                                                  F.lit(True).alias("_matched"))
     postings = table(spark, data_dir, "postings").select("posting_id", "source_seq", "account_id", "amount")
-    out = postings.join(read, "account_id", "left")
+    out = salted_join(postings, read, ["account_id"], salt_plan(postings), "left",
+                      salt_by=["posting_id", "source_seq"])
     return out.select("posting_id", "source_seq", "account_id", "amount", "segment",
                       F.coalesce(F.col("_matched"), F.lit(False)).alias("matched"))
 
@@ -250,7 +252,8 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_id", "segment", "effective_from", "effective_to")
     postings = table(spark, data_dir, "postings").select(
         "posting_id", "source_seq", "account_id", "value_date", "amount")
-    out = join_point_in_time(postings, dim, ACCOUNT_SPEC, "value_date", "left", dim_prefix="_v_")
+    out = join_point_in_time(postings, dim, ACCOUNT_SPEC, "value_date", "left", dim_prefix="_v_",
+                             salt_plan=salt_plan(postings), salt_by=["posting_id", "source_seq"])
     return out.select("posting_id", "source_seq", "account_id", "value_date", "amount",
                       F.col("_v_segment").alias("segment"), F.col("_v_effective_from").alias("version_from"))
 
@@ -258,13 +261,13 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted amounts by the segment each account held on the value date; unmatched as UNKNOWN."""
     from dimflow.operators.dedup import latest_version
-    from dimflow.plans.postings import salt_plan
     dim = account_dimension(spark, data_dir, "scd2-segment-amounts").select(
         "account_id", "segment", "effective_from", "effective_to")
     postings = latest_version(table(spark, data_dir, "postings")).select(
         "posting_id", "account_id", "value_date", "amount")
+    # the salt plan only spreads work, so it is sized on the raw feed (one column scan)
     joined = join_point_in_time(postings, dim, ACCOUNT_SPEC, "value_date", "left", dim_prefix="_v_",
-                                salt_plan=salt_plan(postings), salt_by=["posting_id"])
+                                salt_plan=salt_plan(table(spark, data_dir, "postings")), salt_by=["posting_id"])
     seg = F.when(F.col("_v_effective_from").isNull(), F.lit("UNKNOWN")).otherwise(F.col("_v_segment"))
     return (joined.groupBy(seg.alias("segment"))
             .agg(F.count(F.lit(1)).alias("postings"), F.sum("amount").cast("decimal(28,2)").alias("amount")))

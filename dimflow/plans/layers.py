@@ -29,6 +29,7 @@ from dimflow.plans.common import (
     table,
     utc_date,
 )
+from dimflow.plans.postings import salt_plan
 from dimflow.session import FileSystem, new_run_dir
 from dimflow.sources.tables import PartitionedAppendTable, overwrite_partitions, write_partitioned
 
@@ -148,10 +149,12 @@ def silver_dimension(spark: SparkSession, silver_accounts_df: DataFrame, root: s
     return loader.current()
 
 
-def gold_segment_amounts_of(silver: DataFrame, dim: DataFrame) -> DataFrame:
+def gold_segment_amounts_of(silver: DataFrame, dim: DataFrame, salts: DataFrame | None = None) -> DataFrame:
+    """Silver amounts per value date and segment held that day; ``salts`` spreads hot accounts."""
     versions = dim.select("account_id", "segment", "effective_from", "effective_to")
-    joined = join_point_in_time(silver.select("posting_id", "account_id", "value_date", "amount"), versions,
-                                ACCOUNT_SPEC, "value_date", "left", dim_prefix="_v_")
+    facts = silver.select("posting_id", "account_id", "value_date", "amount")
+    joined = join_point_in_time(facts, versions, ACCOUNT_SPEC, "value_date", "left", dim_prefix="_v_",
+                                salt_plan=salts, salt_by=["posting_id"])
     seg = F.coalesce(F.col("_v_segment"), F.lit("UNKNOWN"))
     return (joined.groupBy("value_date", seg.alias("segment"))
             .agg(F.count(F.lit(1)).alias("postings"), F.sum("amount").cast("decimal(28,2)").alias("amount")))
@@ -163,7 +166,7 @@ def gold_segment_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, _ = silver_postings_of(table(spark, data_dir, "postings"), snapshots)
     accounts, _ = silver_accounts_of(snapshots)
     dim = silver_dimension(spark, accounts, new_run_dir(spark, "gold-segment-amounts"))
-    return gold_segment_amounts_of(silver, dim)
+    return gold_segment_amounts_of(silver, dim, salt_plan(table(spark, data_dir, "postings")))
 
 
 def gold_segment_balances_of(accounts: DataFrame) -> DataFrame:
@@ -227,7 +230,8 @@ def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     stored_accounts = spark.read.parquet(f"{root}/silver/accounts")
     dim = silver_dimension(spark, stored_accounts, f"{root}/dimension")
     overwrite_partitions(gold_daily_totals_of(silver), f"{root}/gold/daily_totals", ["value_date"])
-    overwrite_partitions(gold_segment_amounts_of(silver, dim), f"{root}/gold/segment_amounts", ["value_date"])
+    overwrite_partitions(gold_segment_amounts_of(silver, dim, salt_plan(postings)),
+                         f"{root}/gold/segment_amounts", ["value_date"])
     overwrite_partitions(gold_segment_balances_of(stored_accounts), f"{root}/gold/segment_balances",
                          ["snapshot_date"])
     reconcile_control_totals(spark, data_dir).write.mode("overwrite").parquet(f"{root}/gold/batch_reconciliation")
