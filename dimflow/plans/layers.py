@@ -136,10 +136,23 @@ def gold_daily_totals_of(silver: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "REVERSED").alias("reversed")))
 
 
+def check_totals_reconcile(silver: DataFrame, gold: DataFrame) -> None:
+    """Gold daily totals must hold silver's row count and net amount exactly (one summary row each)."""
+    s = silver.agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("net")).first()
+    g = gold.agg(F.sum("postings").alias("n"), F.sum(F.col("debit") + F.col("credit")).alias("net")).first()
+    if (s["n"], s["net"] or 0) != (g["n"] or 0, g["net"] or 0):
+        raise AssertionError(f"gold totals {tuple(g)} do not reconcile with silver {tuple(s)}")
+
+
 def gold_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of silver postings per value date, source and currency; reconciles with silver."""
-    silver, _ = silver_postings_of(table(spark, data_dir, "postings"), table(spark, data_dir, "account_snapshots"))
-    return gold_daily_totals_of(silver)
+    run = new_run_dir(spark, "gold-daily-totals")
+    silver = write_silver_postings(spark, table(spark, data_dir, "postings"),
+                                   table(spark, data_dir, "account_snapshots"), f"{run}/silver")
+    overwrite_partitions(gold_daily_totals_of(silver), f"{run}/gold", ["value_date"])
+    gold = spark.read.parquet(f"{run}/gold")
+    check_totals_reconcile(silver, gold)
+    return gold.select("value_date", "source_system", "currency", "postings", "debit", "credit", "reversed")
 
 
 def silver_dimension(spark: SparkSession, silver_accounts_df: DataFrame, root: str) -> DataFrame:
@@ -230,6 +243,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     stored_accounts = spark.read.parquet(f"{root}/silver/accounts")
     dim = silver_dimension(spark, stored_accounts, f"{root}/dimension")
     overwrite_partitions(gold_daily_totals_of(silver), f"{root}/gold/daily_totals", ["value_date"])
+    check_totals_reconcile(silver, spark.read.parquet(f"{root}/gold/daily_totals"))
     overwrite_partitions(gold_segment_amounts_of(silver, dim, salt_plan(postings)),
                          f"{root}/gold/segment_amounts", ["value_date"])
     overwrite_partitions(gold_segment_balances_of(stored_accounts), f"{root}/gold/segment_balances",
