@@ -33,6 +33,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_if_small(df: DataFrame, max_broadcast_bytes: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast only when Catalyst's size estimate is within the limit.
+
+    Beyond the limit the join is left to the planner, where AQE can still
+    broadcast on the measured runtime size.
+    """
+    limit = DEFAULT_MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
+
+
 def sized_join(fact: DataFrame, dim: DataFrame, on: Sequence[str] | Column, how: str = "inner",
                strategy: str = "auto", max_broadcast_bytes: int | None = None) -> DataFrame:
     """Join ``dim`` to ``fact``, broadcasting it only while its checked size is small.

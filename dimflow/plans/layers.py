@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from dimflow.functions.tasks import nfc
 from dimflow.operators.dedup import latest_per_key, latest_version
-from dimflow.operators.joins import join_point_in_time
+from dimflow.operators.joins import broadcast_if_small, join_point_in_time
 from dimflow.operators.scd2_loads import MergeLoader, extracts_by_date
 from dimflow.plans.common import (
     ACCOUNT_SPEC,
@@ -206,7 +206,7 @@ def land_bronze(spark: SparkSession, postings: DataFrame, root: str) -> DataFram
     pending = [b for b in batch_order(postings) if b not in done]
     if pending:
         keys = spark.createDataFrame([(b,) for b in pending], "batch_id string")
-        rows = (postings.join(F.broadcast(keys), "batch_id", "left_semi")
+        rows = (postings.join(broadcast_if_small(keys), "batch_id", "left_semi")
                 .withColumn("ingested_at", F.current_timestamp())
                 .withColumn("load_date", utc_date(F.col("loaded_at"))))
         staging = bronze.stage(rows, sub_partitions=["load_date"])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators.dedup import drop_exact_repeats, latest_per_key
-from dimflow.operators.joins import salted_join, sized_join
+from dimflow.operators.joins import broadcast_if_small, salted_join, sized_join
 from dimflow.operators.profile import heavy_hitters, plan_salts, profile_keys, profile_keys_per, profile_partitions
 from dimflow.operators.quality import rule_rows, latest_runs, sla_report
 from dimflow.plans.common import (
@@ -90,11 +90,11 @@ def posting_rules(p: DataFrame, known_accounts: DataFrame, branch_codes: DataFra
     """Each posting with ``_known_account`` and ``_known_branch`` flags for rule checks.
 
     The account list is joined by key (shuffled, or broadcast by AQE when
-    small); the branch table is small by nature and broadcast.
+    small); the branch table is broadcast while its checked size is small.
     """
     accounts = known_accounts.select("account_id").distinct().withColumn("_known_account", F.lit(True))
-    branches = F.broadcast(branch_codes.select(F.col("branch_code").alias("_code"))
-                           .distinct().withColumn("_known_branch", F.lit(True)))
+    branches = broadcast_if_small(branch_codes.select(F.col("branch_code").alias("_code"))
+                                  .distinct().withColumn("_known_branch", F.lit(True)))
     out = p.join(accounts, "account_id", "left")
     return out.join(branches, normalize_code(F.col("branch_code")) == F.col("_code"), "left").drop("_code")
 

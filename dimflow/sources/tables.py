@@ -396,9 +396,11 @@ def merge_update(spark: SparkSession, target: str, updates: DataFrame, key: str,
     touched partitions is staged in full, then swapped in with a dynamic
     partition overwrite.
     """
+    from dimflow.operators.joins import broadcast_if_small
+
     current = spark.read.parquet(target)
     touched = current.join(updates.select(key), key, "left_semi").select(partition_col).distinct()
-    part = current.join(F.broadcast(touched), partition_col, "left_semi")
+    part = current.join(broadcast_if_small(touched), partition_col, "left_semi")
     merged = part.join(updates.withColumn(f"_u_{key}", F.col(key)), key, "left")
     for c in columns:
         merged = merged.withColumn(c, F.when(F.col(f"_u_{key}").isNotNull(), F.col(f"_u_{c}"))
