@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.hashing import PLAIN, SAFE, row_hash
 from dimflow.operators import scd2
+from dimflow.operators.dedup import latest_version
 from dimflow.operators.joins import join_point_in_time, salted_join
 from dimflow.operators.scd2 import Scd2Spec
 from dimflow.operators.scd2_loads import (
@@ -28,11 +29,11 @@ from dimflow.operators.quality import validate_history, validate_keys
 from dimflow.plans.common import (
     ACCOUNT_DIM_COLUMNS,
     ACCOUNT_SPEC,
-    extract_order,
     HISTORY_COLUMNS,
     HISTORY_SPEC,
     SNAPSHOT_DATE,
     day,
+    extract_order,
     table,
 )
 from dimflow.plans.postings import salt_plan
@@ -118,7 +119,7 @@ def snapshot_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.current().select(*ACCOUNT_DIM_COLUMNS)
 
 
-def merge_extracts(spark: SparkSession, extracts, purpose: str = "scd2-extracts") -> DataFrame:
+def merge_extracts(spark: SparkSession, extracts, purpose: str = "scd2-extracts") -> MergeLoader:
     """Merge-load a list of (load date, extract) pairs whose later extracts may carry new columns.
 
     New columns are untracked payload: NULL on versions opened before they
@@ -260,7 +261,6 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted amounts by the segment each account held on the value date; unmatched as UNKNOWN."""
-    from dimflow.operators.dedup import latest_version
     dim = account_dimension(spark, data_dir, "scd2-segment-amounts").select(
         "account_id", "segment", "effective_from", "effective_to")
     postings = latest_version(table(spark, data_dir, "postings")).select(
@@ -327,7 +327,6 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts_per_date = firsts.groupBy(F.col("_first").alias(SNAPSHOT_DATE)).agg(F.count(F.lit(1)).alias("_firsts"))
     out = (per_date.join(starts, SNAPSHOT_DATE, "left").join(firsts_per_date, SNAPSHOT_DATE, "left")
            .fillna(0, ["new_keys", "changed_keys", "_firsts"]))
-    from pyspark.sql import Window
     w = Window.orderBy(SNAPSHOT_DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = out.withColumn("active_after", F.sum("_firsts").over(w).cast("bigint"))
     out = out.withColumn("_active_before", F.col("active_after") - F.col("_firsts"))
@@ -370,7 +369,6 @@ def write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count_if(F.col("effective_from") == F.col("_first")).alias("new_keys"),
                    F.count_if(F.col("effective_from") > F.col("_first")).alias("changed_keys")))
     dates = snapshots(spark, data_dir).select(SNAPSHOT_DATE).distinct()
-    from pyspark.sql import Window
     w = Window.orderBy(SNAPSHOT_DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (dates.join(starts, SNAPSHOT_DATE, "left").fillna(0, ["new_keys", "changed_keys"])
            .withColumn("merge_rows_written", F.sum(F.col("new_keys") + F.col("changed_keys")).over(w))
