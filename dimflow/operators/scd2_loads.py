@@ -91,11 +91,12 @@ class _Loader:
     def applied_labels(self) -> list[str]:
         raise NotImplementedError
 
-    def load_all(self, extracts: Iterable[Extract]) -> list[str]:
+    def load_all(self, extracts: Iterable[Extract], keep_versions: int | None = 2) -> list[str]:
         """Apply extracts in date order, skipping dates already applied; returns the dates applied.
 
         The NULL-key rows of all pending extracts are quarantined in one write
-        before the first load.
+        before the first load. Whole-table versions written by this run are
+        pruned down to the newest ``keep_versions`` (None keeps all of them).
         """
         extracts = sorted(extracts, key=lambda e: e[0])
         done = set(self.applied_labels())
@@ -104,8 +105,14 @@ class _Loader:
         for load_date, extract in extracts:
             if self.apply(load_date, extract, quarantine=False):
                 applied.append(iso_date(load_date))
+                self._prune(keep_versions)
         return applied
 
+    def _prune(self, keep: int | None) -> None:
+        table = getattr(self, "table", None)
+        if keep is not None and isinstance(table, VersionedTable):
+            table.prune(keep)
+
     def apply(self, load_date, extract, correction: bool = False, quarantine: bool = True) -> bool:
         raise NotImplementedError
 

@@ -96,6 +96,8 @@ class VersionedTable:
         self.fs = FileSystem(spark, self.root)
         self._listed: list[tuple[int, str, str]] | None = None
         self._schemas: dict[str, T.StructType | None] = {}
+        self._made: set[str] = set()
+        self._marked: set[str] | None = None
 
     def versions(self, refresh: bool = False) -> list[tuple[int, str, str]]:
         """Committed versions (number, label, folder), oldest first.
@@ -113,7 +115,25 @@ class VersionedTable:
         return list(self._listed)
 
     def labels(self) -> list[str]:
-        return [label for _, label, _ in self.versions()]
+        """Labels of every commit, including versions pruned since (kept as marker files)."""
+        kept = {label for _, label, _ in self.versions()}
+        if self._marked is None:
+            self._marked = {name for name, is_dir, _ in self.fs.list_dir(f"{self.root}/_labels")
+                            if not is_dir and not name.endswith(".tmp")}
+        return sorted(kept | self._marked)
+
+    def prune(self, keep: int = 2) -> None:
+        """Delete versions this object committed, except the newest ``keep`` of all versions.
+
+        Versions from earlier runs are never touched; labels stay recorded, so
+        pruned load dates still count as applied.
+        """
+        versions = self.versions()
+        for _, _, folder in versions[:-keep] if keep else versions:
+            if folder in self._made:
+                self.fs.delete(folder)
+                self._made.discard(folder)
+        self._listed = [v for v in versions if self.fs.exists(v[2])]
 
     def last_label(self) -> str | None:
         v = self.versions()
@@ -143,6 +163,10 @@ class VersionedTable:
         self.fs.rename(staging, final)
         self._schemas[final] = df.schema
         self._listed = sorted(self.versions() + [(seq, label, final)])
+        self._made.add(final)
+        self.fs.write_text(f"{self.root}/_labels/{_label_safe(label)}", str(seq))
+        self.labels()
+        self._marked.add(label)
         return final
 
 
