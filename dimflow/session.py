@@ -34,6 +34,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or local).rstrip("/")
 
 
+def data_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """(full path, bytes) of every data file below ``root`` (hidden '_'/'.' names skipped).
+
+    Listed by Spark's file index, which lists large trees in parallel; only
+    the paths and sizes come back to the driver.
+    """
+    rows = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+            .select("path", "length").collect())
+    return [(r[0], int(r[1])) for r in rows]
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/dimflow/{purpose}-{uuid.uuid4().hex[:12]}"
