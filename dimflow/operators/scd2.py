@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.hashing import SAFE, row_hash
@@ -244,6 +244,46 @@ def merge_step(dim: DataFrame | None, src: DataFrame, spec: Scd2Spec, load_date:
     return kept.unionByName(opened, allowMissingColumns=True)
 
 
+def merge_step_one_shuffle(dim: DataFrame, src: DataFrame, spec: Scd2Spec,
+                           load_date: dt.date | str) -> DataFrame:
+    """The next state of a merged dimension after one ordinary load, with a single shuffle.
+
+    Equivalent to :func:`merge_step` for a load after the last one, when no
+    keys are set aside and versions carry no load sequence: the stored
+    versions and the source rows are unioned and partitioned once by key, and
+    window aggregates over each key's rows find its active version and its
+    source row. The dimension is shuffled once per load instead of once for
+    the classification and again for the closing of changed versions.
+    """
+    d = _date(load_date)
+    payload = spec.payload(src.columns)
+    keys = list(spec.keys)
+    dim_cols = dim.columns
+    tagged_dim = dim.withColumn("_src", F.lit(False))
+    stamped = open_versions(src, spec, load_date, payload).withColumn("_src", F.lit(True))
+    both = tagged_dim.unionByName(stamped, allowMissingColumns=True)
+    w = Window.partitionBy(*keys)
+    is_src = F.col("_src")
+    is_active = ~is_src & (F.col(spec.active_col) == ACTIVE)
+    both = (both
+            .withColumn("_has_active", F.max(F.when(is_active, F.lit(1))).over(w).isNotNull())
+            .withColumn("_has_src", F.max(F.when(is_src, F.lit(1))).over(w).isNotNull()))
+    differs = []
+    for t in spec.tracked:
+        act = F.first(F.when(is_active, F.struct(F.col(t).alias("v"))), ignorenulls=True).over(w)["v"]
+        new = F.first(F.when(is_src, F.struct(F.col(t).alias("v"))), ignorenulls=True).over(w)["v"]
+        differs.append(~act.eqNullSafe(new))
+    changed = F.col("_has_active") & F.col("_has_src") & _any(differs)
+    both = both.withColumn("_changed", changed)
+    close = is_active & F.col("_changed")
+    opened = is_src & (F.col("_changed") | ~F.col("_has_active"))
+    out = (both.filter(~is_src | opened)
+           .withColumn(spec.to_col, F.when(close, F.date_sub(d, 1)).otherwise(F.col(spec.to_col)))
+           .withColumn(spec.active_col, F.when(close, F.lit(CLOSED)).otherwise(F.col(spec.active_col))))
+    extra = [c for c in out.columns if c not in dim_cols and not c.startswith("_")]
+    return out.select(*dim_cols, *extra)
+
+
 def insert_only_rows(log_current: DataFrame | None, src: DataFrame, spec: Scd2Spec,
                      load_date: dt.date | str, load_seq: int) -> DataFrame:
     """Rows one insert-only load appends: closures and new versions of changed keys, first versions of new keys.

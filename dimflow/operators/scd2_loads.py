@@ -30,6 +30,7 @@ from dimflow.operators.scd2 import (
     current_in_log,
     insert_only_rows,
     merge_step,
+    merge_step_one_shuffle,
     multi_active_keys,
     rebuild_active,
     resolve_extract,
@@ -157,8 +158,12 @@ class MergeLoader(_Loader):
         src = self._resolve(load_date, extract, quarantine)
         damaged = self.damaged_keys()
         quarantined = damaged.select(*self.spec.keys) if damaged is not None else None
-        nxt = merge_step(self.current(), src, self.spec, load_date,
-                         same_day=correction and last == label, quarantined=quarantined)
+        same_day = correction and last == label
+        dim = self.current()
+        if dim is not None and not same_day and quarantined is None and self.spec.seq_col is None:
+            nxt = merge_step_one_shuffle(dim, src, self.spec, load_date)
+        else:
+            nxt = merge_step(dim, src, self.spec, load_date, same_day=same_day, quarantined=quarantined)
         self.table.commit(nxt, label)
         return True
 

@@ -78,3 +78,17 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_ordinary_merge_load_shuffles_the_dimension_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = accounts.snapshots(spark, data("sf0.001"))
+        src = accounts.load_source(rows, "2026-01-19")
+        dim = scd2.open_versions(accounts.load_source(rows, "2026-01-05"), common.ACCOUNT_SPEC, "2026-01-05")
+        fast = scd2.merge_step_one_shuffle(dim, src, common.ACCOUNT_SPEC, "2026-01-19")
+        slow = scd2.merge_step(dim, src, common.ACCOUNT_SPEC, "2026-01-19")
+        assert plan(fast).count("Exchange hashpartitioning") < plan(slow).count("Exchange hashpartitioning")
+        assert sorted(map(repr, fast.collect())) == sorted(map(repr, slow.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
