@@ -325,10 +325,9 @@ def rebuild_active(snapshot: DataFrame | None, src: DataFrame, spec: Scd2Spec,
     payload = spec.payload(src.columns)
     if snapshot is None:
         return open_versions(src, spec, load_date, payload)
-    cls = classify(src, snapshot, spec)
-    opened = open_versions(cls.filter(F.col("_class").isin("new", "changed")), spec, load_date, payload)
-    changed = cls.filter(F.col("_class") == "changed").select(*spec.keys)
-    return snapshot.join(changed, list(spec.keys), "left_anti").unionByName(opened, allowMissingColumns=True)
+    # the merge of one load, keeping only what stays active: one shuffle of the snapshot
+    nxt = merge_step_one_shuffle(snapshot, src, spec, load_date)
+    return nxt.filter(F.col(spec.active_col) == ACTIVE)
 
 
 def as_of(dim: DataFrame, spec: Scd2Spec, date: dt.date | str, end: str = "inclusive") -> DataFrame:
