@@ -303,6 +303,44 @@ def insert_only_rows(log_current: DataFrame | None, src: DataFrame, spec: Scd2Sp
             .withColumn(seq, F.lit(load_seq).cast("bigint")))
 
 
+def insert_only_rows_one_shuffle(log: DataFrame, src: DataFrame, spec: Scd2Spec,
+                                 load_date: dt.date | str, load_seq: int) -> DataFrame:
+    """The rows one insert-only load appends, with a single shuffle of the log and the source.
+
+    Same rows as :func:`insert_only_rows` over :func:`current_in_log`: the log
+    and the stamped source are partitioned once by key, each key's current
+    version is its row of highest (load_seq, start), and window aggregates
+    compare it with the key's source row.
+    """
+    seq = spec.seq_col or "load_seq"
+    d = _date(load_date)
+    payload = spec.payload(src.columns)
+    keys = list(spec.keys)
+    log_cols = log.columns
+    stamped = open_versions(src, spec, load_date, payload).withColumn("_src", F.lit(True))
+    both = log.withColumn("_src", F.lit(False)).unionByName(stamped, allowMissingColumns=True)
+    w = Window.partitionBy(*keys)
+    is_src = F.col("_src")
+    order_key = F.struct(F.col(seq), F.col(spec.from_col))
+    both = both.withColumn("_top", F.max(F.when(~is_src, order_key)).over(w))
+    is_current = ~is_src & (order_key == F.col("_top"))
+    both = both.withColumn("_has_src", F.max(F.when(is_src, F.lit(1))).over(w).isNotNull())
+    differs = []
+    for t in spec.tracked:
+        cur = F.first(F.when(is_current, F.struct(F.col(t).alias("v"))), ignorenulls=True).over(w)["v"]
+        new = F.first(F.when(is_src, F.struct(F.col(t).alias("v"))), ignorenulls=True).over(w)["v"]
+        differs.append(~cur.eqNullSafe(new))
+    both = both.withColumn("_changed", F.col("_top").isNotNull() & F.col("_has_src") & _any(differs))
+    closure = is_current & F.col("_changed")
+    opened = is_src & (F.col("_changed") | F.col("_top").isNull())
+    out = (both.filter(closure | opened)
+           .withColumn(spec.to_col, F.when(closure, F.date_sub(d, 1)).otherwise(F.col(spec.to_col)))
+           .withColumn(spec.active_col, F.when(closure, F.lit(CLOSED)).otherwise(F.col(spec.active_col)))
+           .withColumn(seq, F.lit(load_seq).cast("bigint")))
+    extra = [c for c in out.columns if c not in log_cols and not c.startswith("_")]
+    return out.select(*log_cols, *extra)
+
+
 def current_in_log(log: DataFrame, spec: Scd2Spec) -> DataFrame:
     """Each key's current version in an insert-only log: highest load_seq, then latest start.
 

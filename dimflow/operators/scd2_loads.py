@@ -27,8 +27,8 @@ from dimflow.operators.scd2 import (
     LoadRefused,
     Scd2Spec,
     split_expired,
-    current_in_log,
     insert_only_rows,
+    insert_only_rows_one_shuffle,
     merge_step,
     merge_step_one_shuffle,
     multi_active_keys,
@@ -202,8 +202,10 @@ class InsertOnlyLoader(_Loader):
         load_seq = max(applied) + 1 if applied else 1
         src = self._resolve(load_date, extract, quarantine)
         log = self.read()
-        current = current_in_log(log, self.spec) if log is not None else None
-        rows = insert_only_rows(current, src, self.spec, load_date, load_seq)
+        if log is None:
+            rows = insert_only_rows(None, src, self.spec, load_date, load_seq)
+        else:
+            rows = insert_only_rows_one_shuffle(log, src, self.spec, load_date, load_seq)
         staging = self.table.stage(rows)
         self.table.commit_unit(staging, str(load_seq), label)
         self.table.discard(staging)
