@@ -184,7 +184,7 @@ class InsertOnlyLoader(_Loader):
         return {int(k): v for k, v in self.table.units().items()}
 
     def read(self) -> DataFrame | None:
-        if not self.table.units():
+        if not self.table.unit_values():
             return None
         log = self.table.read()
         return log.withColumn(self.seq, F.col(self.seq).cast("bigint"))
@@ -261,7 +261,7 @@ def retain_history(history: VersionedTable, archive: PartitionedAppendTable, spe
     unit = f"{iso_date(cutoff)}_v{seq:06d}"
     current = history.read()
     archived, kept = split_expired(current, spec, cutoff)
-    if unit not in archive.units():
+    if unit not in archive.unit_values():
         staging = archive.stage(archived.withColumn(archive.column, F.lit(unit)))
         archive.commit_unit(staging, unit)
         archive.discard(staging)

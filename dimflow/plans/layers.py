@@ -202,7 +202,7 @@ def land_bronze(spark: SparkSession, postings: DataFrame, root: str) -> DataFram
     from dimflow.plans.tables import batch_order
 
     bronze = PartitionedAppendTable(spark, root, "batch_id")
-    done = bronze.units()
+    done = bronze.unit_values()
     pending = [b for b in batch_order(postings) if b not in done]
     if pending:
         keys = spark.createDataFrame([(b,) for b in pending], "batch_id string")

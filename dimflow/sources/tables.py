@@ -211,8 +211,14 @@ class PartitionedAppendTable:
     def unit_path(self, value: str) -> str:
         return f"{self.root}/{self._folder(value)}"
 
+    def unit_values(self) -> set[str]:
+        """Committed unit values, from the folder names alone."""
+        prefix = f"{self.column}="
+        return {unescape_partition_value(self.spark, name[len(prefix):])
+                for name, is_dir, _ in self.fs.list_dir(self.root) if is_dir and name.startswith(prefix)}
+
     def units(self) -> dict[str, str]:
-        """Committed unit values and their labels."""
+        """Committed unit values and their labels (one small marker read per unit)."""
         prefix = f"{self.column}="
         out = {}
         for name, is_dir, _ in self.fs.list_dir(self.root):
@@ -278,13 +284,15 @@ def unescape_partition_value(spark: SparkSession, name: str) -> str:
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str],
-                         fmt: str = "parquet") -> None:
+                         fmt: str = "parquet", rebalance: bool = True) -> None:
     """Replace only the partitions present in ``df``; all others keep their files.
 
     The dynamic mode is set on the write itself, never left to the session, so a
-    static default can never wipe the table.
+    static default can never wipe the table. ``rebalance`` False keeps the
+    input's own layout (for copies of already partitioned files).
     """
-    (rebalanced(df, partition_by).write.format(fmt).mode("overwrite")
+    out = rebalanced(df, partition_by) if rebalance else df
+    (out.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(target))
 
@@ -367,7 +375,8 @@ class CurrentStateTable:
             rebalanced(merged, ["bucket"]).write.format(self.fmt).partitionBy("bucket").mode("overwrite") \
                 .save(staged)
             self._made.add(staged)
-        overwrite_partitions(self.spark.read.format(self.fmt).load(staged), self.root, ["bucket"], self.fmt)
+        overwrite_partitions(self.spark.read.format(self.fmt).load(staged), self.root, ["bucket"], self.fmt,
+                             rebalance=False)
         self.log.record(label)
         if staged in self._made:
             self.fs.delete(staged)
@@ -431,4 +440,4 @@ def merge_update(spark: SparkSession, target: str, updates: DataFrame, key: str,
                                    .otherwise(F.col(c)))
     merged = merged.select(*current.columns)
     write_partitioned(merged, staging, [partition_col])
-    overwrite_partitions(spark.read.parquet(staging), target, [partition_col])
+    overwrite_partitions(spark.read.parquet(staging), target, [partition_col], rebalance=False)
