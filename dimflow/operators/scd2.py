@@ -245,15 +245,16 @@ def merge_step(dim: DataFrame | None, src: DataFrame, spec: Scd2Spec, load_date:
 
 
 def merge_step_one_shuffle(dim: DataFrame, src: DataFrame, spec: Scd2Spec,
-                           load_date: dt.date | str) -> DataFrame:
+                           load_date: dt.date | str, skip_multi_active: bool = False) -> DataFrame:
     """The next state of a merged dimension after one ordinary load, with a single shuffle.
 
-    Equivalent to :func:`merge_step` for a load after the last one, when no
-    keys are set aside and versions carry no load sequence: the stored
+    Equivalent to :func:`merge_step` for a load after the last one: the stored
     versions and the source rows are unioned and partitioned once by key, and
-    window aggregates over each key's rows find its active version and its
-    source row. The dimension is shuffled once per load instead of once for
-    the classification and again for the closing of changed versions.
+    window aggregates over each key's rows find its active version, its
+    source row and its highest load sequence. The dimension is shuffled once
+    per load instead of once for the classification and again for the
+    closing of changed versions. With ``skip_multi_active`` a key holding
+    more than one active row is left exactly as it is.
     """
     d = _date(load_date)
     payload = spec.payload(src.columns)
@@ -268,15 +269,22 @@ def merge_step_one_shuffle(dim: DataFrame, src: DataFrame, spec: Scd2Spec,
     both = (both
             .withColumn("_has_active", F.max(F.when(is_active, F.lit(1))).over(w).isNotNull())
             .withColumn("_has_src", F.max(F.when(is_src, F.lit(1))).over(w).isNotNull()))
+    if spec.seq_col:
+        top = F.max(F.when(~is_src, F.col(spec.seq_col))).over(w)
+        both = both.withColumn(spec.seq_col, F.when(is_src, F.coalesce(top + 1, F.lit(1)))
+                               .otherwise(F.col(spec.seq_col)).cast("bigint"))
+    held = F.lit(False)
+    if skip_multi_active:
+        held = F.count(F.when(is_active, F.lit(1))).over(w) > 1
     differs = []
     for t in spec.tracked:
         act = F.first(F.when(is_active, F.struct(F.col(t).alias("v"))), ignorenulls=True).over(w)["v"]
         new = F.first(F.when(is_src, F.struct(F.col(t).alias("v"))), ignorenulls=True).over(w)["v"]
         differs.append(~act.eqNullSafe(new))
     changed = F.col("_has_active") & F.col("_has_src") & _any(differs)
-    both = both.withColumn("_changed", changed)
-    close = is_active & F.col("_changed")
-    opened = is_src & (F.col("_changed") | ~F.col("_has_active"))
+    both = both.withColumn("_changed", changed).withColumn("_held", held)
+    close = is_active & F.col("_changed") & ~F.col("_held")
+    opened = is_src & (F.col("_changed") | ~F.col("_has_active")) & ~F.col("_held")
     out = (both.filter(~is_src | opened)
            .withColumn(spec.to_col, F.when(close, F.date_sub(d, 1)).otherwise(F.col(spec.to_col)))
            .withColumn(spec.active_col, F.when(close, F.lit(CLOSED)).otherwise(F.col(spec.active_col))))

@@ -160,8 +160,9 @@ class MergeLoader(_Loader):
         quarantined = damaged.select(*self.spec.keys) if damaged is not None else None
         same_day = correction and last == label
         dim = self.current()
-        if dim is not None and not same_day and quarantined is None and self.spec.seq_col is None:
-            nxt = merge_step_one_shuffle(dim, src, self.spec, load_date)
+        if dim is not None and not same_day:
+            # keys with several active rows are exactly the quarantined ones, held by the window
+            nxt = merge_step_one_shuffle(dim, src, self.spec, load_date, skip_multi_active=quarantined is not None)
         else:
             nxt = merge_step(dim, src, self.spec, load_date, same_day=same_day, quarantined=quarantined)
         self.table.commit(nxt, label)
