@@ -93,11 +93,12 @@ def features(text: str, start: int, end: int, tokens: int) -> list[float]:
     digits = len(NOT_DIGIT.sub("", span))
     letters = sum(map(str.isalpha, span))
     whole = span[0].isalnum() and span[-1].isalnum()
+    card = not letters and whole and is_card(span)
     domain = span.rpartition("@")[2]
     return [1.0, tokens / LONGEST, float(whole), float(span[0] == "+" and span[-1].isdecimal()),
             float("@" in span[1:-1] and "." in domain[1:-1] and " " not in span and whole),
-            float(is_address(span)), float(not letters and whole and is_card(span)),
-            float(not letters and 8 <= digits <= 15 and "." not in span), float(digits > 15),
+            float(is_address(span)), float(card),
+            float(not letters and 8 <= digits <= 15 and "." not in span), float(digits > 15 and not card),
             float(tokens == 1 and len(span) >= 16 and letters > 0 and digits > 0),
             float(bool(CUE(text[max(0, start - CONTEXT):start]))), float(letters > 0 and digits == 0)]
 

@@ -72,7 +72,7 @@ def covering_masks(radius: int) -> list[int]:
 
 
 def bucket_links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the distinct fingerprints of a bucket as all pairs within ``radius`` bits would.
+    """Links that join the distinct (unsigned) fingerprints of a bucket as all pairs within ``radius`` bits would.
 
     Searches outward from one fingerprint at a time. What it reaches leaves
     the bucket at once, so a tight group costs one comparison each, and a
@@ -90,7 +90,7 @@ def bucket_links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarra
                 links.append(found)
                 roots.append(np.full(len(found), root))
                 reached.extend(found)
-    none = np.empty(0, np.int64)
+    none = np.empty(0, np.uint64)
     return np.concatenate([none, *links]), np.concatenate([none, *roots])
 
 
@@ -120,10 +120,10 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
             for start, size in zip(cuts[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
                 found.append(bucket_links(own[start:start + size], radius))
             a, b = (np.concatenate(side) for side in zip(*found))
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=schema)
+            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], schema=schema)
 
         for batch in batches:
-            bucket, own = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            bucket, own = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
             if not len(bucket):
                 continue
             whole = np.searchsorted(bucket, bucket[-1])  # where the last bucket begins
