@@ -35,9 +35,10 @@ MOST_RANGES = 10_000
 
 
 def term_hashes(text: Column) -> Column:
-    """Hashes of a text's distinct lower-case words; those of an empty text if it is null."""
+    """Hashes of a text's distinct lower-case words; none for a null text."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))  # white space at either end leaves ""
 
 
 def term_number(term: Column) -> Column:
