@@ -17,15 +17,15 @@ facts. Three defences are offered and can be combined:
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.operators.scd2 import Scd2Spec, as_of
+from dimflow.operators.scd2 import Scd2Spec
 
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+NULL_KEY_SALTS = 1 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -48,19 +48,22 @@ def sized_join(fact: DataFrame, dim: DataFrame, on: Sequence[str] | Column, how:
     """Join ``dim`` to ``fact``, broadcasting it only while its checked size is small.
 
     ``auto`` broadcasts when the estimated size of ``dim`` is at most
-    ``max_broadcast_bytes`` and otherwise asks for a shuffled hash join;
+    ``max_broadcast_bytes`` and otherwise leaves the choice to the planner, so
+    that AQE can broadcast on the measured size or split a skewed partition;
     ``broadcast``, ``shuffle_hash`` and ``merge`` force a strategy. The rows
     never depend on the choice.
     """
     limit = DEFAULT_MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
     if strategy == "auto":
-        strategy = "broadcast" if estimated_bytes(dim) <= limit else "shuffle_hash"
+        strategy = "broadcast" if estimated_bytes(dim) <= limit else "planner"
     if strategy == "broadcast":
         if how in ("right", "right_outer", "full", "full_outer", "outer"):
             raise ValueError("the preserved side of a join cannot be broadcast")
         right = F.broadcast(dim)
     elif strategy in ("shuffle_hash", "merge"):
         right = dim.hint(strategy)
+    elif strategy == "planner":
+        right = dim
     else:
         raise ValueError(f"unknown join strategy {strategy!r}")
     on_arg = list(on) if not isinstance(on, Column) else on
@@ -71,14 +74,19 @@ def salt_facts(fact: DataFrame, keys: Sequence[str], salt_plan: DataFrame,
                salt_by: Sequence[str] | None = None) -> DataFrame:
     """Add ``_salt``: ``pmod(xxhash64(salt_by), salts)`` for rows of hot keys, 0 for the rest.
 
+    Rows with a null key match nothing, so each takes a salt from a wide range
+    and none of them meet in one task.
+
     The plan (keys and ``salts``, hot keys only) is broadcast: it holds at most
     1 / hot-share keys, whatever the size of the data.
     """
     keys = list(keys)
     plan = F.broadcast(salt_plan.select(*keys, F.col("salts").cast("int").alias("_salts")))
     hash_cols = [F.col(c) for c in (salt_by or fact.columns)]
+    no_match = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
     return (fact.join(plan, keys, "left")
-            .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+            .withColumn("_salt", F.when(no_match, F.pmod(F.xxhash64(*hash_cols), F.lit(NULL_KEY_SALTS)).cast("int"))
+                        .when(F.col("_salts").isNull(), F.lit(0))
                         .otherwise(F.pmod(F.xxhash64(*hash_cols), F.col("_salts")).cast("int")))
             .drop("_salts"))
 
@@ -134,9 +142,3 @@ def join_point_in_time(fact: DataFrame, dim: DataFrame, spec: Scd2Spec, date_col
                                                 F.col(f"_d.{dim_prefix}{spec.to_col}")))
     joined = fk.join(dk, cond, how)
     return joined.select(*[F.col(f"_f.{c}") for c in fact.columns], *[F.col(f"_d.{c}") for c in out_cols])
-
-
-def join_as_of(fact: DataFrame, dim: DataFrame, spec: Scd2Spec, date: dt.date | str,
-               how: str = "left", end: str = "inclusive") -> DataFrame:
-    """Join facts to the dimension as of one reporting date (one version per key)."""
-    return fact.join(as_of(dim, spec, date, end), list(spec.keys), how)

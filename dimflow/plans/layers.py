@@ -3,8 +3,8 @@
 * bronze keeps every landed posting row unchanged, with its ingest time,
   appended one batch at a time and partitioned by load date;
 * silver postings keep each posting's latest version with cleaned codes; rows
-  breaking a rule go to quarantine with their rules, and silver plus
-  quarantine always covers every posting id;
+  breaking a rule are held back in quarantine with their rules, in the same
+  stored table, so each posting id is in exactly one of the two;
 * silver accounts keep one row per account and extract date, with the
   segment in its canonical spelling;
 * gold aggregates silver: daily totals, amounts by the segment held on the
@@ -31,7 +31,14 @@ from dimflow.plans.common import (
 )
 from dimflow.plans.postings import salt_plan
 from dimflow.session import FileSystem, new_run_dir
-from dimflow.sources.tables import PartitionedAppendTable, overwrite_partitions, write_partitioned
+from dimflow.sources.tables import (
+    CurrentStateTable,
+    PartitionedAppendTable,
+    VersionedTable,
+    commit_label,
+    overwrite_partitions,
+    write_partitioned,
+)
 
 # The canonical segment spellings, matched case-insensitively after white space is normalized.
 CANONICAL_SEGMENTS = ("Retail", "SME", "Corporate", "Private", "Wealth", "Public Sector")
@@ -81,8 +88,8 @@ def silver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/accounts").select(*SILVER_ACCOUNT_COLUMNS)
 
 
-def silver_postings_of(postings: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(silver postings, quarantined postings with their broken rules)."""
+def checked_postings(postings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each posting's latest version with cleaned codes and the ``rules`` it breaks."""
     latest = latest_version(postings.select(*POSTING_COLUMNS))
     cleaned = (latest.withColumn("currency", normalize_code(F.col("currency")))
                .withColumn("branch_code", normalize_code(F.col("branch_code"))))
@@ -93,38 +100,47 @@ def silver_postings_of(postings: DataFrame, snapshots: DataFrame) -> tuple[DataF
     rules = [
         ("null_account", F.col("account_id").isNull()),
         ("unknown_account", F.col("account_id").isNotNull() & F.col("_known").isNull()),
-        ("bad_currency", F.col("currency").isNull() | ~F.col("currency").rlike("^[A-Z]{3}$")),
+        ("bad_currency", F.col("currency").isNull() | ~F.col("currency").rlike(r"\A[A-Z]{3}\z")),
         ("sign_mismatch", ~F.coalesce(F.when(amount < 0, dr_cr == "D").otherwise(dr_cr == "C"), F.lit(False))),
     ]
     broken = F.array_compact(F.array(*[F.when(cond.eqNullSafe(True), F.lit(name)) for name, cond in rules]))
-    flagged = checked.withColumn("rules", broken)
-    silver = flagged.filter(F.size("rules") == 0).select(*POSTING_COLUMNS)
-    quarantine = flagged.filter(F.size("rules") > 0).select(*POSTING_COLUMNS, "rules")
-    return silver, quarantine
-
-
-def write_silver_postings(spark: SparkSession, postings: DataFrame, snapshots: DataFrame, root: str) -> DataFrame:
-    """Write silver postings (only the value dates touched) and the quarantine; check the cover."""
-    silver, quarantine = silver_postings_of(postings, snapshots)
-    overwrite_partitions(silver, f"{root}/postings", ["value_date"])
-    overwrite_partitions(quarantine, f"{root}/quarantine", ["value_date"])
-    stored = spark.read.parquet(f"{root}/postings")
-    held = spark.read.parquet(f"{root}/quarantine")
-    ids = postings.select("posting_id").distinct()
-    covered = stored.select("posting_id").unionByName(held.select("posting_id"))
-    gaps = ids.join(covered, "posting_id", "left_anti").select(F.count(F.lit(1))).first()[0]
-    both = stored.select("posting_id").join(held.select("posting_id"), "posting_id").select(
-        F.count(F.lit(1))).first()[0]
-    if gaps or both:
-        raise AssertionError(f"silver and quarantine do not cover postings once: {gaps} missing, {both} in both")
-    return stored.select(*POSTING_COLUMNS)
+    return checked.withColumn("rules", broken).select(*POSTING_COLUMNS, "rules")
+
+
+def silver_state(spark: SparkSession, root: str) -> CurrentStateTable:
+    """The stored silver layer, by value date: clean postings, and with their broken rules those in quarantine.
+
+    Both share one table, so a posting is in exactly one of them whatever a correction changes.
+    """
+    return CurrentStateTable(spark, f"{root}/postings", "posting_id", "source_seq", F.col("value_date"))
+
+
+def clean(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.size("rules") == 0).select(*POSTING_COLUMNS)
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.size("rules") > 0)
+
+
+def merge_silver(state: CurrentStateTable, postings: DataFrame, snapshots: DataFrame, labels: list[str]) -> DataFrame:
+    """Fold newly landed postings into silver; returns its clean postings.
+
+    Postings held back for an unknown account are checked again, as the account may have come since.
+    """
+    stored = state.read()
+    if stored is not None:
+        waiting = stored.filter(F.array_contains("rules", "unknown_account"))
+        postings = postings.select(*POSTING_COLUMNS).unionByName(waiting.select(*POSTING_COLUMNS))
+    state.merge(checked_postings(postings, snapshots), *labels)
+    stored = state.read()
+    return clean(stored) if stored is not None else postings.select(*POSTING_COLUMNS).limit(0)
 
 
 def silver_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, cleaned, deduplicated and validated postings; rule breakers quarantined."""
-    run = new_run_dir(spark, "silver-postings")
-    return write_silver_postings(spark, table(spark, data_dir, "postings"),
-                                 table(spark, data_dir, "account_snapshots"), run)
+    state = silver_state(spark, new_run_dir(spark, "silver-postings"))
+    return merge_silver(state, table(spark, data_dir, "postings"), table(spark, data_dir, "account_snapshots"), ["all"])
 
 
 def gold_daily_totals_of(silver: DataFrame) -> DataFrame:
@@ -147,8 +163,8 @@ def check_totals_reconcile(silver: DataFrame, gold: DataFrame) -> None:
 def gold_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of silver postings per value date, source and currency; reconciles with silver."""
     run = new_run_dir(spark, "gold-daily-totals")
-    silver = write_silver_postings(spark, table(spark, data_dir, "postings"),
-                                   table(spark, data_dir, "account_snapshots"), f"{run}/silver")
+    silver = merge_silver(silver_state(spark, f"{run}/silver"), table(spark, data_dir, "postings"),
+                          table(spark, data_dir, "account_snapshots"), ["all"])
     overwrite_partitions(gold_daily_totals_of(silver), f"{run}/gold", ["value_date"])
     gold = spark.read.parquet(f"{run}/gold")
     check_totals_reconcile(silver, gold)
@@ -176,7 +192,7 @@ def gold_segment_amounts_of(silver: DataFrame, dim: DataFrame, salts: DataFrame
 def gold_segment_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver amounts per value date by the canonical segment each account held that day."""
     snapshots = table(spark, data_dir, "account_snapshots")
-    silver, _ = silver_postings_of(table(spark, data_dir, "postings"), snapshots)
+    silver = clean(checked_postings(table(spark, data_dir, "postings"), snapshots))
     accounts, _ = silver_accounts_of(snapshots)
     dim = silver_dimension(spark, accounts, new_run_dir(spark, "gold-segment-amounts"))
     return gold_segment_amounts_of(silver, dim, salt_plan(table(spark, data_dir, "postings")))
@@ -223,13 +239,27 @@ def bronze_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_bronze(spark, postings, new_run_dir(spark, "bronze") + "/postings")
 
 
+def merge_new_batches(spark: SparkSession, bronze: DataFrame, snapshots: DataFrame, root: str) -> DataFrame:
+    """Fold the bronze batches that silver has not seen yet into it; returns its clean postings."""
+    state = silver_state(spark, root)
+    landed = [r[0] for r in bronze.select("batch_id").distinct().collect()]
+    done = state.log.committed()
+    new = [b for b in landed if commit_label(b) not in done]
+    keys = spark.createDataFrame([(b,) for b in new], "batch_id string")
+    rows = bronze.join(broadcast_if_small(keys), "batch_id", "left_semi")
+    # Without new batches, new account extracts can still release postings held back.
+    accounts = snapshots.agg(F.max("snapshot_date")).first()[0]
+    return merge_silver(state, rows, snapshots, [*map(commit_label, new), f"accounts-{accounts}"])
+
+
 def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole daily flow, restartable: bronze, silver, dimension, gold, reconciliation.
 
-    Every step is idempotent (committed batches and loads are skipped, silver
-    and gold overwrite only what they produce), so rerunning after a stop
-    repeats no work that was committed. Returns one row per step with the rows
-    of its output as stored.
+    Bronze, silver and the dimension take in only batches and extracts that
+    they have not seen; gold tables are worked out from silver and replaced as
+    a whole, so no day that became empty stays behind. Rerunning after a stop
+    repeats no committed work. Returns one row per step with the rows of its
+    output as stored.
     """
     from dimflow.plans.postings import reconcile_control_totals
 
@@ -237,22 +267,24 @@ def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     postings = table(spark, data_dir, "postings").select(*POSTING_COLUMNS)
     snapshots = table(spark, data_dir, "account_snapshots")
     bronze = land_bronze(spark, postings, f"{root}/bronze/postings")
-    silver = write_silver_postings(spark, bronze.select(*POSTING_COLUMNS), snapshots, f"{root}/silver")
+    silver = merge_new_batches(spark, bronze, snapshots, f"{root}/silver")
     accounts, _ = silver_accounts_of(snapshots)
     overwrite_partitions(accounts, f"{root}/silver/accounts", ["snapshot_date"])
-    stored_accounts = spark.read.parquet(f"{root}/silver/accounts")
+    stored_accounts = spark.read.schema(accounts.schema).parquet(f"{root}/silver/accounts")
     dim = silver_dimension(spark, stored_accounts, f"{root}/dimension")
-    overwrite_partitions(gold_daily_totals_of(silver), f"{root}/gold/daily_totals", ["value_date"])
-    check_totals_reconcile(silver, spark.read.parquet(f"{root}/gold/daily_totals"))
-    overwrite_partitions(gold_segment_amounts_of(silver, dim, salt_plan(postings)),
-                         f"{root}/gold/segment_amounts", ["value_date"])
-    overwrite_partitions(gold_segment_balances_of(stored_accounts), f"{root}/gold/segment_balances",
-                         ["snapshot_date"])
-    reconcile_control_totals(spark, data_dir).write.mode("overwrite").parquet(f"{root}/gold/batch_reconciliation")
+    gold = {
+        "daily_totals": gold_daily_totals_of(silver),
+        "segment_amounts": gold_segment_amounts_of(silver, dim, salt_plan(postings)),
+        "segment_balances": gold_segment_balances_of(stored_accounts),
+        "batch_reconciliation": reconcile_control_totals(spark, data_dir),
+    }
     steps = [("bronze_postings", bronze), ("silver_postings", silver), ("silver_accounts", stored_accounts),
              ("account_dimension", dim)]
-    for name in ("daily_totals", "segment_amounts", "segment_balances", "batch_reconciliation"):
-        steps.append((f"gold_{name}", spark.read.parquet(f"{root}/gold/{name}")))
+    for name, df in gold.items():
+        stored = VersionedTable(spark, f"{root}/gold/{name}")
+        stored.commit(df, "run")
+        steps.append((f"gold_{name}", stored.read()))
+    check_totals_reconcile(silver, steps[4][1])
     out = None
     for name, df in steps:
         part = df.select(F.lit(name).alias("step"), F.count(F.lit(1)).alias("rows"))

@@ -107,7 +107,7 @@ def validation(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = [
         ("null_account", F.col("account_id").isNull()),
         ("unknown_account", F.col("account_id").isNotNull() & F.col("_known_account").isNull()),
-        ("bad_currency", cur.isNull() | ~cur.rlike("^[A-Z]{3}$")),
+        ("bad_currency", cur.isNull() | ~cur.rlike(r"\A[A-Z]{3}\z")),
         ("sign_mismatch", ((dr_cr == "D") & (amount >= 0)) | ((dr_cr == "C") & (amount < 0))),
         ("unknown_branch", F.col("branch_code").isNotNull() & F.col("_known_branch").isNull()),
         ("late_value_date", F.col("value_date") > utc_date(F.col("posted_at"))),

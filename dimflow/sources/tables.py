@@ -10,6 +10,7 @@ the load can be repeated. One writer per table is assumed.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -255,7 +256,10 @@ class PartitionedAppendTable:
         self.fs.delete(staging)
 
     def read(self, schema=None) -> DataFrame:
+        """The table; without rows before the first unit, if ``schema`` is given."""
         reader = self.spark.read.format(self.fmt).option("basePath", self.root)
+        if schema is not None and not self.fs.exists(self.root):
+            return self.spark.createDataFrame([], schema)
         schema = schema or _stored_schema(self.fs, self.root)
         if schema is not None:
             reader = reader.schema(schema)
@@ -319,69 +323,110 @@ def with_file_info(df: DataFrame) -> DataFrame:
                      F.col("_metadata.file_size").alias("_file_size"))
 
 
+def commit_label(text: str | None) -> str:
+    """A commit label for any text, such as a batch id: the text itself where it is safe, else its hash."""
+    safe = text is not None and re.fullmatch(r"[A-Za-z0-9._-]{1,100}", text)
+    return f"unit-{text}" if safe else f"hash-{hashlib.sha256(repr(text).encode()).hexdigest()}"
+
+
 class CurrentStateTable:
-    """A current-state table keyed by a business key, kept in hash buckets of the key.
-
-    :meth:`merge` folds a set of rows into the table, keeping per key the row
-    with the highest version. Only the buckets the rows touch are rewritten:
-    their new content is staged in full under ``<root>/_staging/<label>``
-    first, then swapped in with a dynamic partition overwrite. The merge is
-    idempotent (a stored row is replaced only by a higher version), so a
-    replayed or resumed merge changes nothing more, and a stop during the swap
-    is repaired on resume from the staged copy.
+    """The current row of each business key, in partitions that a batch mostly leaves alone.
+
+    ``part`` is the partition value of a row, such as its booking date: rows
+    that arrive together should share few of them. :meth:`merge` folds rows
+    into the table, keeping per key the row with the highest version, and
+    rewrites only the partitions that hold one of the new rows or the stored
+    row of one of their keys. These are found by a scan of keys alone, so a
+    key may move to another partition.
+
+    New partitions are written once, next to the table, together with a list
+    of what they replace, and are then renamed into place. A merge stopped
+    between two renames is finished by the next one. Merging rows again
+    changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, version: str, buckets: int,
-                 fmt: str = "parquet"):
+    PART = "state_part"
+    PLAN = "_plan.json"
+
+    def __init__(self, spark: SparkSession, root: str, key: str, version: str, part: F.Column, fmt: str = "parquet"):
         self.spark, self.root, self.key, self.version = spark, root.rstrip("/"), key, version
-        self.buckets, self.fmt = buckets, fmt
+        self.part, self.fmt = part, fmt
         self.fs = FileSystem(spark, self.root)
         self.log = CommitLog(spark, self.root)
         self._made: set[str] = set()
 
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def _stored(self) -> DataFrame | None:
+        if not any(name.startswith(f"{self.PART}=") for name, _, _ in self.fs.list_dir(self.root)):
+            return None
+        return self.spark.read.format(self.fmt).schema(_stored_schema(self.fs, self.root)).load(self.root)
 
     def read(self) -> DataFrame | None:
-        if not any(name.startswith("bucket=") for name, _, _ in self.fs.list_dir(self.root)):
-            return None
-        return self.spark.read.format(self.fmt).load(self.root)
+        """The table; None before the first merge."""
+        self._finish_stopped()
+        stored = self._stored()
+        return None if stored is None else stored.drop(self.PART)
 
-    def touched(self, rows: DataFrame) -> DataFrame | None:
-        """Stored rows of the buckets that ``rows`` fall in.
+    def merge(self, rows: DataFrame, *labels: str) -> bool:
+        """Fold ``rows`` into the table; False if all ``labels`` were committed before.
 
-        The bucket numbers (at most ``buckets`` small integers) are collected so
-        that the scan prunes every other bucket folder.
+        Of rows with equal versions the new one stays.
         """
-        current = self.read()
-        if current is None:
-            return None
-        buckets = [r[0] for r in rows.select(self.bucket_of()).distinct().collect()]
-        return current.filter(F.col("bucket").isin(buckets))
+        from dimflow.operators.dedup import latest_per_key
 
-    def merge(self, rows: DataFrame, label: str) -> bool:
-        """Fold ``rows`` into the table as commit ``label``; False if it was already committed."""
-        label = _label_safe(label)
-        if label in self.log.committed():
+        self._finish_stopped()
+        if {_label_safe(label) for label in labels} <= self.log.committed():
             return False
-        staged = f"{self.root}/_staging/{label}"
-        if not self.fs.exists(f"{staged}/_SUCCESS"):
-            from dimflow.operators.dedup import latest_per_key
-            incoming = rows.withColumn("bucket", self.bucket_of())
-            current = self.touched(incoming)
-            if current is not None:
-                incoming = current.unionByName(incoming)
-            merged = latest_per_key(incoming, [self.key], [F.col(self.version).desc()])
-            rebalanced(merged, ["bucket"]).write.format(self.fmt).partitionBy("bucket").mode("overwrite") \
-                .save(staged)
-            self._made.add(staged)
-        overwrite_partitions(self.spark.read.format(self.fmt).load(staged), self.root, ["bucket"], self.fmt,
-                             rebalance=False)
-        self.log.record(label)
-        if staged in self._made:
-            self.fs.delete(staged)
+        part = F.coalesce(self.part.cast("string"), F.lit("none"))
+        incoming = latest_per_key(rows, [self.key], [F.col(self.version).desc()]).withColumn(self.PART, part)
+        stored = self._stored()
+        parts = incoming.select(self.PART)
+        if stored is None:
+            self.fs.write_text(f"{self.root}/{SCHEMA_FILE}", incoming.schema.json())
+        else:
+            parts = parts.unionByName(stored.select(self.key, self.PART)
+                                      .join(incoming.select(self.key), self.key, "left_semi").select(self.PART))
+        touched = [r[0] for r in parts.distinct().collect()]  # partition values only
+        merged = incoming
+        if stored is not None:
+            both = stored.filter(F.col(self.PART).isin(touched)).withColumn("_new", F.lit(0)).unionByName(
+                incoming.withColumn("_new", F.lit(1)))
+            merged = latest_per_key(both, [self.key], [F.col(self.version).desc(), F.col("_new").desc()]).drop("_new")
+        staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
+        write_partitioned(merged, staging, [self.PART], self.fmt)
+        self._made.add(staging)
+        written = [name for name, _, _ in self.fs.list_dir(staging) if name.startswith(f"{self.PART}=")]
+        names = {f"{self.PART}={escape_partition_value(self.spark, value)}" for value in touched}
+        self.fs.write_text(f"{staging}/{self.PLAN}", json.dumps(
+            {"written": written, "emptied": sorted(names - set(written)), "labels": list(labels)}))
+        self._publish(staging)
         return True
 
+    def _finish_stopped(self) -> None:
+        """Publish what an earlier merge had written and planned, but not yet moved in full."""
+        for name, is_dir, _ in self.fs.list_dir(self.root):
+            if is_dir and name.startswith("_staging-") and self.fs.exists(f"{self.root}/{name}/{self.PLAN}"):
+                self._publish(f"{self.root}/{name}")
+
+    def _publish(self, staging: str) -> None:
+        plan = json.loads(self.fs.read_text(f"{staging}/{self.PLAN}"))
+        replaced = f"{self.root}/_replaced/{staging.rpartition('-')[2]}"
+        for name in plan["written"] + plan["emptied"]:
+            new, current = f"{staging}/{name}", f"{self.root}/{name}"
+            if name in plan["written"] and not self.fs.exists(new):
+                continue  # moved before the stop
+            if self.fs.exists(current):
+                self.fs.rename(current, f"{replaced}/{name}")
+                if current in self._made:
+                    self.fs.delete(f"{replaced}/{name}")
+            if name in plan["written"]:
+                self.fs.rename(new, current)
+                self._made.add(current)
+        for label in plan["labels"]:
+            self.log.record(label)
+        self.fs.rename(f"{staging}/{self.PLAN}", f"{staging}/_done.json")
+        if staging in self._made:
+            self.fs.delete(staging)
+
 
 GUARD_SCHEMA = ("partitions_target bigint, partitions_replaced bigint, min_ratio double, "
                 "allowed boolean, reason string")

@@ -26,7 +26,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def data(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

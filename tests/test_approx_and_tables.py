@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data
+from table_folders import data
 from dimflow.operators.profile import heavy_hitters
 from dimflow.plans import postings, tables
 from dimflow.sources import layout
@@ -118,7 +118,7 @@ def test_current_state_merge_is_idempotent_and_order_free(spark):
     # made-up versions: key 1 gets versions 1..3 in shuffled batches
     a = spark.createDataFrame([(1, 2, "b"), (2, 1, "x")], "k long, v int, s string")
     b = spark.createDataFrame([(1, 3, "c"), (1, 1, "a")], "k long, v int, s string")
-    state = CurrentStateTable(spark, os.path.join(root, "s"), "k", "v", 4)
+    state = CurrentStateTable(spark, os.path.join(root, "s"), "k", "v", F.col("s"))
     state.merge(b, "one")
     state.merge(a, "two")
     state.merge(a, "three")
@@ -126,6 +126,55 @@ def test_current_state_merge_is_idempotent_and_order_free(spark):
     assert sorted((r.k, r.v, r.s) for r in state.read().collect()) == [(1, 3, "c"), (2, 1, "x")]
 
 
+def files_of(df):
+    return {r[0] for r in df.select("_metadata.file_path").distinct().collect()}
+
+
+def test_merge_moves_keys_and_leaves_other_partitions_alone(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "s")
+    schema = "k long, v int, day string"
+    state = CurrentStateTable(spark, root, "k", "v", F.col("day"))
+    state.merge(spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 1, None)], schema), "one")
+    before = files_of(spark.read.parquet(f"{root}/state_part=b"))
+    state.merge(spark.createDataFrame([(1, 2, "c"), (3, 1, None)], schema), "two")  # key 1 moves, day a is left empty
+    assert sorted(tuple(r) for r in state.read().collect()) == [(1, 2, "c"), (2, 1, "b"), (3, 1, None)]
+    assert files_of(spark.read.parquet(f"{root}/state_part=b")) == before
+    assert not os.path.exists(f"{root}/state_part=a")
+
+
+def test_stopped_merge_is_finished_by_the_next_read(spark, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "s")
+    schema = "k long, v int, day string"
+    state = CurrentStateTable(spark, root, "k", "v", F.col("day"))
+    state.merge(spark.createDataFrame([(k, 1, f"d{k}") for k in range(4)], schema), "one")
+    rename, moved = type(state.fs).rename, []
+
+    def stop_at_third(fs, source, target):
+        if len(moved) == 3:
+            raise OSError("stopped by the test")
+        moved.append(target)
+        rename(fs, source, target)
+
+    monkeypatch.setattr(type(state.fs), "rename", stop_at_third)
+    with pytest.raises(OSError, match="stopped"):
+        state.merge(spark.createDataFrame([(k, 2, f"d{k}") for k in range(4)], schema), "two")
+    monkeypatch.undo()
+    again = CurrentStateTable(spark, root, "k", "v", F.col("day"))
+    assert sorted(tuple(r) for r in again.read().collect()) == [(k, 2, f"d{k}") for k in range(4)]
+    assert again.log.committed() == {"one", "two"}
+
+
+def test_late_batch_is_merged(spark):
+    rows = postings.postings(spark, data("sf0.001")).select(*tables.POSTING_COLUMNS)
+    batches = tables.batch_order(rows)[:4]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    part = rows.filter(F.col("batch_id").isin(batches))
+    tables.upsert_batches(spark, part.filter(F.col("batch_id") != batches[1]), root)
+    found = tables.upsert_batches(spark, part, root)  # the second batch turns up after the others
+    want = tables.latest_version(part)
+    assert found.exceptAll(want.select(*found.columns)).count() == 0 and found.count() == want.count()
+
+
 def test_append_batches_rerun_adds_nothing(spark):
     rows = postings.postings(spark, data("sf0.001")).select(*tables.POSTING_COLUMNS)
     root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "p")

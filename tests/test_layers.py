@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import data
+from pyspark.sql import functions as F
+
 from dimflow.plans import layers
+from table_folders import data
 
 
 def test_daily_run_is_restartable(spark):
@@ -21,3 +23,38 @@ def test_daily_run_is_restartable(spark):
 def test_silver_accounts_segments_are_canonical(spark):
     segs = {r.segment for r in layers.silver_accounts(spark, data("odd")).select("segment").distinct().collect()}
     assert segs <= set(layers.CANONICAL_SEGMENTS) | {None}
+
+
+def test_corrections_move_postings_between_silver_and_quarantine(spark):
+    """Corrections made up for the test: a posting gets a good code, another a bad one, a third a new date."""
+    postings = spark.read.parquet(f"{data('sf0.001')}/postings.parquet")
+    snapshots = spark.read.parquet(f"{data('sf0.001')}/account_snapshots.parquet")
+    good = layers.clean(layers.checked_postings(postings, snapshots)).orderBy("posting_id").limit(3).cache()
+    state = layers.silver_state(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/silver")
+    ids = [r.posting_id for r in good.orderBy("posting_id").collect()]
+    assert layers.merge_silver(state, good, snapshots, ["clean"]).count() == 3  # a feed without a bad row
+    bad = good.filter(F.col("posting_id") == ids[0]).withColumns({"currency": F.lit("EU\n"), "source_seq": F.lit(50)})
+    moved = good.filter(F.col("posting_id") == ids[1]).withColumns(
+        {"value_date": F.lit("2031-01-01").cast("date"), "source_seq": F.lit(50)})
+    silver = layers.merge_silver(state, bad.unionByName(moved), snapshots, ["second"])
+    assert {r.posting_id: str(r.value_date) for r in silver.collect() if r.posting_id == ids[1]} == {ids[1]: "2031-01-01"}
+    assert [r.posting_id for r in layers.quarantined(state.read()).collect()] == [ids[0]]
+    mended = bad.withColumns({"currency": F.lit("EUR"), "source_seq": F.lit(51)})
+    assert layers.merge_silver(state, mended, snapshots, ["third"]).count() == 3
+    assert layers.quarantined(state.read()).count() == 0
+
+
+def test_second_day_on_the_same_root_equals_one_run(spark):
+    folder, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/flow"
+    for name in ("postings", "account_snapshots", "control_totals"):
+        rows = spark.read.parquet(f"{data('sf0.001')}/{name}.parquet")
+        rows.write.parquet(f"{folder}/day2/{name}.parquet")
+        if name == "postings":
+            batches = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
+            rows = rows.filter(F.col("batch_id").isin(batches[::2]))
+        elif name == "account_snapshots":
+            rows = rows.filter("snapshot_date < '2026-02-10'")
+        rows.write.parquet(f"{folder}/day1/{name}.parquet")
+    layers.daily_run(spark, f"{folder}/day1", root)
+    second = {r.step: r.rows for r in layers.daily_run(spark, f"{folder}/day2", root).collect()}
+    assert second == {r.step: r.rows for r in layers.daily_run(spark, f"{folder}/day2").collect()}

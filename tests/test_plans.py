@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data
+from table_folders import data
 from dimflow.operators import scd2
 from dimflow.operators.dedup import latest_version
 from dimflow.operators.joins import join_point_in_time, salted_join, sized_join
