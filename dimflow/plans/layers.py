@@ -13,6 +13,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -291,3 +294,60 @@ def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
         out = part if out is None else out.unionByName(part)
     FileSystem(spark, root).write_text(f"{root}/_run_complete", "ok")
     return out
+
+
+FIRST_RUN = dt.date(2026, 3, 23)
+
+
+def value_date_totals(silver: DataFrame) -> DataFrame:
+    """Rows and amount of each value date, with a mark that changes with the set of posting versions."""
+    version = F.xxhash64("posting_id", "source_seq")
+    return silver.groupBy("value_date").agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        F.bit_xor(version).alias("mark"))
+
+
+def changed_totals(before: DataFrame | None, after: DataFrame, run_date: dt.date) -> DataFrame:
+    """Value dates whose posting versions differ between two states of the totals."""
+    before = after.limit(0) if before is None else before
+    b, a = before.alias("b"), after.alias("a")
+    none = F.lit(0).cast("decimal(28,2)")
+    return (b.join(a, F.col("b.value_date").eqNullSafe(F.col("a.value_date")), "full")
+            .filter(~F.struct("b.postings", "b.mark").eqNullSafe(F.struct("a.postings", "a.mark")))
+            .select(F.lit(run_date).alias("run_date"), F.coalesce("b.value_date", "a.value_date").alias("value_date"),
+                    F.coalesce("b.postings", F.lit(0)).alias("postings_before"),
+                    F.coalesce("b.amount", none).alias("amount_before"),
+                    F.coalesce("a.postings", F.lit(0)).alias("postings_after"),
+                    F.coalesce("a.amount", none).alias("amount_after")))
+
+
+def incremental_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The posting flow day by day on one store, and the published daily totals that each run changed.
+
+    The first run takes all rows loaded up to its date, each later one the rows
+    of its day. Bronze gets them once, silver takes in only them, and the
+    totals by value date are kept for every run. With the ``root`` of an
+    earlier call, finished runs are skipped and a stopped one is finished.
+    """
+    root = root or new_run_dir(spark, "incremental-run")
+    run_date = F.greatest(utc_date(F.col("loaded_at")), F.lit(FIRST_RUN))
+    postings = table(spark, data_dir, "postings").select(*POSTING_COLUMNS).withColumn("run_date", run_date)
+    snapshots = table(spark, data_dir, "account_snapshots")
+    bronze = PartitionedAppendTable(spark, f"{root}/bronze", "run_date")
+    state, totals = silver_state(spark, f"{root}/silver"), VersionedTable(spark, f"{root}/gold")
+    days = sorted(r[0] for r in postings.select("run_date").distinct().collect())
+    for day in days:
+        if str(day) in totals.labels():
+            continue
+        if str(day) not in bronze.unit_values():
+            staging = bronze.stage(postings.filter(F.col("run_date") == day))
+            bronze.commit_unit(staging, str(day))
+            bronze.discard(staging)
+        landed = bronze.read(postings.schema).filter(F.col("run_date") == day)
+        totals.commit(value_date_totals(merge_silver(state, landed, snapshots, [str(day)])), str(day))
+    changes = [changed_totals(totals.read(str(before)) if before else None, totals.read(str(day)), day)
+               for before, day in zip([None, *days], days)]
+    if not changes:
+        empty = value_date_totals(postings)
+        return changed_totals(None, empty, FIRST_RUN)
+    return reduce(DataFrame.unionByName, changes)

@@ -58,3 +58,16 @@ def test_second_day_on_the_same_root_equals_one_run(spark):
     layers.daily_run(spark, f"{folder}/day1", root)
     second = {r.step: r.rows for r in layers.daily_run(spark, f"{folder}/day2", root).collect()}
     assert second == {r.step: r.rows for r in layers.daily_run(spark, f"{folder}/day2").collect()}
+
+
+def test_incremental_run_ends_like_one_run(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/flow"
+    rows = layers.incremental_run(spark, data("sf0.001"), root).orderBy("value_date", "run_date").collect()
+    last = {}
+    for r in rows:
+        assert (r.postings_before, r.amount_before) == last.get(r.value_date, (0, 0))
+        last[r.value_date] = (r.postings_after, r.amount_after)
+    whole = layers.value_date_totals(layers.silver_postings(spark, data("sf0.001"))).collect()
+    assert {d: t for d, t in last.items() if t[0]} == {r.value_date: (r.postings, r.amount) for r in whole}
+    assert len({r.run_date for r in rows}) > 1
+    assert layers.incremental_run(spark, data("sf0.001"), root).count() == len(rows)
