@@ -19,7 +19,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 #: Split pattern of the byte-level vocabularies; ``\s`` is Unicode white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose words are merged together.
-BLOCK_CHARS = 4_000_000
-#: Encoded words that a Python worker keeps.
-KEPT_WORDS = 900_000
+BLOCK_CHARS = 2_000_000
+#: Encoded chunks that a Python worker keeps.
+KEPT_CHUNKS = 500_000
+#: Results handed back to Spark at a time.
+ROWS_BACK = 500
 #: Finds a space with other white space (or what some call white space) beside it.
 BESIDE_SPACE = re.compile(r" (?:\s|(?<=\s.))").search
 
@@ -144,7 +146,6 @@ class BlockEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.replay = MergeReplay(ranks)
         self.split = regex.compile(PATTERN).findall
-        self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -159,27 +160,25 @@ class BlockEncoder:
         yield from self._encode_block(block)
 
     def _encode_block(self, block: list[str]) -> Iterator[bytes]:
-        if len(self.words) + len(self.chunks) > KEPT_WORDS:
-            self.words.clear()
+        if len(self.chunks) > KEPT_CHUNKS:
             self.chunks.clear()
         docs = []
         for text in block:
-            first, *rest = text.split(" ")
             if BESIDE_SPACE(text):
-                docs.append((self.split(text), None))
+                docs.append((self.split(text), ()))
             else:
+                first, *rest = text.split(" ")
                 docs.append((self.split(first), rest))
-        chunks = {chunk: self.split(" " + chunk) for _, rest in docs if rest
-                  for chunk in set(rest).difference(self.chunks)}
-        words = set(chain.from_iterable(chunks.values())).union(*(own for own, _ in docs)).difference(self.words)
-        words = list(words)
-        for word, ids in zip(words, self.replay.encode([w.encode() for w in words]), strict=True):
-            self.words[word] = ids
-        word, chunk = self.words.__getitem__, self.chunks.__getitem__
-        for key, parts in chunks.items():
-            self.chunks[key] = b"".join(map(word, parts))
+        chunks = {chunk: self.split(" " + chunk) for chunk in set().union(*(rest for _, rest in docs)) - self.chunks.keys()}
+        words = dict.fromkeys(chain(*chunks.values(), *(own for own, _ in docs)))
+        for word in words:  # a word behind a space may be known as a chunk of its own
+            words[word] = self.chunks.get(word[1:]) if word[0] == " " else None
+        new = [word for word, packed in words.items() if packed is None]
+        words.update(zip(new, self.replay.encode([w.encode() for w in new]), strict=True))
+        for chunk, parts in chunks.items():
+            self.chunks[chunk] = b"".join([words[part] for part in parts])
         for own, rest in docs:
-            yield b"".join(chain(map(word, own), map(chunk, rest or ())))
+            yield b"".join(chain(map(words.__getitem__, own), map(self.chunks.__getitem__, rest)))
 
 
 #: The encoder that a Python worker used last; later tasks with the same vocabulary go on with it.
@@ -204,7 +203,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> Data
     def tokens_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(shared.value)
         for texts in batches:
-            yield pd.Series(list(encoder.encode(texts)), dtype=object)
+            for packed in batched(encoder.encode(texts), ROWS_BACK):
+                yield pd.Series(packed, dtype=object)
 
     tokens_of = F.pandas_udf(tokens_of, "binary")
     return (docs.withColumn("tokens", tokens_of(F.col(text)))
@@ -220,8 +220,9 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens") ->
 
     def bytes_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = {rank: token for token, rank in shared.value.items()}.__getitem__
-        for packed in batches:
-            yield pd.Series([None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
-                             for ids in packed], dtype=object)
+        for batch in batches:
+            for packed in batched(batch, ROWS_BACK):
+                yield pd.Series([None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
+                                 for ids in packed], dtype=object)
 
     return docs.withColumn("decoded", F.pandas_udf(bytes_of, "binary")(F.col(tokens)))
