@@ -46,105 +46,6 @@ def misra_gries_summaries(column: str, capacity: int) -> Callable:
     return summarize
 
 
-def split_delimited(text: str, sep: str = ",", quote: str = '"', escape: str = "\\") -> list:
-    """Split delimited text into records: (raw text, fields, error).
-
-    Records end at LF or CRLF outside quotes; a field that starts with the quote
-    character runs to the closing quote and may span lines, and inside it the
-    escape character takes the next character literally. An unquoted empty
-    field is None, a quoted empty one ''. Empty lines are skipped. A quote
-    still open at the end of the text makes a last record with error
-    'unclosed_quote'.
-    """
-    records = []
-    n, pos = len(text), 0
-    while pos < n:
-        start, fields, cur = pos, [], []
-        quoted = in_quotes = False
-        at_start, end, error = True, n, None
-        while True:
-            if pos >= n:
-                if in_quotes:
-                    error = "unclosed_quote"
-                end = n
-                break
-            ch = text[pos]
-            if in_quotes:
-                if ch == escape:
-                    if pos + 1 < n:
-                        cur.append(text[pos + 1])
-                    pos += 2
-                elif ch == quote:
-                    in_quotes = False
-                    pos += 1
-                else:
-                    cur.append(ch)
-                    pos += 1
-                continue
-            if ch == "\n":
-                end, pos = pos, pos + 1
-                break
-            if ch == "\r" and pos + 1 < n and text[pos + 1] == "\n":
-                end, pos = pos, pos + 2
-                break
-            if ch == sep:
-                fields.append("".join(cur) if quoted else ("".join(cur) or None))
-                cur, quoted, at_start = [], False, True
-            elif ch == quote and at_start:
-                in_quotes = quoted = True
-                at_start = False
-            else:
-                cur.append(ch)
-                at_start = False
-            pos += 1
-        raw = text[start:end]
-        if raw == "" and error is None:
-            continue
-        fields.append("".join(cur) if quoted else ("".join(cur) or None))
-        records.append((raw, fields, error))
-    return records
-
-
-def delimited_records(path_col: str, text_col: str) -> Callable:
-    """A ``mapInArrow`` function turning (path, text) rows into one row per record.
-
-    Record 0 is the header (the first non-empty record; an empty text still
-    gets an empty header record), data records are numbered from 1. Every row
-    carries its file's header fields so that header checks stay in Spark.
-    """
-
-    def explode(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        str_list = pa.list_(pa.string())
-        for batch in batches:
-            paths = batch.column(path_col).to_pylist()
-            texts = batch.column(text_col).to_pylist()
-            out = {"path": [], "record_no": [], "raw": [], "fields": [], "error": [], "header": []}
-            for path, text in zip(paths, texts):
-                recs = split_delimited(text or "")
-                if not recs:
-                    recs = [("", [], None)]
-                header = recs[0][1]
-                for i, (raw, fields, error) in enumerate(recs):
-                    out["path"].append(path)
-                    out["record_no"].append(i)
-                    out["raw"].append(raw)
-                    out["fields"].append(fields)
-                    out["error"].append(error)
-                    out["header"].append(header)
-            yield pa.RecordBatch.from_pydict({
-                "path": pa.array(out["path"], pa.string()),
-                "record_no": pa.array(out["record_no"], pa.int64()),
-                "raw": pa.array(out["raw"], pa.string()),
-                "fields": pa.array(out["fields"], str_list),
-                "error": pa.array(out["error"], pa.string()),
-                "header": pa.array(out["header"], str_list),
-            })
-
-    return explode
-
-
 def nfc(values):
     """Unicode NFC of a pandas Series of strings (None kept)."""
     import unicodedata

@@ -292,6 +292,32 @@ def merge_step_one_shuffle(dim: DataFrame, src: DataFrame, spec: Scd2Spec,
     return out.select(*dim_cols, *extra)
 
 
+def versions_of_extracts(rows: DataFrame, spec: Scd2Spec, date_col: str, order_by: Sequence[Column]) -> DataFrame:
+    """The dimension that merge-loading every extract date in order would leave, in one pass.
+
+    A version opens at a key's first extract and wherever its tracked values
+    differ from those of the extract before. Rows are shuffled and sorted once,
+    by key. Within a date the first row under ``order_by`` counts; rows with a
+    NULL key are left out. For reads and reports, which need no stored loads.
+    """
+    in_order = Window.partitionBy(*spec.keys).orderBy(date_col, *order_by)
+    date = F.col(date_col)
+    tracked = F.struct(*spec.tracked)
+    opened = (rows.dropna(subset=list(spec.keys))
+              .withColumn("_day_before", F.lag(date).over(in_order)).filter(~F.col("_day_before").eqNullSafe(date))
+              .withColumn("_before", F.lag(tracked).over(in_order)).filter(~F.col("_before").eqNullSafe(tracked))
+              .withColumn("_next", F.lead(date).over(in_order)))
+    if spec.seq_col:
+        opened = opened.withColumn(spec.seq_col, F.row_number().over(in_order).cast("bigint"))
+    return opened.select(
+        *spec.keys, *spec.payload(rows.columns),
+        row_hash(list(spec.tracked), spec.encoding).alias(spec.hash_col),
+        date.alias(spec.from_col),
+        F.coalesce(F.date_sub("_next", 1), F.lit(OPEN_END)).alias(spec.to_col),
+        F.when(F.col("_next").isNull(), ACTIVE).otherwise(CLOSED).alias(spec.active_col),
+        *([spec.seq_col] if spec.seq_col else []))
+
+
 def insert_only_rows(log_current: DataFrame | None, src: DataFrame, spec: Scd2Spec,
                      load_date: dt.date | str, load_seq: int) -> DataFrame:
     """Rows one insert-only load appends: closures and new versions of changed keys, first versions of new keys.

@@ -55,19 +55,17 @@ def merge_loader(spark: SparkSession, purpose: str, spec: Scd2Spec = ACCOUNT_SPE
     return MergeLoader(spark, new_run_dir(spark, purpose), spec, extract_order(), initial=initial)
 
 
-def load_dimension(spark: SparkSession, rows: DataFrame, purpose: str, before: str | None = None,
-                   spec: Scd2Spec = ACCOUNT_SPEC) -> MergeLoader:
-    """Merge-load every extract date of ``rows`` (only those before ``before`` if given)."""
+def load_dimension(spark: SparkSession, rows: DataFrame, purpose: str,
+                   spec: Scd2Spec = ACCOUNT_SPEC) -> DataFrame:
+    """The dimension after merge-loading every extract date of ``rows``."""
     loader = merge_loader(spark, purpose, spec)
-    extracts = extracts_by_date(rows, SNAPSHOT_DATE)
-    if before is not None:
-        extracts = [e for e in extracts if e[0] < day(before)]
-    loader.load_all(extracts)
-    return loader
+    loader.load_all(extracts_by_date(rows, SNAPSHOT_DATE))
+    return loader.current().select(*ACCOUNT_DIM_COLUMNS)
 
 
-def account_dimension(spark: SparkSession, data_dir: str, purpose: str = "account-dimension") -> DataFrame:
-    return load_dimension(spark, snapshots(spark, data_dir), purpose).current().select(*ACCOUNT_DIM_COLUMNS)
+def account_versions(rows: DataFrame) -> DataFrame:
+    """The account dimension as reports read it: derived from the extracts without stored loads."""
+    return scd2.versions_of_extracts(rows, ACCOUNT_SPEC, SNAPSHOT_DATE, extract_order()).select(*ACCOUNT_DIM_COLUMNS)
 
 
 def load_source(rows: DataFrame, load_date: str, spec: Scd2Spec = ACCOUNT_SPEC) -> DataFrame:
@@ -80,14 +78,13 @@ def load_source(rows: DataFrame, load_date: str, spec: Scd2Spec = ACCOUNT_SPEC)
 
 def merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 account dimension after merge-loading every extract date."""
-    return account_dimension(spark, data_dir, "scd2-merge-load")
+    return load_dimension(spark, snapshots(spark, data_dir), "scd2-merge-load")
 
 
 def merge_two_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`merge_load`, tracking segment and city with the collision-safe hash."""
     spec = Scd2Spec(tracked=("segment", "city"), columns=ACCOUNT_SPEC.columns)
-    return load_dimension(spark, snapshots(spark, data_dir), "scd2-two-tracked",
-                          spec=spec).current().select(*ACCOUNT_DIM_COLUMNS)
+    return load_dimension(spark, snapshots(spark, data_dir), "scd2-two-tracked", spec)
 
 
 def merge_onto_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,22 +153,23 @@ def correct_load(spark: SparkSession, rows: DataFrame, load_date: str, corrected
 
 # -- one load, step by step ---------------------------------------------------------------
 
-def _before_reporting_load(spark: SparkSession, data_dir: str, purpose: str):
+def _before_reporting_load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The dimension before the reporting-date load, and the source of that load."""
     rows = snapshots(spark, data_dir)
-    dim = load_dimension(spark, rows, purpose, before=REPORTING_DATE).current()
-    return dim, load_source(rows, REPORTING_DATE)
+    earlier = rows.filter(F.col(SNAPSHOT_DATE) < F.lit(day(REPORTING_DATE)))
+    return account_versions(earlier), load_source(rows, REPORTING_DATE)
 
 
 def new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows of the reporting-date load whose account has no active version."""
-    dim, src = _before_reporting_load(spark, data_dir, "scd2-new-keys")
+    dim, src = _before_reporting_load(spark, data_dir)
     out = scd2.with_row_hash(scd2.new_rows(src, dim, ACCOUNT_SPEC), ACCOUNT_SPEC)
     return out.select("account_id", "account_name", "segment", "city", "branch_code", "balance", "hash_val")
 
 
 def changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows of the reporting-date load whose segment differs from the active version."""
-    dim, src = _before_reporting_load(spark, data_dir, "scd2-changed-keys")
+    dim, src = _before_reporting_load(spark, data_dir)
     out = scd2.with_row_hash(scd2.changed_rows(src, dim, ACCOUNT_SPEC), ACCOUNT_SPEC)
     return out.select("account_id", "account_name", "segment", "city", "branch_code", "balance",
                       "hash_val", "previous_segment")
@@ -179,7 +177,7 @@ def changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opened_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and changed rows of the reporting-date load stamped as open versions."""
-    dim, src = _before_reporting_load(spark, data_dir, "scd2-open-versions")
+    dim, src = _before_reporting_load(spark, data_dir)
     cls = scd2.classify(src, dim, ACCOUNT_SPEC).filter(F.col("_class").isin("new", "changed"))
     return scd2.open_versions(cls, ACCOUNT_SPEC, day(REPORTING_DATE), list(ACCOUNT_SPEC.columns)) \
         .select(*ACCOUNT_DIM_COLUMNS)
@@ -187,7 +185,7 @@ def opened_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closure rows ending the active versions of keys changed by the reporting-date load."""
-    dim, src = _before_reporting_load(spark, data_dir, "scd2-closures")
+    dim, src = _before_reporting_load(spark, data_dir)
     changed = scd2.changed_rows(src, dim, ACCOUNT_SPEC).select("account_id")
     return scd2.close_versions(dim, changed, ACCOUNT_SPEC, day(REPORTING_DATE)).select(*ACCOUNT_DIM_COLUMNS)
 
@@ -196,13 +194,13 @@ def closure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_of_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension as of the reporting date, closing dates being the last valid day."""
-    dim = account_dimension(spark, data_dir, "scd2-as-of")
+    dim = account_versions(snapshots(spark, data_dir))
     return scd2.as_of(dim, ACCOUNT_SPEC, REPORTING_DATE).select(*ACCOUNT_DIM_COLUMNS)
 
 
 def as_of_read_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension the day before the reporting load under the strict end test."""
-    dim = account_dimension(spark, data_dir, "scd2-as-of-exclusive")
+    dim = account_versions(snapshots(spark, data_dir))
     eve = day(REPORTING_DATE) - dt.timedelta(days=1)
     return scd2.as_of(dim, ACCOUNT_SPEC, eve, end="exclusive").select(*ACCOUNT_DIM_COLUMNS)
 
@@ -237,7 +235,7 @@ def retention_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with the segment of its account's version valid on the reporting date."""
-    dim = account_dimension(spark, data_dir, "scd2-fact-join")
+    dim = account_versions(snapshots(spark, data_dir))
     read = scd2.as_of(dim, ACCOUNT_SPEC, REPORTING_DATE).select("account_id", "segment",
                                                                  F.lit(True).alias("_matched"))
     postings = table(spark, data_dir, "postings").select("posting_id", "source_seq", "account_id", "amount")
@@ -249,7 +247,7 @@ def fact_join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with the account version valid on its own value date."""
-    dim = account_dimension(spark, data_dir, "scd2-pit-join").select(
+    dim = account_versions(snapshots(spark, data_dir)).select(
         "account_id", "segment", "effective_from", "effective_to")
     postings = table(spark, data_dir, "postings").select(
         "posting_id", "source_seq", "account_id", "value_date", "amount")
@@ -261,7 +259,7 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted amounts by the segment each account held on the value date; unmatched as UNKNOWN."""
-    dim = account_dimension(spark, data_dir, "scd2-segment-amounts").select(
+    dim = account_versions(snapshots(spark, data_dir)).select(
         "account_id", "segment", "effective_from", "effective_to")
     postings = latest_version(table(spark, data_dir, "postings")).select(
         "posting_id", "account_id", "value_date", "amount")
@@ -275,7 +273,7 @@ def amount_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts by segment on the first load date against the last."""
-    dim = account_dimension(spark, data_dir, "scd2-migration")
+    dim = account_versions(snapshots(spark, data_dir))
     a = scd2.as_of(dim, ACCOUNT_SPEC, MIGRATION_FROM).select(
         "account_id", F.col("segment").alias("from_segment"), F.lit(True).alias("from_present"))
     b = scd2.as_of(dim, ACCOUNT_SPEC, MIGRATION_TO).select(
@@ -290,7 +288,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def untracked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose name or city changed between loads while the segment did not."""
     rows = snapshots(spark, data_dir)
-    dim = account_dimension(spark, data_dir, "scd2-untracked").select(
+    dim = account_versions(snapshots(spark, data_dir)).select(
         "account_id", F.col("segment").alias("_v_segment"), F.col("account_name").alias("old_name"),
         F.col("city").alias("old_city"), "effective_from", "effective_to")
     src = scd2.latest_per_key(rows.filter(F.col("account_id").isNotNull()),
@@ -306,33 +304,33 @@ def untracked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("snapshot_date", "account_id", "old_name", "new_name", "old_city", "new_city"))
 
 
+def versions_started(dim: DataFrame) -> DataFrame:
+    """Per load date: keys with their first version (``new_keys``) and with a later one (``changed_keys``)."""
+    first = F.min("effective_from").over(Window.partitionBy("account_id"))
+    return (dim.select(F.col("effective_from").alias(SNAPSHOT_DATE), (F.col("effective_from") == first).alias("_new"))
+            .groupBy(SNAPSHOT_DATE).agg(F.count_if("_new").alias("new_keys"),
+                                        F.count_if(~F.col("_new")).alias("changed_keys")))
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract date: rows in, NULL keys, surplus rows, new, changed, unchanged, missing keys, active after.
 
-    Derived in one pass from the stored dimension and the extracts: a key is
-    new at its first version, changed at each later version start, and active
-    after a load once it has a version starting on or before that date.
+    Derived from the dimension and the extracts: a key is new at its first
+    version, changed at each later version start, and active after a load
+    once it has a version starting on or before that date.
     """
     rows = snapshots(spark, data_dir)
-    dim = account_dimension(spark, data_dir, "scd2-load-summary")
     per_date = rows.groupBy(SNAPSHOT_DATE).agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col("account_id").isNull()).alias("null_key_rows"),
         F.count_distinct("account_id").alias("_keys"))
-    firsts = dim.groupBy("account_id").agg(F.min("effective_from").alias("_first"))
-    starts = (dim.join(firsts, "account_id")
-              .groupBy(F.col("effective_from").alias(SNAPSHOT_DATE))
-              .agg(F.count_if(F.col("effective_from") == F.col("_first")).alias("new_keys"),
-                   F.count_if(F.col("effective_from") > F.col("_first")).alias("changed_keys")))
-    firsts_per_date = firsts.groupBy(F.col("_first").alias(SNAPSHOT_DATE)).agg(F.count(F.lit(1)).alias("_firsts"))
-    out = (per_date.join(starts, SNAPSHOT_DATE, "left").join(firsts_per_date, SNAPSHOT_DATE, "left")
-           .fillna(0, ["new_keys", "changed_keys", "_firsts"]))
+    out = (per_date.join(versions_started(account_versions(rows)), SNAPSHOT_DATE, "left")
+           .fillna(0, ["new_keys", "changed_keys"]))
     w = Window.orderBy(SNAPSHOT_DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = out.withColumn("active_after", F.sum("_firsts").over(w).cast("bigint"))
-    out = out.withColumn("_active_before", F.col("active_after") - F.col("_firsts"))
+    out = out.withColumn("active_after", F.sum("new_keys").over(w))
     out = (out.withColumn("surplus_rows", F.col("rows_in") - F.col("null_key_rows") - F.col("_keys"))
            .withColumn("unchanged_keys", F.col("_keys") - F.col("new_keys") - F.col("changed_keys"))
-           .withColumn("missing_keys", F.col("_active_before") - F.col("changed_keys") - F.col("unchanged_keys")))
+           .withColumn("missing_keys", F.col("active_after") - F.col("_keys")))
     return out.select(SNAPSHOT_DATE, *[F.col(c).cast("bigint").alias(c) for c in (
         "rows_in", "null_key_rows", "surplus_rows", "new_keys", "changed_keys", "unchanged_keys",
         "missing_keys", "active_after")])
@@ -361,14 +359,11 @@ def write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     A merge load rewrites the whole dimension (every version started so far),
     an insert-only load appends one closure and one new version per changed
     key and one version per new key, and a snapshot rebuild rewrites every
-    active row. Derived from the stored dimension in one pass.
+    active row. Derived from the extracts in one pass.
     """
-    dim = account_dimension(spark, data_dir, "scd2-write-amplification")
-    firsts = dim.groupBy("account_id").agg(F.min("effective_from").alias("_first"))
-    starts = (dim.join(firsts, "account_id").groupBy(F.col("effective_from").alias(SNAPSHOT_DATE))
-              .agg(F.count_if(F.col("effective_from") == F.col("_first")).alias("new_keys"),
-                   F.count_if(F.col("effective_from") > F.col("_first")).alias("changed_keys")))
-    dates = snapshots(spark, data_dir).select(SNAPSHOT_DATE).distinct()
+    rows = snapshots(spark, data_dir)
+    starts = versions_started(account_versions(rows))
+    dates = rows.select(SNAPSHOT_DATE).distinct()
     w = Window.orderBy(SNAPSHOT_DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (dates.join(starts, SNAPSHOT_DATE, "left").fillna(0, ["new_keys", "changed_keys"])
            .withColumn("merge_rows_written", F.sum(F.col("new_keys") + F.col("changed_keys")).over(w))
