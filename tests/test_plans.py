@@ -8,7 +8,8 @@ from table_folders import data
 from dimflow.operators import scd2
 from dimflow.operators.dedup import latest_version
 from dimflow.operators.joins import join_point_in_time, salted_join, sized_join
-from dimflow.plans import accounts, common, postings
+from dimflow.plans import accounts, accounts_sql, common, postings
+from oracle import assert_same_rows, duck
 
 
 def plan(df) -> str:
@@ -92,3 +93,10 @@ def test_ordinary_merge_load_shuffles_the_dimension_once(spark):
         assert sorted(map(repr, fast.collect())) == sorted(map(repr, slow.collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_reports_derive_the_dimension_with_one_shuffle_and_as_loads_would(spark):
+    folder = data("odd")
+    versions = accounts.account_versions(accounts.snapshots(spark, folder))
+    assert plan(versions).count("Exchange hashpartitioning") == 1
+    assert_same_rows(versions, duck(folder), accounts_sql.ACCOUNT_DIMENSION_SQL)
