@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators.scd2 import (
+    OPEN_END,
     LoadRefused,
     Scd2Spec,
     split_expired,
@@ -32,10 +33,11 @@ from dimflow.operators.scd2 import (
     merge_step,
     merge_step_one_shuffle,
     multi_active_keys,
+    open_versions,
     rebuild_active,
     resolve_extract,
 )
-from dimflow.sources.tables import MAX_SNAPSHOT_FILES, PartitionedAppendTable, VersionedTable
+from dimflow.sources.tables import MAX_SNAPSHOT_FILES, PartitionedAppendTable, VersionedTable, overwrite_partitions
 
 Extract = tuple[dt.date, DataFrame]
 
@@ -66,8 +68,9 @@ class _Loader:
         if not parts:
             return
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        rows.withColumn("_reason", F.lit("null_key")).write.mode("append").parquet(
-            f"{self.quarantine_path}/null_keys")
+        # by load date, so that a load repeated after a stop replaces its own rows
+        overwrite_partitions(rows.withColumn("_reason", F.lit("null_key")), f"{self.quarantine_path}/null_keys",
+                             ["_load_date"])
 
     def _resolve(self, load_date: dt.date | str, extract: DataFrame, quarantine: bool = True) -> DataFrame:
         """One row per key; rows with a NULL key are set aside in the quarantine folder."""
@@ -138,6 +141,11 @@ class MergeLoader(_Loader):
                 (multi_active_keys(initial, spec).withColumn("reason", F.lit("two_active"))
                  .write.parquet(self.damaged_keys_path))
 
+    @staticmethod
+    def empty(source: DataFrame, spec: Scd2Spec) -> DataFrame:
+        """A dimension without versions, with the columns that loads of ``source`` give it."""
+        return open_versions(source.limit(0), spec, OPEN_END)
+
     def current(self) -> DataFrame | None:
         dim = self.table.read()
         return dim if dim is not None else self.initial

@@ -43,6 +43,7 @@ from dimflow.sources.tables import PartitionedAppendTable, VersionedTable
 REPORTING_DATE = "2026-02-25"
 HISTORY_READ_DATE = "2025-06-30"
 RETENTION_CUTOFF = "2025-01-01"
+MISSED_EXTRACT = "2026-02-16"
 MIGRATION_FROM, MIGRATION_TO = "2026-01-05", "2026-03-23"
 
 
@@ -151,6 +152,36 @@ def correct_load(spark: SparkSession, rows: DataFrame, load_date: str, corrected
     return loader.current().select(*ACCOUNT_DIM_COLUMNS)
 
 
+def backfill_extract(history: VersionedTable, rows: DataFrame, load_date: str) -> None:
+    """Commit the dimension that loads of all extracts in ``rows``, the late one of ``load_date`` too, would have left.
+
+    A backfill that was committed before changes nothing.
+    """
+    label = f"backfill-{load_date}"
+    if label not in history.labels():
+        history.commit(account_versions(rows), label)
+
+
+def backfill_missed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work a late account extract into the dimension at its own date; returns each version this corrects."""
+    run = new_run_dir(spark, "scd2-backfill")
+    rows = snapshots(spark, data_dir)
+    late = F.col(SNAPSHOT_DATE) == F.lit(day(MISSED_EXTRACT))
+    history = VersionedTable(spark, f"{run}/dimension")
+    history.commit(account_versions(rows.filter(~late)), "loads")
+    rows.filter(late & F.col("account_id").isNull()).write.parquet(f"{run}/quarantine")
+    backfill_extract(history, rows, MISSED_EXTRACT)
+
+    key = ["account_id", "effective_from"]
+    old = history.read("loads").select(*key, F.col("segment").alias("_old"), F.col("effective_to").alias("old_effective_to"))
+    new = history.read().select(*key, F.col("segment").alias("_new"), F.col("effective_to").alias("new_effective_to"))
+    change = (F.when(F.col("old_effective_to").isNull(), "added").when(F.col("new_effective_to").isNull(), "removed")
+              .otherwise("redated"))
+    return (old.join(new, key, "full").filter(~F.col("old_effective_to").eqNullSafe(F.col("new_effective_to")))
+            .select(*key, change.alias("change"), F.coalesce("_new", "_old").alias("segment"),
+                    "old_effective_to", "new_effective_to"))
+
+
 # -- one load, step by step ---------------------------------------------------------------
 
 def _before_reporting_load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -248,3 +248,15 @@ SELECT d.snapshot_date,
        (SELECT count(*) FROM f WHERE f.first_date <= d.snapshot_date) AS snapshot_rows_written
 FROM d
 """
+
+# Versions that the extract of 2026-02-16 corrects when it comes after all others.
+BACKFILL_SQL = f"""
+WITH before AS ({dimension_sql(extracts=RESOLVED_EXTRACTS_SQL + " AND snapshot_date <> DATE '2026-02-16'")}),
+after AS ({ACCOUNT_DIMENSION_SQL})
+SELECT account_id, effective_from,
+       CASE WHEN b.is_active IS NULL THEN 'added' WHEN a.is_active IS NULL THEN 'removed' ELSE 'redated' END AS change,
+       CASE WHEN a.is_active IS NULL THEN b.segment ELSE a.segment END AS segment,
+       b.effective_to AS old_effective_to, a.effective_to AS new_effective_to
+FROM before b FULL JOIN after a USING (account_id, effective_from)
+WHERE b.effective_to IS DISTINCT FROM a.effective_to
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from dimflow.functions.tasks import nfc
 from dimflow.operators.dedup import latest_per_key, latest_version
 from dimflow.operators.joins import broadcast_if_small, join_point_in_time
+from dimflow.operators.scd2 import versions_of_extracts
 from dimflow.operators.scd2_loads import MergeLoader, extracts_by_date
 from dimflow.plans.common import (
     ACCOUNT_SPEC,
@@ -197,7 +198,7 @@ def gold_segment_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = table(spark, data_dir, "account_snapshots")
     silver = clean(checked_postings(table(spark, data_dir, "postings"), snapshots))
     accounts, _ = silver_accounts_of(snapshots)
-    dim = silver_dimension(spark, accounts, new_run_dir(spark, "gold-segment-amounts"))
+    dim = versions_of_extracts(accounts, ACCOUNT_SPEC, "snapshot_date", [F.col("account_id")])
     return gold_segment_amounts_of(silver, dim, salt_plan(table(spark, data_dir, "postings")))
 
 
@@ -351,3 +352,42 @@ def incremental_run(spark: SparkSession, data_dir: str, root: str | None = None)
         empty = value_date_totals(postings)
         return changed_totals(None, empty, FIRST_RUN)
     return reduce(DataFrame.unionByName, changes)
+
+
+#: What each group of rows adds to the stages between declared and reported postings.
+BRIDGE = {
+    "manifests": {"declared": 1, "not_landed": 1},
+    "landed": {"not_landed": -1, "superseded": 1},
+    "landed_undeclared": {"undeclared": 1, "superseded": 1},
+    "held_back": {"superseded": -1, "quarantined": 1},
+    "silver": {"superseded": -1, "reported": 1},
+}
+BRIDGE_STAGES = ("declared", "undeclared", "not_landed", "superseded", "quarantined", "reported")
+
+
+def submission_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the rows and amounts declared upstream to those reported, per source system and stage.
+
+    Per source, declared and undeclared rows equal those of the other four
+    stages together. Each table is summed up once per source; stages are then
+    sums and differences of these few rows.
+    """
+    postings = table(spark, data_dir, "postings").select(*POSTING_COLUMNS).dropDuplicates(["posting_id", "source_seq"])
+    manifests = latest_per_key(table(spark, data_dir, "control_totals"), ["batch_id"], [F.col("sent_at").desc()])
+    landed = postings.join(manifests.select("batch_id", F.lit("landed").alias("_declared")), "batch_id", "left")
+    checked = checked_postings(postings, table(spark, data_dir, "account_snapshots"))
+
+    def summed(df: DataFrame, group: Column, rows: Column, amount: str) -> DataFrame:
+        return df.groupBy("source_system", group.alias("group")).agg(
+            F.sum(rows).alias("rows"), F.sum(amount).cast("decimal(28,2)").alias("amount"))
+
+    groups = (summed(manifests, F.lit("manifests"), F.col("row_count"), "amount_total")
+              .unionByName(summed(landed, F.coalesce("_declared", F.lit("landed_undeclared")), F.lit(1), "amount"))
+              .unionByName(summed(checked, F.when(F.size("rules") > 0, "held_back").otherwise("silver"), F.lit(1),
+                                  "amount")))
+    signs = F.create_map(*[F.lit(x) for group, signs in BRIDGE.items() for x in (
+        group, [signs.get(stage, 0) for stage in BRIDGE_STAGES])])
+    stages = groups.select("*", F.posexplode(signs[F.col("group")]).alias("place", "sign"))
+    return stages.groupBy("source_system", F.element_at(F.lit(list(BRIDGE_STAGES)), F.col("place") + 1).alias("stage")).agg(
+        F.sum(F.col("sign") * F.col("rows")).cast("bigint").alias("rows"),
+        F.sum(F.col("sign") * F.col("amount")).cast("decimal(28,2)").alias("amount"))

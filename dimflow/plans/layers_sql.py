@@ -54,3 +54,26 @@ SELECT s.value_date, coalesce(d.segment, 'UNKNOWN') AS segment, count(*) AS post
 FROM s LEFT JOIN dim d ON d.account_id = s.account_id AND s.value_date BETWEEN d.effective_from AND d.effective_to
 GROUP BY ALL
 """
+
+# Rows and amounts declared upstream, bridged to those reported.
+SUBMISSION_BRIDGE_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM postings),
+m AS (SELECT * FROM control_totals QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY sent_at DESC) = 1),
+seq AS (SELECT *, max(source_seq) OVER (PARTITION BY posting_id) AS last_seq FROM p),
+silver AS ({SILVER_POSTINGS_SQL}),
+parts AS (
+  SELECT source_system, 'declared' AS stage, row_count AS n, amount_total AS a FROM m
+  UNION ALL SELECT source_system, 'undeclared', 1, amount FROM p WHERE batch_id NOT IN (SELECT batch_id FROM m)
+  UNION ALL SELECT source_system, 'not_landed', row_count, amount_total FROM m
+  UNION ALL SELECT source_system, 'not_landed', -1, -amount FROM p WHERE batch_id IN (SELECT batch_id FROM m)
+  UNION ALL SELECT source_system, 'superseded', 1, amount FROM seq WHERE source_seq < last_seq
+  UNION ALL SELECT source_system, 'quarantined', 1, amount FROM seq
+    WHERE source_seq = last_seq AND posting_id NOT IN (SELECT posting_id FROM silver)
+  UNION ALL SELECT source_system, 'reported', 1, amount FROM silver),
+grid AS (
+  SELECT source_system, stage FROM (SELECT source_system FROM p UNION SELECT source_system FROM m),
+  (SELECT unnest(['declared', 'undeclared', 'not_landed', 'superseded', 'quarantined', 'reported']) AS stage))
+SELECT source_system, stage, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows,
+       CAST(coalesce(sum(a), 0) AS DECIMAL(28,2)) AS amount
+FROM grid LEFT JOIN parts USING (source_system, stage) GROUP BY ALL
+"""

@@ -48,3 +48,11 @@ SELECT value_date, source_system, count(*) AS postings, CAST(sum(amount) AS DECI
        count(*) FILTER (WHERE status = 'REVERSED') AS reversed
 FROM ({LATEST_POSTINGS_SQL}) GROUP BY ALL
 """
+
+# Per value date, what a migration that lost and doubled nothing has copied before and after the cut-off.
+MIGRATION_SQL = """
+SELECT value_date, count(*) FILTER (loaded_at < TIMESTAMPTZ '2026-03-01 00:00:00+00') AS copied_rows,
+       count(*) FILTER (loaded_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00') AS added_rows,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount, true AS matched
+FROM postings GROUP BY value_date
+"""
