@@ -26,8 +26,10 @@ from dimflow.llm.common import labelled_sample
 
 terms_of = re.compile(r"[^\W\d_]+").findall
 POSTING_BLOCK = 64
-#: Terms need this chi-square value, and this many different words before them in toxic texts.
+#: Terms need this chi-square value, also as a share of the examples, and this many different words before them in
+#: toxic texts. The share keeps common words out, whose slight differences turn significant in a large sample.
 LEAST_CHI_SQUARE = 30.0
+LEAST_EFFECT = 0.01
 LEAST_CONTEXTS = 8
 
 
@@ -39,32 +41,28 @@ class BlockMaxIndex:
         # Examples with the same strongest terms share blocks, which keeps the blocks' bounds tight.
         self.order = sorted(range(len(vectors)), key=lambda k: sorted(vectors[k], key=lambda t: -vectors[k][t]))
         blocks = -(-len(vectors) // POSTING_BLOCK)
-        self.largest = np.zeros((terms, blocks))
-        postings: list[list[tuple[int, float]]] = [[] for _ in range(terms)]
+        self.postings = np.zeros((blocks, terms, POSTING_BLOCK))
         for place, k in enumerate(self.order):
-            for term, weight in vectors[k].items():
-                postings[term].append((place, weight))
-                block = place // POSTING_BLOCK
-                self.largest[term, block] = max(self.largest[term, block], weight)
-        self.places = [np.array([p for p, _ in own], int) for own in postings]
-        self.weights = [np.array([w for _, w in own]) for own in postings]
-        self.cuts = [own.searchsorted(np.arange(blocks + 1) * POSTING_BLOCK) for own in self.places]
+            block, column = divmod(place, POSTING_BLOCK)
+            self.postings[block, list(vectors[k]), column] = list(vectors[k].values())
+        self.largest = self.postings.max(axis=2).T
 
     def nearest(self, vector: dict[int, float], k: int) -> list[tuple[int, float]]:
         """The ``k`` examples with the largest positive cosine and that cosine; ties go to the smaller number."""
         terms, weights = list(vector), np.array(list(vector.values()))
         bounds = weights @ self.largest[terms]
         best: list[tuple[int, float]] = []
+        least = 0.0  # what an example needs to be among the best
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][1] - 1e-12:
+            if bounds[block] <= 0 or bounds[block] < least:
                 break
-            first = block * POSTING_BLOCK
-            cosines = np.zeros(POSTING_BLOCK)
-            for term, weight in zip(terms, weights.tolist()):
-                own = slice(self.cuts[term][block], self.cuts[term][block + 1])
-                cosines[self.places[term][own] - first] += weight * self.weights[term][own]
-            best += [(self.order[first + p], cosines[p]) for p in np.flatnonzero(cosines).tolist()]
-            best = sorted(best, key=lambda found: (-round(found[1], 12), found[0]))[:k]
+            cosines = weights @ self.postings[block, terms]
+            found = np.flatnonzero((cosines > 0) & (cosines >= least)).tolist()
+            if found:
+                first = block * POSTING_BLOCK
+                best += [(self.order[first + p], cosines[p]) for p in found]
+                best = sorted(best, key=lambda found: (-round(found[1], 12), found[0]))[:k]
+                least = best[-1][1] - 1e-11 if len(best) == k else 0.0
         return best
 
 
@@ -119,7 +117,7 @@ def telling_terms(sample: DataFrame, most: int) -> list[str]:
     chi_square = (n * F.pow(t * (clean - c) - c * (toxic - t), 2)
                   / (toxic * float(clean) * (t + c) * F.greatest(n - t - c, F.lit(1.0))))
     found = (held.filter(F.col("contexts") >= LEAST_CONTEXTS).filter(t / toxic > c / clean)
-             .withColumn("x", chi_square).filter(F.col("x") >= LEAST_CHI_SQUARE)
+             .withColumn("x", chi_square).filter(F.col("x") >= max(LEAST_CHI_SQUARE, LEAST_EFFECT * n))
              .orderBy(F.desc("x"), "term").limit(most).select("term").collect())
     return sorted(r["term"] for r in found)
 
