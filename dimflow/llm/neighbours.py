@@ -2,10 +2,12 @@
 
 Vectors are dealt to posting lists around centroids. A vector near the boundary
 of several lists is put into each of them. The centroids' graph of near
-neighbours is held in memory and walked to find the lists near a vector; lists
-that are much farther than the nearest are pruned by the ratio of distances.
-Long lists are cut into blocks, each searched by its own task, so lists are
-balanced however the vectors are spread.
+neighbours is held in memory and walked to find these lists. How many lists a
+query needs depends on the vectors and grows with them, so it is measured: a
+fixed number of queries is compared with all vectors, and as many lists are
+searched as hold the wanted share of what these should find. Long lists are
+cut into blocks, each searched by its own task, so lists are balanced however
+the vectors are spread.
 
 The inner product turns into a distance by one more component, which brings
 all vectors to the same length. Equal vectors are searched as one: the best
@@ -15,7 +17,7 @@ all vectors to the same length. Equal vectors are searched as one: the best
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +31,9 @@ LIST_SIZE = 400
 BLOCK_SIZE = 4096
 GRAPH_DEGREE = 24
 WALK_WIDTH = 64
+#: Queries compared with all vectors, and the share of their neighbours that the searched lists must hold.
+PROBES = 256
+RECALL = 0.97
 
 
 @dataclass
@@ -74,6 +79,12 @@ class Centroids:
         kept = close <= ratio * close[:, :1] + 1e-9
         return [own[k] for own, k in zip(order, kept)]
 
+    def ranked(self, vectors: np.ndarray) -> np.ndarray:
+        """All lists for each query, nearest first. A query's length doesn't matter: it is brought to the common one."""
+        scaled = vectors * (self.length / np.sqrt((vectors ** 2).sum(axis=1)))[:, None]
+        squares = (self.points ** 2).sum(axis=1) - 2 * self.extended(scaled) @ self.points.T
+        return np.argsort(squares, axis=1, kind="stable")
+
 
 def fit_centroids(sample: np.ndarray, length: float, lists: int, rounds: int = 12, seed: int = 7) -> Centroids:
     """Centroids by k-means on a sample; a list that stays empty restarts at the vector farthest from its own."""
@@ -109,6 +120,42 @@ def matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_list()).astype(np.float64)
 
 
+def best_products(asked: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and inner products of the ``k`` best points for each query; ties go to the first."""
+    best = np.argsort(-(asked @ points.T), axis=1, kind="stable")[:, :k]
+    scores = np.zeros(best.shape)
+    for own, other in zip(asked.T, points.T):  # summed in one order, so that a pair scores the same in every list
+        scores += own[:, None] * other[best]
+    return best, scores
+
+
+def lists_needed(index: Centroids, vectors: DataFrame, dealt: DataFrame, queries: DataFrame, k: int) -> int:
+    """How many lists must be searched to find the share ``RECALL`` of the true neighbours of ``PROBES`` queries."""
+    probes = queries.orderBy(F.xxhash64("asked_id"), "asked_id").limit(PROBES).toPandas()
+    if probes.empty:
+        return 1
+    asked, asked_ids = matrix(probes["embedding"]), probes["asked_id"].to_numpy()
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            best, scores = best_products(asked, matrix(rows["embedding"]), k + 1)
+            yield pd.DataFrame({"probe": np.repeat(np.arange(len(asked)), best.shape[1]),
+                                "asked_id": np.repeat(asked_ids, best.shape[1]),
+                                "vec_id": rows["vec_id"].to_numpy()[best].ravel(), "score": scores.ravel()})
+
+    order = Window.partitionBy("probe").orderBy(F.desc("score"), "vec_id")
+    true = (vectors.select("vec_id", "embedding").mapInPandas(
+        compare, "probe int, asked_id long, vec_id long, score double").filter("asked_id <> vec_id")
+        .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k))
+    held = dealt.select("vec_id", "list").join(F.broadcast(true), "vec_id").select("probe", "rank", "list").toPandas()
+    if held.empty:
+        return 1
+    places = np.argsort(index.ranked(asked), axis=1)  # of each list in a query's order
+    held["place"] = places[held["probe"], held["list"]]
+    needed = np.sort(held.groupby(["probe", "rank"])["place"].min().to_numpy()) + 1
+    return int(needed[math.ceil(RECALL * len(needed)) - 1])
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = 20_000, most_lists: int = 4096,
             search_lists: int = 48) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -117,8 +164,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = 2
     with the query's own id is no neighbour of it. Scores are exact, in double
     precision, and ties go to the smaller id. Centroids are fitted on at most
     ``sample`` vectors, all vectors are indexed. Vectors that are null, zero,
-    of another length or not finite take no part. A query has fewer than ``k``
-    neighbours only if there are too few vectors in its ``search_lists`` lists.
+    of another length or not finite take no part. Each query searches at least
+    ``search_lists`` lists, and more where a sample of the queries needs them.
+    It has fewer than ``k`` neighbours only if these lists hold too few vectors.
     """
     v = F.col("embedding")
     by_vector = Window.partitionBy("embedding").orderBy("vec_id")
@@ -135,26 +183,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = 2
                           max(1, min(most_lists, math.ceil(count / LIST_SIZE))))
     shared = spark.sparkContext.broadcast(index)  # bounded by most_lists
 
-    def lists_for(ratio: float, most: int, scaled: bool):
+    def lists_for(choose: Callable[[Centroids, np.ndarray], Iterable[np.ndarray]]):
         def assign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             index = shared.value
             for batch in batches:
-                found = []
+                found: list[np.ndarray] = []
                 for at in range(0, len(batch), 1024):
-                    points = matrix(batch.iloc[at:at + 1024])
-                    if scaled:  # a query's length doesn't matter: it is brought to the common one
-                        points *= index.length / np.sqrt((points ** 2).sum(axis=1))[:, None]
-                    found += index.near(index.extended(points), ratio, most)
+                    found.extend(choose(index, matrix(batch.iloc[at:at + 1024])))
                 yield pd.Series(found, dtype=object)
         return F.pandas_udf(assign, "array<int>")
 
-    dealt = stored(good.select("vec_id", "embedding", F.explode(lists_for(1.1, 4, False)(v)).alias("list")), "lists")
+    own_lists = lists_for(lambda index, points: index.near(index.extended(points), 1.1, 4))
+    dealt = stored(good.select("vec_id", "embedding", F.explode(own_lists(v)).alias("list")), "lists")
     blocks = dealt.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("blocks"))
     blocks = F.broadcast(blocks)  # one row a list
     filed = dealt.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("asked_id"))
+    if len(index.points) > search_lists:
+        search_lists = max(search_lists, lists_needed(index, good, dealt, distinct, k))
+    searched = lists_for(lambda index, points: index.ranked(points)[:, :search_lists])
     sought = stored(
-        distinct.select("asked_id", "embedding", F.explode(lists_for(2.0, search_lists, True)(v)).alias("list"))
+        distinct.select("asked_id", "embedding", F.explode(searched(v)).alias("list"))
         .join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))), "sought")
 
     def search(own: pd.DataFrame, sought: pd.DataFrame) -> pd.DataFrame:
@@ -163,21 +212,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = 2
         found = []
         for at in range(0, len(sought) if len(own) else 0, 512):
             part = sought.iloc[at:at + 512]
-            scores = matrix(part["embedding"]) @ points.T
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
-            found.append(pd.DataFrame({
-                "asked_id": np.repeat(part["asked_id"].to_numpy(), best.shape[1]), "vec_id": ids[best].ravel()}))
-        return pd.concat(found) if found else pd.DataFrame({"asked_id": [], "vec_id": []}, dtype="int64")
+            best, scores = best_products(matrix(part["embedding"]), points, k + 1)
+            found.append(pd.DataFrame({"asked_id": np.repeat(part["asked_id"].to_numpy(), best.shape[1]),
+                                       "vec_id": ids[best].ravel(), "score": scores.ravel()}))
+        return pd.concat(found) if found else pd.DataFrame({"asked_id": [], "vec_id": [], "score": []})
 
     pairs = (filed.groupBy("list", "block").cogroup(sought.groupBy("list", "block"))
-             .applyInPandas(search, "asked_id long, vec_id long").distinct())
-    product = F.aggregate(F.zip_with("_asked", "embedding", lambda x, y: x.cast("double") * y.cast("double")),
-                          F.lit(0.0), lambda s, x: s + x)
-    first = good.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+             .applyInPandas(search, "asked_id long, vec_id long, score double").distinct())
     best = Window.partitionBy("asked_id").orderBy(F.desc("score"), "vec_id")
-    near = (pairs.join(distinct.withColumnRenamed("embedding", "_asked"), "asked_id").join(first, "vec_id")
-            .withColumn("score", product).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k + 1)
-            .select("_asked", "vec_id", "score"))
+    near = (pairs.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k + 1)
+            .join(distinct.withColumnRenamed("embedding", "_asked"), "asked_id").select("_asked", "vec_id", "score"))
     own = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (asked.select(F.col("vec_id").alias("query_id"), "embedding")
             .join(near, F.col("embedding") == F.col("_asked")).filter("query_id <> vec_id")

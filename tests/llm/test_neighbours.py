@@ -43,3 +43,14 @@ def test_few_and_no_vectors(spark):
     found = neighbours.nearest(vectors, vectors, k=5).orderBy("query_id", "rank").collect()
     assert [(r[0], r[1], r[2]) for r in found] == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)]
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_searches_as_many_lists_as_the_vectors_need(spark):
+    """Vectors without clusters have neighbours in many lists."""
+    points = np.random.default_rng(8).normal(size=(12_000, 32)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(vectors, vectors.filter("vec_id % 100 = 0"), k=10, search_lists=3).collect()
+    want = brute_force({k: p.astype(float) for k, p in enumerate(points)}, list(range(0, 12_000, 100)), 10)
+    hits = sum(r["vec_id"] in {v for v, _ in want[r["query_id"]]} for r in found)
+    assert hits / (10 * len(want)) >= 0.9
