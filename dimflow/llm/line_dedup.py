@@ -1,11 +1,12 @@
 """Removal of repeated runs of lines, by winnowing.
 
-Each run of ``window`` lines selects its smallest line hash as fingerprint, so
-two documents that share such a run share a fingerprint. Positions whose
-fingerprint stands in one place only are done with. Around the others the
-match is extended both ways: every window that holds the fingerprint is
-compared with the earliest equal one. Windows that are not the first are
-repeats, and their lines go.
+A run counts if it has ``window`` lines, if it is shorter but holds
+``LONG_WORDS`` words, or if it is the whole of a shorter text. Each run selects
+its smallest line hash as fingerprint, so two documents that share a run share
+a fingerprint. Positions whose fingerprint stands in one place only are done
+with. Around the others the match is extended both ways: every run that holds
+the fingerprint is compared with the earliest equal one. Runs that are not the
+first are repeats, and their lines go.
 
 All steps are DataFrame functions. Fingerprints and windows are counted and
 joined on one earliest position each, so a line that a third of all documents
@@ -17,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.common import stored, text_key
+from dimflow.llm.common import stored, text_key, word_count
+
+LONG_WORDS = 50
 
 
 def lines_of(text: Column) -> Column:
@@ -25,21 +28,35 @@ def lines_of(text: Column) -> Column:
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Places (``doc_id``, ``text_key``, ``start``) of windows of lines that stand somewhere before.
+    """Places (``doc_id``, ``text_key``, ``start``, ``size``) of runs of lines that stand somewhere before.
 
     Documents come in the order of their ids (null last), rows with one id in
     that of their text's hash; rows equal in both count as one document. A
-    window that overlaps the first one in its own document is no repeat.
+    run that overlaps the first one in its own document is no repeat.
     """
-    hashes = F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(line))
-    starts = F.when(F.size("hashes") >= window, F.sequence(F.lit(1), F.size("hashes") - window + 1))
-    windows = F.transform(starts, lambda s: F.struct(
-        s.alias("start"),
-        F.array_min(F.slice("hashes", s, F.lit(window))).alias("fingerprint"),
-        F.xxhash64(F.slice("hashes", s, F.lit(window))).alias("content")))
+    def runs(size: int) -> Column:
+        n = F.size("hashes")
+
+        def counts(start: Column) -> Column:
+            fits = start + size - 1 <= n
+            if size == window:
+                return fits
+            words = F.aggregate(F.slice("words", start, F.lit(size)), F.lit(0).cast("long"), lambda a, b: a + b)
+            return fits & ((words >= LONG_WORDS) | ((n == size) & ~F.col("empty")))
+
+        return F.transform(F.filter(F.sequence(F.lit(1), n), counts), lambda s: F.struct(
+            s.alias("start"), F.lit(size).alias("size"),
+            F.array_min(F.slice("hashes", s, F.lit(size))).alias("fingerprint"),
+            F.xxhash64(F.slice("hashes", s, F.lit(size))).alias("content")))
+
+    lines = lines_of(F.col("text"))
     places = stored(
-        docs.select("doc_id", text_key(F.col("text")).alias("text_key"), hashes.alias("hashes"))
-        .select("doc_id", "text_key", F.explode(windows).alias("w")).select("doc_id", "text_key", "w.*"),
+        docs.filter(F.col("text").isNotNull())
+        .select("doc_id", text_key(F.col("text")).alias("text_key"), (F.col("text") == "").alias("empty"),
+                F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+                F.transform(lines, word_count).alias("words"))
+        .select("doc_id", "text_key", F.explode(F.concat(*map(runs, range(1, window + 1)))).alias("w"))
+        .select("doc_id", "text_key", "w.*"),
         "line-windows")
 
     # A fingerprint selected by windows of other contents, or by equal ones in other places, may mark a repeat.
@@ -50,22 +67,25 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     first = (matched.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("end"))
              .filter("first <> end").select("content", "first"))
     overlaps = (F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))
-                & (F.col("start") < F.col("first.start") + window))
-    return matched.join(first, "content").filter(~overlaps).select("doc_id", "text_key", "start")
+                & (F.col("start") < F.col("first.start") + F.col("size")))
+    return matched.join(first, "content").filter(~overlaps).select("doc_id", "text_key", "start", "size")
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
-    """Documents without the runs of ``window`` or more lines that stand somewhere before.
+    """Documents without the runs of lines that stand somewhere before.
+
+    Runs have ``window`` or more lines, or fewer with ``LONG_WORDS`` words or
+    more. A text with fewer lines than the window is a run too, and goes if it
+    equals a whole earlier one.
 
     ``docs`` has ``doc_id`` and ``text``; other columns stay as they are. The
     first occurrence of every line is kept. Adds ``n_lines`` and ``n_removed``
-    (columns with these names are replaced). Documents shorter than a window
-    and null texts stay as they are; a text that loses all lines becomes
-    empty. Rows equal in id and text are treated alike.
+    (columns with these names are replaced). Null texts stay as they are; a
+    text that loses all lines becomes empty. Rows equal in id and text are treated alike.
     """
     removed = repeated_windows(docs, window).groupBy(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("start") + window - 1)))).alias("_gone"))
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))).alias("_gone"))
     lines = lines_of(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(

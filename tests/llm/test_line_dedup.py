@@ -7,22 +7,29 @@ import random
 from dimflow.llm import line_dedup
 
 
+def runs(text: str | None, window: int) -> list[tuple[int, tuple]]:
+    """Start and lines of each run: of ``window`` lines, of fewer with 50 words, or a whole shorter text."""
+    lines = (text or "").split("\n")
+    found = [(at, tuple(lines[at:at + size])) for size in range(1, window + 1) for at in range(len(lines) - size + 1)]
+    return [(at, run) for at, run in found
+            if len(run) == window or len(" ".join(run).split()) >= 50 or (len(run) == len(lines) and text)]
+
+
 def brute_force(docs: list[tuple], window: int) -> list[str | None]:
-    """Drop each line of a window that equals an earlier one, apart from it."""
+    """Drop each line of a run that equals an earlier one, apart from it."""
     order = sorted(range(len(docs)), key=lambda k: (docs[k][0] is None, docs[k][0] or 0))
     first: dict[tuple, tuple[int, int]] = {}
     for k in order:
-        lines = (docs[k][1] or "").split("\n")
-        for at in range(len(lines) - window + 1):
-            first.setdefault(tuple(lines[at:at + window]), (k, at))
+        for at, run in runs(docs[k][1], window):
+            first.setdefault(run, (k, at))
     out = []
     for k, (_, text) in enumerate(docs):
-        lines, gone = (text or "").split("\n"), set()
-        for at in range(len(lines) - window + 1):
-            doc, start = first[tuple(lines[at:at + window])]
-            if doc != k or at >= start + window:
-                gone |= set(range(at, at + window))
-        out.append(text if not gone else "\n".join(x for i, x in enumerate(lines) if i not in gone))
+        gone: set[int] = set()
+        for at, run in runs(text, window):
+            doc, start = first[run]
+            if doc != k or at >= start + len(run):
+                gone |= set(range(at, at + len(run)))
+        out.append(text if not gone else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
     return out
 
 
@@ -55,3 +62,14 @@ def test_rows_with_one_id_and_empty_table(spark):
     left = sorted(r["text"] for r in line_dedup.drop_repeated_lines(docs).collect())
     assert left in (["a\nb\nc\nd", "a\nb\nc\nd", "e"], ["", "", "a\nb\nc\nd\ne"])
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_long_lines_and_short_texts(spark):
+    long, half, rest = (" ".join(f"{w}{k}" for k in range(n)) for w, n in (("a", 60), ("b", 30), ("c", 25)))
+    docs = [(1, f"one\n{long}\ntwo\n{half}\n{rest}"), (2, f"three\n{long}\nfour\nfive"), (3, f"{half}\n{rest}\nsix"),
+            (4, f"{half}\nseven\none"), (5, "short\ntext"), (6, "short\ntext"), (7, "short"), (8, ""), (9, "")]
+    left = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [left[k]["text"] for k, _ in docs] == brute_force(docs, 3) == [
+        docs[0][1], "three\nfour\nfive", "six", docs[3][1], "short\ntext", "", "short", "", ""]
+    assert [left[k]["n_removed"] for k, _ in docs] == [0, 1, 2, 0, 0, 2, 0, 0, 0]
