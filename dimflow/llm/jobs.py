@@ -6,18 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.llm import (
+    alignment,
     bpe,
+    exact_dedup,
     imatch,
     language,
     line_dedup,
     mixing,
+    negatives,
     neighbours,
     passages,
     personal_data,
     simhash,
     toxicity,
 )
-from dimflow.llm.common import id_remainder, table
+from dimflow.llm.common import id_remainder, stored, table
 
 TOXIC_SCORE = 0.7
 
@@ -116,3 +119,32 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.filter(~held_out))
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut each document, and how usual its linked tokens are in the corpus."""
+    docs = alignment.align(table(spark, data_dir, "documents").select("doc_id", "text"), alignment.Vocabularies.read())
+    groups = F.when(F.col("aligned.n_a") > 0, F.sha2("aligned.groups", 256)).otherwise("")
+    docs = stored(docs.select("doc_id", "aligned", groups.alias("groups_sha256"))
+                  .select("doc_id", "aligned.n_a", "aligned.n_b", "aligned.n_groups", "aligned.n_links",
+                          "groups_sha256", "aligned.links"), "aligned")
+    return alignment.weigh_links(docs, alignment.pair_counts(docs)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, on components of 1/256; every seventh label is wrong on purpose."""
+    vectors = table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = vectors.filter(finite).select("vec_id", label.alias("label"), whole.alias("embedding"))
+    found = negatives.mine(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", F.col("positive_score").cast("long"),
+                        F.col("negative_score").cast("long"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those with one text, apart from the case of A-Z."""
+    docs = table(spark, data_dir, "documents")
+    return exact_dedup.exact_duplicates(docs, exact_dedup.ascii_lower(F.col("text"))).withColumnRenamed("digest", "text_sha256")
