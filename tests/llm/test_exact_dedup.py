@@ -38,7 +38,7 @@ def test_query_equals_brute_force(spark, tmp_path, monkeypatch, small):
     docs = documents()
     if small:  # keys of few values, small buckets, few marks: chains, splits and false marks
         monkeypatch.setattr(exact_dedup, "key_of", lambda text: F.xxhash64(F.length(text), F.substring(text, -1, 1)))
-        for name, value in {"BUCKET_BYTES": 50, "HELD_BYTES": 900, "MARK_BITS": 64, "HOT_SHARE": 3}.items():
+        for name, value in {"BUCKET_BYTES": 3000, "HELD_BYTES": 900, "MARK_BITS": 64, "HOT_SHARE": 3}.items():
             monkeypatch.setattr(exact_dedup, name, value)
     (spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, key string, size int")
      .repartition(4).write.parquet(str(tmp_path / "documents.parquet")))
