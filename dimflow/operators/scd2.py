@@ -375,6 +375,22 @@ def insert_only_rows_one_shuffle(log: DataFrame, src: DataFrame, spec: Scd2Spec,
     return out.select(*log_cols, *extra)
 
 
+def log_of_versions(versions: DataFrame, spec: Scd2Spec, load_dates: Sequence[dt.date]) -> DataFrame:
+    """The insert-only log that loads on these dates, in ascending order, leave for a dimension of these versions.
+
+    Each version gives the row that opened it and, once closed, its closure.
+    """
+    loads = F.array(*map(_date, load_dates))
+    def seq_of(day: Column) -> Column:
+        return F.array_position(loads, day).cast("bigint").alias(spec.seq_col or "load_seq")
+    stored = [c for c in versions.columns if c not in (spec.to_col, spec.active_col)]
+    opened = versions.select(*stored, F.lit(OPEN_END).cast("date").alias(spec.to_col), F.lit(ACTIVE).alias(spec.active_col),
+                             seq_of(F.col(spec.from_col)))
+    closed = versions.filter(F.col(spec.active_col) == CLOSED).select(
+        *stored, spec.to_col, spec.active_col, seq_of(F.date_add(spec.to_col, 1)))
+    return opened.unionByName(closed)
+
+
 def current_in_log(log: DataFrame, spec: Scd2Spec) -> DataFrame:
     """Each key's current version in an insert-only log: highest load_seq, then latest start.
 

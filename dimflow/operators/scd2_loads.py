@@ -17,13 +17,16 @@ so a lazily re-evaluated change set can never see its own result.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.operators.scd2 import (
+    ACTIVE,
     OPEN_END,
     LoadRefused,
     Scd2Spec,
@@ -37,7 +40,14 @@ from dimflow.operators.scd2 import (
     rebuild_active,
     resolve_extract,
 )
-from dimflow.sources.tables import MAX_SNAPSHOT_FILES, PartitionedAppendTable, VersionedTable, overwrite_partitions
+from dimflow.session import data_files
+from dimflow.sources.tables import (
+    MAX_SNAPSHOT_FILES,
+    PartitionedAppendTable,
+    SplitTable,
+    VersionedTable,
+    overwrite_partitions,
+)
 
 Extract = tuple[dt.date, DataFrame]
 
@@ -177,6 +187,42 @@ class MergeLoader(_Loader):
         return True
 
 
+class TwoPartLoader(_Loader):
+    """A merged dimension whose closed versions are never read or written again by a load.
+
+    Active versions are one part of the table, replaced by each load. Closed
+    ones are the other, to which a load adds those it closes. So the cost of a
+    load follows the active keys, not the length of the history. The result is
+    that of :class:`MergeLoader`, which also takes corrections of a loaded day
+    and starts from a damaged history.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spec: Scd2Spec, order_by: Sequence[Column]):
+        super().__init__(spark, root, spec, order_by)
+        self.table = SplitTable(spark, f"{self.root}/dimension", spec.active_col, ACTIVE)
+
+    def current(self) -> DataFrame | None:
+        return self.table.read()
+
+    def applied_labels(self) -> list[str]:
+        return self.table.labels()
+
+    def apply(self, load_date, extract: DataFrame, correction: bool = False, quarantine: bool = True) -> bool:
+        label = iso_date(load_date)
+        if correction:
+            raise LoadRefused("closed versions are never rewritten; a corrected day needs a merge loader")
+        if not self._check_order(label, self.table.labels()):
+            return False
+        src = self._resolve(load_date, extract, quarantine)
+        active = self.table.read_replaced()
+        if active is None:
+            nxt = merge_step(None, src, self.spec, load_date)
+        else:
+            nxt = merge_step_one_shuffle(active, src, self.spec, load_date)
+        self.table.commit(nxt, label)
+        return True
+
+
 class InsertOnlyLoader(_Loader):
     """An append-only history log: each load appends closures and new versions with its load_seq.
 
@@ -253,6 +299,32 @@ class SnapshotLoader(_Loader):
         return True
 
 
+@dataclass
+class LoadCost:
+    """What a load did to the files below its folder: sizes by path before and after it, and its seconds."""
+
+    before: dict[str, int]
+    after: dict[str, int]
+    seconds: float
+
+    @property
+    def written(self) -> list[int]:
+        """Sizes of the files written. Staged files are renamed, never copied, so these are all there were."""
+        return [size for path, size in self.after.items() if path not in self.before]
+
+
+def apply_measured(loader: _Loader, load_date: dt.date | str, extract: DataFrame) -> LoadCost | None:
+    """Apply a load and measure it; None if its date was applied before."""
+    if iso_date(load_date) in loader.applied_labels():
+        return None
+    fresh = not loader.table.fs.exists(loader.root)
+    before = {} if fresh else dict(data_files(loader.spark, loader.root))
+    start = time.monotonic()
+    loader.apply(load_date, extract)
+    seconds = time.monotonic() - start
+    return LoadCost(before, dict(data_files(loader.spark, loader.root)), seconds)
+
+
 def retain_history(history: VersionedTable, archive: PartitionedAppendTable, spec: Scd2Spec,
                    cutoff: dt.date | str) -> None:
     """Move versions closed before ``cutoff`` from ``history`` into ``archive``.

@@ -9,6 +9,7 @@ key wins and rows without a key are quarantined.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,10 @@ from dimflow.operators.scd2_loads import (
     InsertOnlyLoader,
     MergeLoader,
     SnapshotLoader,
+    TwoPartLoader,
+    apply_measured,
     extracts_by_date,
+    iso_date,
     retain_history,
 )
 from dimflow.operators.quality import validate_history, validate_keys
@@ -38,7 +42,7 @@ from dimflow.plans.common import (
 )
 from dimflow.plans.postings import salt_plan
 from dimflow.session import new_run_dir
-from dimflow.sources.tables import PartitionedAppendTable, VersionedTable
+from dimflow.sources.tables import CommitLog, PartitionedAppendTable, VersionedTable
 
 REPORTING_DATE = "2026-02-25"
 HISTORY_READ_DATE = "2025-06-30"
@@ -57,9 +61,13 @@ def merge_loader(spark: SparkSession, purpose: str, spec: Scd2Spec = ACCOUNT_SPE
 
 
 def load_dimension(spark: SparkSession, rows: DataFrame, purpose: str,
-                   spec: Scd2Spec = ACCOUNT_SPEC) -> DataFrame:
-    """The dimension after merge-loading every extract date of ``rows``."""
-    loader = merge_loader(spark, purpose, spec)
+                   spec: Scd2Spec = ACCOUNT_SPEC, root: str | None = None) -> DataFrame:
+    """The dimension after merge-loading every extract date of ``rows``.
+
+    With ``root``, the folder of an earlier run, loads go on after the last
+    date committed there.
+    """
+    loader = TwoPartLoader(spark, root or new_run_dir(spark, purpose), spec, extract_order())
     loader.load_all(extracts_by_date(rows, SNAPSHOT_DATE))
     return loader.current().select(*ACCOUNT_DIM_COLUMNS)
 
@@ -77,9 +85,80 @@ def load_source(rows: DataFrame, load_date: str, spec: Scd2Spec = ACCOUNT_SPEC)
 
 # -- loads --------------------------------------------------------------------------------
 
-def merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 2 account dimension after merge-loading every extract date."""
-    return load_dimension(spark, snapshots(spark, data_dir), "scd2-merge-load")
+def merge_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The type 2 account dimension after merge-loading every extract date; ``root`` resumes an earlier run."""
+    return load_dimension(spark, snapshots(spark, data_dir), "scd2-merge-load", root=root)
+
+
+def two_part_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What each merge load opened, closed and wrote, and that it left the files of closed versions alone.
+
+    Measurements are kept beside the dimension, so a run resumed in ``root``
+    reports the earlier loads too.
+    """
+    rows = snapshots(spark, data_dir)
+    loader = TwoPartLoader(spark, root or new_run_dir(spark, "scd2-two-part"), ACCOUNT_SPEC, extract_order())
+    log = CommitLog(spark, f"{loader.root}/costs")
+    known, measured = log.committed(), []
+    for load_date, extract in extracts_by_date(rows, SNAPSHOT_DATE):
+        label = iso_date(load_date)
+        cost = apply_measured(loader, load_date, extract)
+        if cost is not None:
+            closed = {path: size for path, size in cost.before.items() if f"/{ACCOUNT_SPEC.active_col}={scd2.CLOSED}/" in path}
+            kept = sum(cost.after.get(path) == size for path, size in closed.items())
+            log.record(label, json.dumps([len(closed), kept, sum(cost.written)]))
+            loader.table.prune()
+        elif label not in known:  # stopped between the load and its record
+            log.record(label, json.dumps([None] * 3))
+        measured.append((load_date, *json.loads(log.note(label))))
+    files = spark.createDataFrame(measured, "load_date date, closed_files_before long, closed_files_kept long, bytes_written long")
+
+    dim = loader.current()
+    opened = dim.groupBy(F.col("effective_from").alias("load_date")).agg(F.count("*").alias("opened"))
+    closed = (dim.filter(F.col("is_active") == scd2.CLOSED).groupBy(F.date_add("effective_to", 1).alias("load_date"))
+              .agg(F.count("*").alias("closed")))
+    so_far = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row a load
+    return (files.join(opened, "load_date", "left").join(closed, "load_date", "left").fillna(0, ["opened", "closed"])
+            .withColumn("closed_after", F.sum("closed").over(so_far))
+            .withColumn("active_after", F.sum("opened").over(so_far) - F.col("closed_after"))
+            .select("load_date", "opened", "closed", "active_after", "closed_after", "closed_files_before",
+                    "closed_files_kept", "bytes_written"))
+
+
+def load_costs(spark: SparkSession, rows: DataFrame, extracts: dict[int, tuple[dt.date, DataFrame]],
+               styles: tuple[str, ...] = ("merge", "insert_only", "snapshot")) -> DataFrame:
+    """Time, files and bytes that one load costs in each style, for extracts with different shares of changed keys.
+
+    ``rows`` holds the extracts loaded before, ``extracts`` a load date and
+    extract for each share (``churn_pct``). Every load starts from its own
+    stored copy of the state that the earlier loads leave.
+    """
+    run = new_run_dir(spark, "scd2-load-cost")
+    dates = [d for d, _ in extracts_by_date(rows, SNAPSHOT_DATE)]
+    account_versions(rows).write.parquet(f"{run}/versions")
+    versions = spark.read.parquet(f"{run}/versions")
+    order = [F.col("account_id")]
+    measured = []
+    for churn, (load_date, extract) in extracts.items():
+        source = scd2.resolve_extract(extract, ACCOUNT_SPEC, order)[0]
+        changed = scd2.changed_rows(source, versions, ACCOUNT_SPEC).count()
+        for style in styles:
+            root = f"{run}/{style}-{churn}"
+            if style == "insert_only":
+                loader = InsertOnlyLoader(spark, root, ACCOUNT_SPEC, order)
+                staging = loader.table.stage(scd2.log_of_versions(versions, ACCOUNT_SPEC, dates))
+                for seq, d in enumerate(dates, 1):
+                    loader.table.commit_unit(staging, str(seq), iso_date(d))
+                loader.table.discard(staging)
+            else:
+                kind = {"merge": MergeLoader, "two_part": TwoPartLoader, "snapshot": SnapshotLoader}[style]
+                loader = kind(spark, root, ACCOUNT_SPEC, order)
+                loader.table.commit(scd2.active(versions, ACCOUNT_SPEC) if style == "snapshot" else versions, iso_date(dates[-1]))
+            cost = apply_measured(loader, load_date, extract)
+            after = loader.read() if style == "insert_only" else loader.current()
+            measured.append((style, churn, changed, after.count(), len(cost.written), sum(cost.written), cost.seconds))
+    return spark.createDataFrame(measured, "style string, churn_pct int, changed_keys long, rows_after long, "
+                                           "files_written long, bytes_written long, seconds double")
 
 
 def merge_two_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +176,9 @@ def merge_onto_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*HISTORY_COLUMNS)
 
 
-def insert_only_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The append-only account log after every extract date: closures, new versions, new keys."""
-    loader = InsertOnlyLoader(spark, new_run_dir(spark, "scd2-insert-only"), ACCOUNT_SPEC, extract_order())
+def insert_only_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The append-only account log after every extract date: closures, new versions, new keys; ``root`` resumes a run."""
+    loader = InsertOnlyLoader(spark, root or new_run_dir(spark, "scd2-insert-only"), ACCOUNT_SPEC, extract_order())
     loader.load_all(extracts_by_date(snapshots(spark, data_dir), SNAPSHOT_DATE))
     return loader.read().select(*ACCOUNT_DIM_COLUMNS, "load_seq")
 
@@ -110,9 +189,9 @@ def resolve_insert_only_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.resolve_log(log, ACCOUNT_SPEC).select(*ACCOUNT_DIM_COLUMNS)
 
 
-def snapshot_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active-account snapshot, replaced after every load from a staged copy."""
-    loader = SnapshotLoader(spark, new_run_dir(spark, "scd2-snapshot"), ACCOUNT_SPEC, extract_order())
+def snapshot_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The active-account snapshot, replaced after every load from a staged copy; ``root`` resumes an earlier run."""
+    loader = SnapshotLoader(spark, root or new_run_dir(spark, "scd2-snapshot"), ACCOUNT_SPEC, extract_order())
     loader.load_all(extracts_by_date(snapshots(spark, data_dir), SNAPSHOT_DATE))
     return loader.current().select(*ACCOUNT_DIM_COLUMNS)
 

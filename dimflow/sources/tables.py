@@ -153,11 +153,11 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.load(folder)
 
-    def commit(self, df: DataFrame, label: str, max_files: int | None = None) -> str:
+    def commit(self, df: DataFrame, label: str, max_files: int | None = None, partition_by: Sequence[str] = ()) -> str:
         versions = self.versions()
         seq = versions[-1][0] + 1 if versions else 1
         staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
-        cap_files(df, max_files).write.format(self.fmt).mode("errorifexists").save(staging)
+        (cap_files(df, max_files).write.format(self.fmt).partitionBy(*partition_by).mode("errorifexists").save(staging))
         # the schema travels with the version, so a version without rows stays readable
         self.fs.write_text(f"{staging}/{SCHEMA_FILE}", df.schema.json())
         final = f"{self.root}/v{seq:06d}__{_label_safe(label)}"
@@ -171,6 +171,64 @@ class VersionedTable:
         return final
 
 
+class SplitTable(VersionedTable):
+    """A table with a part that each commit replaces and a part that commits only add to.
+
+    Rows whose ``column`` is ``replaced`` form the first part. A commit writes
+    one version folder with the new first part and the added rows, partitioned
+    by that column, so one rename publishes both. The table is the first part
+    of the newest version and what all versions added. Added files are never
+    written again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, column: str, replaced: str):
+        super().__init__(spark, root)
+        self.column, self.replaced = column, replaced
+
+    def commit(self, df: DataFrame, label: str, max_files: int | None = None, partition_by: Sequence[str] = ()) -> str:
+        return super().commit(df, label, max_files, [self.column, *partition_by])
+
+    def _part(self, folders: Sequence[str], schema: T.StructType, value: str) -> DataFrame:
+        """Rows with one value of the column in these version folders."""
+        name = f"{self.column}={escape_partition_value(self.spark, value)}"
+        held = [f"{folder}/{name}" for folder in folders if self.fs.exists(f"{folder}/{name}")]
+        stored = T.StructType([f for f in schema if f.name != self.column])
+        rows = self.spark.read.schema(stored).parquet(*held) if held else self.spark.createDataFrame([], stored)
+        return rows.withColumn(self.column, F.lit(value)).select(*schema.names)
+
+    def read_replaced(self) -> DataFrame | None:
+        """The part that the next commit replaces; None while the table is empty."""
+        versions = self.versions()
+        if not versions:
+            return None
+        return self._part([versions[-1][2]], _stored_schema(self.fs, versions[-1][2]), self.replaced)
+
+    def read(self, label: str | None = None) -> DataFrame | None:
+        """Both parts, as they are now or as the newest commit with ``label`` left them."""
+        versions = self.versions()
+        while versions and label is not None and versions[-1][1] != label:
+            versions.pop()
+        if not versions:
+            return None
+        folders = [folder for _, _, folder in versions]
+        schema = _stored_schema(self.fs, folders[-1])
+        prefix = f"{self.column}="
+        values = {unescape_partition_value(self.spark, name[len(prefix):]) for folder in folders
+                  for name, is_dir, _ in self.fs.list_dir(folder) if is_dir and name.startswith(prefix)}
+        rows = self._part(folders[-1:], schema, self.replaced)
+        for value in sorted(values - {self.replaced}):
+            rows = rows.unionByName(self._part(folders, schema, value))
+        return rows
+
+    def prune(self, keep: int = 2) -> None:
+        """Delete replaced parts that this object committed, but for those of the newest ``keep`` versions."""
+        name = f"{self.column}={escape_partition_value(self.spark, self.replaced)}"
+        for _, _, folder in self.versions()[:-keep] if keep else self.versions():
+            if folder in self._made:
+                self.fs.delete(f"{folder}/{name}")
+                self._made.discard(folder)
+
+
 class CommitLog:
     """Names of committed units (micro-batches, runs) kept as marker files.
 
@@ -190,6 +248,9 @@ class CommitLog:
     def record(self, name: str, note: str = "") -> None:
         self.fs.write_text(f"{self.dir}/{_label_safe(name)}", note)
 
+    def note(self, name: str) -> str:
+        return self.fs.read_text(f"{self.dir}/{name}")
+
 
 class PartitionedAppendTable:
     """An append-only table whose unit of commit is one value of a partition column.

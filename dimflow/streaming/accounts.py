@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.operators.scd2 import LoadRefused
-from dimflow.operators.scd2_loads import MergeLoader, iso_date
+from dimflow.operators.scd2_loads import MergeLoader, TwoPartLoader, iso_date
 from dimflow.streaming.postings import UNTIL_CAUGHT_UP, run
 
 log = logging.getLogger(__name__)
 
 
-def scd2_loads(stream: DataFrame, loader: MergeLoader, date_col: str, checkpoint: str,
+def scd2_loads(stream: DataFrame, loader: MergeLoader | TwoPartLoader, date_col: str, checkpoint: str,
                trigger: dict = UNTIL_CAUGHT_UP) -> list[str]:
     """Apply every extract date of each micro-batch as a merge load, dates in ascending order.
 
@@ -36,6 +36,7 @@ def scd2_loads(stream: DataFrame, loader: MergeLoader, date_col: str, checkpoint
                     continue
                 try:
                     loader.apply(d, batch.filter(F.col(date_col) == F.lit(d)))
+                    loader.table.prune()
                 except LoadRefused as exc:
                     rejected.append(iso_date(d))
                     log.warning("extract dated %s refused: %s", d, exc)
