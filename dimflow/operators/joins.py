@@ -142,3 +142,50 @@ def join_point_in_time(fact: DataFrame, dim: DataFrame, spec: Scd2Spec, date_col
                                                 F.col(f"_d.{dim_prefix}{spec.to_col}")))
     joined = fk.join(dk, cond, how)
     return joined.select(*[F.col(f"_f.{c}") for c in fact.columns], *[F.col(f"_d.{c}") for c in out_cols])
+
+
+def join_time_sliced(fact: DataFrame, dim: DataFrame, spec: Scd2Spec, date_col: str, how: str = "left",
+                     dim_prefix: str = "", tasks: DataFrame | None = None, slices: int = 16) -> DataFrame:
+    """As :func:`join_point_in_time`, with facts and versions of a key split by time.
+
+    The range of the facts' dates is cut into slices. A version is copied into
+    each slice it is valid in, and a fact looks only there. So facts of a key
+    with many versions are spread over several tasks, and none is compared
+    with versions of other times. A salt would spread them too, but with every
+    version copied to each task.
+
+    ``tasks`` (keys and ``salts``, the tasks that each hot key needs, see
+    :func:`dimflow.operators.profile.plan_salts`) limits this to hot keys:
+    other keys stay whole, and their versions are not copied. Without it every
+    key gets ``slices``.
+    """
+    if how not in ("inner", "left", "left_outer"):
+        raise ValueError("a point-in-time join preserves only the fact side: use 'inner' or 'left'")
+    keys = list(spec.keys)
+    first, last = fact.agg(F.min(date_col), F.max(date_col)).first()
+    days = (last - first).days + 1 if first is not None else 1
+
+    def with_slices(df: DataFrame) -> DataFrame:
+        if tasks is None:
+            return df.withColumn("_slices", F.lit(slices))
+        plan = F.broadcast(tasks.select(*keys, F.col("salts").cast("int").alias("_slices")))  # 1 / hot share keys at most
+        return df.join(plan, keys, "left").fillna(1, ["_slices"])
+
+    def slice_of(date: Column) -> Column:
+        return F.floor(F.datediff(date, F.lit(first).cast("date")) * F.col("_slices") / F.lit(days)).cast("int")
+
+    start, end = F.col(f"{dim_prefix}{spec.from_col}"), F.col(f"{dim_prefix}{spec.to_col}")
+    d = dim.select(*keys, *[F.col(c).alias(f"{dim_prefix}{c}") for c in dim.columns if c not in keys])
+    out_cols = [c for c in d.columns if c not in keys]
+    seen = d.filter((start <= end) & (start <= F.lit(last)) & (end >= F.lit(first)))
+    d = with_slices(seen).withColumn("_slice", F.explode(F.sequence(
+        slice_of(F.greatest(start, F.lit(first))), slice_of(F.least(end, F.lit(last))))))
+    # rows with a null key match nothing, so each takes a slice from a wide range and none of them meet
+    no_match = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    f = with_slices(fact).withColumn("_slice", F.when(
+        no_match, F.pmod(F.xxhash64(*fact.columns), F.lit(NULL_KEY_SALTS)).cast("int")).otherwise(slice_of(F.col(date_col))))
+    fk, dk = f.alias("_f"), d.alias("_d")
+    cond = [F.col(f"_f.{k}") == F.col(f"_d.{k}") for k in [*keys, "_slice"]]
+    cond.append(F.col(f"_f.{date_col}").between(F.col(f"_d.{dim_prefix}{spec.from_col}"),
+                                                F.col(f"_d.{dim_prefix}{spec.to_col}")))
+    return fk.join(dk, cond, how).select(*[F.col(f"_f.{c}") for c in fact.columns], *[F.col(f"_d.{c}") for c in out_cols])

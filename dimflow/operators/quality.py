@@ -108,6 +108,41 @@ def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str], compare
     return Reconciliation(differences, side(source, "source").unionByName(side(target, "target")))
 
 
+def reconcile_by_digest(source: DataFrame, target: DataFrame, keys: Sequence[str], compare: Sequence[str],
+                        measure: str, buckets: int = 1 << 16) -> Reconciliation:
+    """As :func:`reconcile`, joining only rows of key buckets whose digests differ.
+
+    Keys are dealt to ``buckets`` by their hash. Each side is summed up to one
+    row a bucket: the number of rows, the total of the measure, and sums and
+    exclusive ors of row hashes. Where both sides agree in all of them, the
+    bucket's rows are equal and stay out of the join; an unequal bucket is
+    missed with a chance below 2^-64. Copies that differ in few keys are thus
+    compared without shuffling either table. Rows with a NULL key match
+    nothing and are always compared.
+    """
+    keys, compare = list(keys), list(compare)
+    no_key = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    bucket = F.when(no_key, F.lit(-1)).otherwise(F.pmod(F.xxhash64(*keys), F.lit(buckets))).cast("int")
+    columns = list(dict.fromkeys([*keys, *compare, measure]))
+    # the hash skips NULLs, so which columns are NULL is hashed as well
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+    def digests(df: DataFrame, side: str) -> DataFrame:
+        return df.select(bucket.alias("_bucket"), measure, row.alias("_row")).groupBy("_bucket").agg(
+            F.count("*").alias(f"{side}_rows"), F.sum(measure).alias(f"{side}_total"),
+            F.struct(F.bit_xor("_row"), F.sum(F.shiftright("_row", 32)), F.sum(F.col("_row").bitwiseAND(0xffffffff)))
+            .alias(f"{side}_digest"))
+
+    with_digests = digests(source, "source").join(digests(target, "target"), "_bucket", "full")  # one row a bucket
+    same = (F.col("source_rows").eqNullSafe(F.col("target_rows")) & F.col("source_digest").eqNullSafe(F.col("target_digest"))
+            & (F.col("_bucket") >= 0))
+    unequal = F.broadcast(with_digests.filter(~same).select("_bucket"))
+    compared = [df.withColumn("_bucket", bucket).join(unequal, "_bucket", "left_semi").drop("_bucket") for df in (source, target)]
+    totals = [with_digests.agg(F.coalesce(F.sum(f"{side}_rows"), F.lit(0)).alias("rows"), F.sum(f"{side}_total").alias(f"{measure}_total"))
+              .select(F.lit(side).alias("side"), "rows", f"{measure}_total") for side in ("source", "target")]
+    return Reconciliation(reconcile(*compared, keys, compare, measure).differences, totals[0].unionByName(totals[1]))
+
+
 def sla_report(runs: DataFrame, sla_seconds: int = 300) -> DataFrame:
     """Load timeliness per job and business date from a run log.
 

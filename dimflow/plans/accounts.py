@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.hashing import PLAIN, SAFE, row_hash
 from dimflow.operators import scd2
 from dimflow.operators.dedup import latest_version
-from dimflow.operators.joins import join_point_in_time, salted_join
+from dimflow.operators.joins import join_point_in_time, join_time_sliced, salted_join
 from dimflow.operators.scd2 import Scd2Spec
 from dimflow.operators.scd2_loads import (
     InsertOnlyLoader,
@@ -361,8 +361,7 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_id", "segment", "effective_from", "effective_to")
     postings = table(spark, data_dir, "postings").select(
         "posting_id", "source_seq", "account_id", "value_date", "amount")
-    out = join_point_in_time(postings, dim, ACCOUNT_SPEC, "value_date", "left", dim_prefix="_v_",
-                             salt_plan=salt_plan(postings), salt_by=["posting_id", "source_seq"])
+    out = join_time_sliced(postings, dim, ACCOUNT_SPEC, "value_date", "left", dim_prefix="_v_", tasks=salt_plan(postings))
     return out.select("posting_id", "source_seq", "account_id", "value_date", "amount",
                       F.col("_v_segment").alias("segment"), F.col("_v_effective_from").alias("version_from"))
 

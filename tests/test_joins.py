@@ -10,8 +10,9 @@ from collections import Counter
 
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from dimflow.operators.joins import join_point_in_time, salted_join
+from dimflow.operators.joins import join_point_in_time, join_time_sliced, salted_join
 from dimflow.operators.scd2 import Scd2Spec
 
 keys = st.one_of(st.just(1), st.integers(0, 5), st.none())
@@ -53,3 +54,43 @@ def test_point_in_time_join_matches_a_direct_lookup(spark, fact_rows, plan_rows)
         match = [lab for vk, lab, f, t in versions if vk == k and f <= day <= t]
         want[(i, match[0] if match else None)] += 1
     assert got == want
+
+
+def versions_and_facts(spark):
+    """A key with a version a day and most of the facts, other keys with few, facts without key, date or version."""
+    day = dt.date(2026, 1, 1)
+    versions = [(1, f"d{k}", day + dt.timedelta(days=k), day + dt.timedelta(days=k)) for k in range(100)]
+    versions += [(k, f"k{k}", day + dt.timedelta(days=k), dt.date(9999, 12, 31)) for k in range(2, 9)]
+    versions += [(9, "inverted", day + dt.timedelta(days=9), day), (2, "old", dt.date(2020, 1, 1), dt.date(2020, 2, 1))]
+    facts = [(1 if k % 3 else k % 12 or None, k, day + dt.timedelta(days=k * 7 % 130) if k % 50 else None) for k in range(2000)]
+    return (spark.createDataFrame(versions, "k int, label string, effective_from date, effective_to date"),
+            spark.createDataFrame(facts, "k int, id int, day date"))
+
+
+def test_time_sliced_join_equals_the_plain_one(spark):
+    spec = Scd2Spec(keys=("k",), tracked=("label",), columns=("label",))
+    dim, fact = versions_and_facts(spark)
+    plan = spark.createDataFrame([(1, 7), (4, 3)], "k int, salts int")
+    for how in ("left", "inner"):
+        plain = Counter(map(tuple, join_point_in_time(fact, dim, spec, "day", how, "v_").collect()))
+        for tasks, slices in ((None, 1), (None, 16), (None, 500), (plan, 16)):
+            sliced = join_time_sliced(fact, dim, spec, "day", how, "v_", tasks, slices)
+            assert Counter(map(tuple, sliced.collect())) == plain
+        assert join_time_sliced(fact.limit(0), dim, spec, "day", how).count() == 0
+
+
+def test_time_slices_spread_a_key_over_tasks(spark):
+    spec = Scd2Spec(keys=("k",), tracked=("label",), columns=("label",))
+    dim, fact = versions_and_facts(spark)
+    names = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        def tasks_of(joined):
+            return joined.filter("k = 1").select(F.spark_partition_id()).distinct().count()
+        assert tasks_of(join_point_in_time(fact, dim, spec, "day")) == 1
+        assert tasks_of(join_time_sliced(fact, dim, spec, "day")) > 4
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
