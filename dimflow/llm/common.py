@@ -50,6 +50,18 @@ def same(left: DataFrame, right: DataFrame, *columns: str) -> Column:
     return condition
 
 
+def join_counted(rows: DataFrame, groups: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """Inner join of stored rows with one row for each group, whose ``n`` is the number of its rows; ``n`` is dropped.
+
+    Groups that hold more than one in ``share`` rows are fewer than ``share``
+    and are broadcast. So no task gets all rows of a large group.
+    """
+    groups = stored(groups, "groups")
+    hot = F.broadcast(groups.filter(F.col("n") > rows.count() / share))
+    usual = rows.join(hot.select(key), key, "left_anti").join(groups, key)
+    return rows.join(hot, key).unionByName(usual).drop("n")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, classes: int = 1000) -> DataFrame:
     """At most ``per_class`` documents (``doc_id``, ``text``, ``label``) of each label, for fitting a model.
 

@@ -1,16 +1,21 @@
 """Removal of repeated runs of lines, by winnowing.
 
-A run counts if it has ``window`` lines, if it is shorter but holds
-``LONG_WORDS`` words, or if it is the whole of a shorter text. Each run selects
-its smallest line hash as fingerprint, so two documents that share a run share
-a fingerprint. Positions whose fingerprint stands in one place only are done
-with. Around the others the match is extended both ways: every run that holds
-the fingerprint is compared with the earliest equal one. Runs that are not the
-first are repeats, and their lines go.
-
-All steps are DataFrame functions. Fingerprints and windows are counted and
-joined on one earliest position each, so a line that a third of all documents
-hold makes one row a place, never pairs.
+Lines without a letter or digit (blank ones, rules, closing brackets) say
+nothing about a text, so runs are made of the others. A run counts if it has
+``window`` of them, if it is shorter but holds ``LONG_WORDS`` words, or if it is
+the whole of a shorter text.
+
+Of every ``window`` successive line hashes the smallest is selected. Runs that
+two documents share thus select the same fingerprints, which are fewer than the
+lines. Fingerprints that stand in one place only are done with. Around the
+others the match is extended both ways, over all runs that hold the selected
+line. A run that equals an earlier one is a repeat, and its lines go, with the
+blank ones between them.
+
+All steps are DataFrame functions. Each place is joined with one row for its
+fingerprint and one for its run, never with other places, so a line that a
+third of all documents hold makes no pairs. The most frequent of these rows are
+broadcast, so such a line doesn't fill one task either.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm.common import stored, text_key, word_count
+from dimflow.llm.common import join_counted, stored, text_key, word_count
 
 LONG_WORDS = 50
 
@@ -27,75 +32,100 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Places (``doc_id``, ``text_key``, ``start``, ``size``) of runs of lines that stand somewhere before.
+def telling(line: Column) -> Column:
+    """The line has a letter or a digit."""
+    return line.rlike(r"[\p{L}\p{N}]")
 
-    Documents come in the order of their ids (null last), rows with one id in
-    that of their text's hash; rows equal in both count as one document. A
-    run that overlaps the first one in its own document is no repeat.
+
+def selected(window: int) -> Column:
+    """Runs to look at: ``fingerprint``, the hashes ``around`` it, the number of the first of them, and the run's ``size``.
+
+    Needs ``hashes`` and ``words`` of a text's telling lines.
     """
-    def runs(size: int) -> Column:
-        n = F.size("hashes")
+    n = F.size("hashes")
+
+    def least(start: Column) -> Column:
+        places = F.sequence(start, start + window - 1)
+        return F.array_min(F.transform(places, lambda k: F.struct(F.get("hashes", k - 1).alias("hash"), k.alias("at"))))
+
+    starts = F.when(n >= window, F.sequence(F.lit(1), n - window + 1)).otherwise(F.array().cast("array<int>"))
+    first = lambda chosen: F.greatest(chosen["at"] - window + 1, F.lit(1))
+    winnowed = F.transform(F.array_distinct(F.transform(starts, least)), lambda chosen: F.struct(
+        chosen["hash"].alias("fingerprint"), first(chosen).alias("first"), F.lit(window).alias("size"),
+        F.slice("hashes", first(chosen), chosen["at"] + window - first(chosen)).alias("around")))
 
+    def short(size: int) -> Column:
+        """Runs of fewer lines, each its own fingerprint."""
         def counts(start: Column) -> Column:
-            fits = start + size - 1 <= n
-            if size == window:
-                return fits
             words = F.aggregate(F.slice("words", start, F.lit(size)), F.lit(0).cast("long"), lambda a, b: a + b)
-            return fits & ((words >= LONG_WORDS) | ((n == size) & ~F.col("empty")))
+            return (words >= LONG_WORDS) | (n == size)
 
-        return F.transform(F.filter(F.sequence(F.lit(1), n), counts), lambda s: F.struct(
-            s.alias("start"), F.lit(size).alias("size"),
-            F.array_min(F.slice("hashes", s, F.lit(size))).alias("fingerprint"),
-            F.xxhash64(F.slice("hashes", s, F.lit(size))).alias("content")))
+        starts = F.when(n >= size, F.sequence(F.lit(1), n - size + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(F.filter(starts, counts), lambda start: F.struct(
+            F.array_min(F.slice("hashes", start, F.lit(size))).alias("fingerprint"), start.alias("first"),
+            F.lit(size).alias("size"), F.slice("hashes", start, F.lit(size)).alias("around")))
 
-    lines = lines_of(F.col("text"))
+    return F.concat(winnowed, *map(short, range(1, window)))
+
+
+def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
+    """Places (``doc_id``, ``text_key``, ``start``, ``size``, in telling lines) of runs that stand somewhere before.
+
+    Documents come in the order of their ids (null last), rows with one id in
+    that of their text's hash; rows equal in both count as one document. A
+    run that overlaps the first one in its own document is no repeat.
+    """
     places = stored(
         docs.filter(F.col("text").isNotNull())
-        .select("doc_id", text_key(F.col("text")).alias("text_key"), (F.col("text") == "").alias("empty"),
-                F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
-                F.transform(lines, word_count).alias("words"))
-        .select("doc_id", "text_key", F.explode(F.concat(*map(runs, range(1, window + 1)))).alias("w"))
-        .select("doc_id", "text_key", "w.*"),
-        "line-windows")
-
-    # A fingerprint selected by windows of other contents, or by equal ones in other places, may mark a repeat.
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "start")
-    shared = (places.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("end"))
-              .filter("first <> end").select("fingerprint"))
-    matched = places.join(shared, "fingerprint", "left_semi")
-    first = (matched.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("end"))
-             .filter("first <> end").select("content", "first"))
-    overlaps = (F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))
-                & (F.col("start") < F.col("first.start") + F.col("size")))
-    return matched.join(first, "content").filter(~overlaps).select("doc_id", "text_key", "start", "size")
+        .select("doc_id", text_key(F.col("text")).alias("text_key"), F.filter(lines_of(F.col("text")), telling).alias("lines"))
+        .select("doc_id", "text_key", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+                F.transform("lines", word_count).alias("words"))
+        .select("doc_id", "text_key", F.explode(selected(window)).alias("s")).select("doc_id", "text_key", "s.*"), "lines")
+
+    def repeated(rows: DataFrame, key: str, start: str) -> DataFrame:
+        """One row for each key that stands in several places: the ``earliest`` of them and the number of rows."""
+        place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", start)
+        return (rows.groupBy(key).agg(F.min(place).alias("earliest"), F.max(place).alias("end"), F.count("*").alias("n"))
+                .filter("earliest <> end").drop("end"))
+
+    shared = join_counted(places, repeated(places, "fingerprint", "first").drop("earliest"), "fingerprint")
+    around = F.sequence(F.lit(1), F.size("around") - F.col("size") + 1)
+    runs = shared.select("doc_id", "text_key", "size", F.explode(F.transform(around, lambda k: F.struct(
+        (F.col("first") + k - 1).alias("start"), F.xxhash64(F.slice("around", k, F.col("size"))).alias("content")))).alias("run"))
+    runs = stored(runs.select("doc_id", "text_key", "size", "run.*"), "runs")
+    matched = join_counted(runs, repeated(runs, "content", "start"), "content")
+    overlaps = (F.col("earliest.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("earliest.text_key") == F.col("text_key"))
+                & (F.col("start") < F.col("earliest.start") + F.col("size")))
+    return matched.filter(~overlaps).select("doc_id", "text_key", "start", "size")
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """Documents without the runs of lines that stand somewhere before.
 
-    Runs have ``window`` or more lines, or fewer with ``LONG_WORDS`` words or
-    more. A text with fewer lines than the window is a run too, and goes if it
-    equals a whole earlier one.
+    Runs have ``window`` or more telling lines, or fewer with ``LONG_WORDS``
+    words or more. A text with fewer telling lines than the window is a run
+    too, and its lines go if they equal those of a whole earlier one.
 
     ``docs`` has ``doc_id`` and ``text``; other columns stay as they are. The
     first occurrence of every line is kept. Adds ``n_lines`` and ``n_removed``
-    (columns with these names are replaced). Null texts stay as they are; a
-    text that loses all lines becomes empty. Rows equal in id and text are treated alike.
+    (columns with these names are replaced). Null texts and texts without a
+    telling line stay as they are; a text that loses all lines becomes empty.
+    Rows equal in id and text are treated alike. An empty table stays empty.
     """
-    removed = repeated_windows(docs, window).groupBy(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))).alias("_gone"))
-    lines = lines_of(F.col("text"))
-    kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("_gone"))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.element_at(F.col("_lines"), i)), "\n"))
+    removed = repeated_runs(docs, window).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.collect_set(F.struct("start", "size")).alias("_runs"))
+    lines = F.col("_lines")
+    numbers = F.sequence(F.lit(1), F.size(lines))
+    told = F.filter(numbers, lambda k: telling(F.get(lines, k - 1)))
+    gone = F.array_distinct(F.flatten(F.transform("_runs", lambda run: F.sequence(
+        F.get("_told", run["start"] - 1), F.get("_told", run["start"] + run["size"] - 2)))))
+    kept = F.transform(F.array_except(numbers, F.col("_gone")), lambda k: F.get(lines, k - 1))
     others = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    touched = F.col("_runs").isNotNull()
     return (docs.select(*others).withColumn("_text_key", text_key(F.col("text")))
             .join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
-            .withColumn("_lines", lines)
-            .withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
-            .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
-            .withColumn("text", text)
-            .select(*others, F.greatest("n_lines", F.lit(0)).alias("n_lines"),
-                    F.greatest("n_removed", F.lit(0)).alias("n_removed")))
+            .withColumn("_lines", lines_of(F.col("text")))
+            .withColumn("_told", F.when(touched, told)).withColumn("_gone", F.when(touched, gone))
+            .withColumn("text", F.when(touched, F.array_join(kept, "\n")).otherwise(F.col("text")))
+            .select(*others, F.greatest(F.coalesce(F.size("_lines"), F.lit(0)), F.lit(0)).cast("long").alias("n_lines"),
+                    F.greatest(F.coalesce(F.size("_gone"), F.lit(0)), F.lit(0)).cast("long").alias("n_removed")))

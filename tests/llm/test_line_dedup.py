@@ -7,16 +7,21 @@ import random
 from dimflow.llm import line_dedup
 
 
+def telling(text: str | None) -> list[tuple[int, str]]:
+    """Lines with a letter or digit, and where they stand."""
+    return [(k, line) for k, line in enumerate((text or "").split("\n")) if any(c.isalnum() for c in line)]
+
+
 def runs(text: str | None, window: int) -> list[tuple[int, tuple]]:
     """Start and lines of each run: of ``window`` lines, of fewer with 50 words, or a whole shorter text."""
-    lines = (text or "").split("\n")
+    lines = [line for _, line in telling(text)]
     found = [(at, tuple(lines[at:at + size])) for size in range(1, window + 1) for at in range(len(lines) - size + 1)]
     return [(at, run) for at, run in found
-            if len(run) == window or len(" ".join(run).split()) >= 50 or (len(run) == len(lines) and text)]
+            if len(run) == window or len(" ".join(run).split()) >= 50 or len(run) == len(lines)]
 
 
 def brute_force(docs: list[tuple], window: int) -> list[str | None]:
-    """Drop each line of a run that equals an earlier one, apart from it."""
+    """Drop each line of a run that equals an earlier one, apart from it, and what stands between these lines."""
     order = sorted(range(len(docs)), key=lambda k: (docs[k][0] is None, docs[k][0] or 0))
     first: dict[tuple, tuple[int, int]] = {}
     for k in order:
@@ -25,10 +30,11 @@ def brute_force(docs: list[tuple], window: int) -> list[str | None]:
     out = []
     for k, (_, text) in enumerate(docs):
         gone: set[int] = set()
+        places = [at for at, _ in telling(text)]
         for at, run in runs(text, window):
             doc, start = first[run]
             if doc != k or at >= start + len(run):
-                gone |= set(range(at, at + len(run)))
+                gone |= set(range(places[at], places[at + len(run) - 1] + 1))
         out.append(text if not gone else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
     return out
 
@@ -42,6 +48,8 @@ def test_equals_brute_force(spark):
         if k % 3:
             at, start = rng.randrange(len(lines)), rng.randrange(9)
             lines[at:at] = shared[start:start + rng.randrange(1, 7)]
+        for _ in range(rng.randrange(4)):  # anywhere, within shared runs too
+            lines.insert(rng.randrange(len(lines) + 1), rng.choice(["", "", "---", "}"]))
         docs.append((k, "\n".join(lines)))
     docs += [(900, None), (901, ""), (902, "\n" * 9), (903, "same\n" * 20), (904, docs[4][1]), (None, docs[7][1]),
              (905, "\n".join(str(k) for k in range(5000)))]
@@ -52,8 +60,8 @@ def test_equals_brute_force(spark):
     assert [got[k]["text"] for k in range(len(docs))] == brute_force(docs, 3)
     assert all((r["n_removed"] == 0) == (r["text"] == docs[k][1]) for k, r in got.items())
     assert sum(r["n_removed"] for r in got.values()) > 100
-    kept = {line for r in got.values() for line in (r["text"] or "").split("\n")}
-    assert {line for _, text in docs for line in (text or "").split("\n")} <= kept | {""}
+    kept = {line for r in got.values() for _, line in telling(r["text"])}
+    assert {line for _, text in docs for _, line in telling(text)} == kept
 
 
 def test_rows_with_one_id_and_empty_table(spark):
@@ -73,3 +81,9 @@ def test_long_lines_and_short_texts(spark):
     assert [left[k]["text"] for k, _ in docs] == brute_force(docs, 3) == [
         docs[0][1], "three\nfour\nfive", "six", docs[3][1], "short\ntext", "", "short", "", ""]
     assert [left[k]["n_removed"] for k, _ in docs] == [0, 1, 2, 0, 0, 2, 0, 0, 0]
+
+
+def test_headings_between_blank_lines_stay(spark):
+    texts = ["Alpha text\n\nReferences\n\nfirst end", "Beta text\n\nReferences\n\nsecond end", "x\n\n\n\ny", "z\n\n\n\nw", "}\n}\n}", "}\n}\n}"]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["text"] for r in left.orderBy("doc_id").collect()] == texts
