@@ -1,21 +1,25 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that
-tell the labels apart. Examples lie in an inverted index whose posting lists
-are cut into blocks with the largest weight of each, so that a search skips
-every block that can't reach the neighbours found so far; the neighbours are
-exact. They vote with their cosine as weight. Votes are scaled to how often
-each label occurs, so a score estimates the share of toxic texts among texts
-like this one.
+Texts are compared by the cosine of their TF-IDF vectors over all terms of the
+examples. A term weighs more, the more its share differs between toxic and clean
+examples, so that a few insults outweigh what else two texts have in common,
+rare ones too.
+
+Examples lie in an inverted index whose posting lists are cut into blocks with
+the largest weight of each. A search looks into the most promising blocks, then
+into those that can still beat what it found; the neighbours are exact. They
+vote with their cosine as weight. A part of the labelled sample stays outside
+the index and shows what a vote is worth, so a score estimates how likely a text
+like this one is toxic.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -26,175 +30,229 @@ from dimflow.llm.common import labelled_sample
 
 terms_of = re.compile(r"[^\W\d_]+").findall
 POSTING_BLOCK = 64
-#: Terms need this chi-square value, also as a share of the examples, and this many different words before them in
-#: toxic texts. The share keeps common words out, whose slight differences turn significant in a large sample.
-LEAST_CHI_SQUARE = 30.0
-LEAST_EFFECT = 0.01
-LEAST_CONTEXTS = 8
+FIRST_BLOCKS = 4
+#: Examples that a term's shares start from, so that a single occurrence tells little.
+PRIOR_EXAMPLES = 3.0
+#: Every fourth example is held back from the index to calibrate votes.
+CALIBRATION = 4
+#: Votes of either label that each text starts with, of about one cosine in all when there are none.
+START_VOTES = 1e-4
+#: Texts up to this length serve as examples, which bounds the index.
+LONGEST_EXAMPLE = 100_000
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All whole numbers of several ranges in a row, and the range that each comes from."""
+    sizes = ends - starts
+    own = np.repeat(np.arange(len(starts)), sizes)
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), own
 
 
 class BlockMaxIndex:
     """Finds the examples with the largest cosine by a block-max inverted index."""
 
-    def __init__(self, vectors: list[dict[int, float]], terms: int):
-        """``vectors`` are unit vectors as weights by term number."""
-        # Examples with the same strongest terms share blocks, which keeps the blocks' bounds tight.
-        self.order = sorted(range(len(vectors)), key=lambda k: sorted(vectors[k], key=lambda t: -vectors[k][t]))
-        blocks = -(-len(vectors) // POSTING_BLOCK)
-        self.postings = np.zeros((blocks, terms, POSTING_BLOCK))
-        for place, k in enumerate(self.order):
-            block, column = divmod(place, POSTING_BLOCK)
-            self.postings[block, list(vectors[k]), column] = list(vectors[k].values())
-        self.largest = self.postings.max(axis=2).T
-
-    def nearest(self, vector: dict[int, float], k: int) -> list[tuple[int, float]]:
+    def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_examples: int, n_terms: int):
+        """One posting for each example and term; the weights of an example are a unit vector."""
+        # Examples with the same strongest term share blocks, which keeps the blocks' bounds tight.
+        strongest = np.full(n_examples, n_terms)
+        by_weight = np.lexsort((weights, examples))
+        strongest[examples[by_weight]] = terms[by_weight]
+        self.order = np.argsort(strongest, kind="stable")
+        place = np.empty(n_examples, np.int64)
+        place[self.order] = np.arange(n_examples)
+        self.blocks = -(-n_examples // POSTING_BLOCK)
+        by_term = np.lexsort((place[examples], terms))
+        self.place, self.weight = place[examples][by_term].astype(np.int32), weights[by_term]
+        own = terms[by_term].astype(np.int64) * self.blocks + self.place // POSTING_BLOCK
+        self.start = np.flatnonzero(np.diff(own, prepend=-1))  # of each block of a posting list
+        self.end = np.append(self.start[1:], len(own))
+        self.block = (own[self.start] % self.blocks).astype(np.int32) if len(own) else np.empty(0, np.int32)
+        self.largest = np.maximum.reduceat(self.weight, self.start) if len(own) else np.empty(0)
+        self.list = np.searchsorted(own[self.start] // max(self.blocks, 1), np.arange(n_terms + 1))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the largest positive cosine and that cosine; ties go to the smaller number."""
-        terms, weights = list(vector), np.array(list(vector.values()))
-        bounds = weights @ self.largest[terms]
-        best: list[tuple[int, float]] = []
-        least = 0.0  # what an example needs to be among the best
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or bounds[block] < least:
-                break
-            cosines = weights @ self.postings[block, terms]
-            found = np.flatnonzero((cosines > 0) & (cosines >= least)).tolist()
-            if found:
-                first = block * POSTING_BLOCK
-                best += [(self.order[first + p], cosines[p]) for p in found]
-                best = sorted(best, key=lambda found: (-round(found[1], 12), found[0]))[:k]
-                least = best[-1][1] - 1e-11 if len(best) == k else 0.0
-        return best
+        parts, own = ranges(self.list[terms], self.list[terms + 1])
+        bounds = np.bincount(self.block[parts], weights[own] * self.largest[parts], self.blocks)
+        cosines = np.zeros(self.blocks * POSTING_BLOCK)
+
+        def look(blocks: np.ndarray) -> None:
+            chosen = blocks[self.block[parts]]
+            postings, part = ranges(self.start[parts[chosen]], self.end[parts[chosen]])
+            cosines[:] += np.bincount(self.place[postings], weights[own[chosen]][part] * self.weight[postings], len(cosines))
+
+        first = np.zeros(self.blocks, bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        look(first)
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        look(~first & (bounds > 0) & (bounds >= least - 1e-9))
+        found = np.flatnonzero(cosines > 0)
+        if len(found) > k:
+            found = found[cosines[found] >= np.partition(cosines[found], -k)[-k] - 1e-11]
+        numbers, cosines = self.order[found], cosines[found]
+        best = np.lexsort((numbers, -np.round(cosines, 12)))[:k]
+        return numbers[best], cosines[best]
 
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples over the telling terms."""
+    """Labelled examples, the weights of their terms, and what votes are worth."""
 
-    idf: dict[str, float]
-    vectors: list[dict[int, float]]
+    terms: dict[str, int]
+    weights: np.ndarray  # of each term
+    postings: tuple[np.ndarray, np.ndarray, np.ndarray]
     toxic: np.ndarray
     example_ids: list[int]
-    votes: tuple[float, float]  # of a clean and a toxic example
-    without: float  # score of texts without telling terms
+    slope: float = 1.0
+    shift: float = 0.0
 
-    def vector(self, text: str | None) -> dict[int, float]:
-        return unit_vector(Counter(t for t in terms_of((text or "").lower()) if t in self.idf), self.idf)
+    def index(self) -> BlockMaxIndex:
+        return BlockMaxIndex(*self.postings, len(self.toxic), len(self.terms))
 
+    def vote(self, index: BlockMaxIndex, text: str | None, k: int) -> tuple[float, list[int]]:
+        """Log-odds of a toxic text by the neighbours' votes, if both labels were as frequent, and the nearest examples' ids."""
+        near, cosines = index.nearest(*vector(text, self.terms, self.weights), k)
+        number = max(self.toxic.sum(), 1), max((1 - self.toxic).sum(), 1)
+        toxic, clean = (cosines @ side[near] / n * len(self.toxic) / 2 + START_VOTES
+                        for side, n in zip((self.toxic, 1 - self.toxic), number))
+        return math.log(toxic / clean), [self.example_ids[n] for n in near[:3]]
 
-def unit_vector(counts: Counter, idf: dict[str, float]) -> dict[int, float]:
-    """TF-IDF weights by term number, scaled to length 1; empty without terms."""
-    if not counts:
-        return {}
-    numbers = {term: k for k, term in enumerate(idf)}
-    weights = {numbers[t]: (1 + math.log(n)) * idf[t] for t, n in counts.items()}
-    norm = math.sqrt(sum(w * w for w in weights.values()))
-    return {t: w / norm for t, w in weights.items()}
+    def score(self, vote: float) -> float:
+        return 1 / (1 + math.exp(-min(max(self.slope * vote + self.shift, -50), 50)))
 
 
-def telling_terms(sample: DataFrame, most: int) -> list[str]:
-    """The terms whose presence tells toxic from clean examples best, by chi-square.
+def counted(text: str | None, terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the known terms in a text, and how often each occurs."""
+    found = terms_of((text or "").lower())
+    numbers, times = np.unique(np.fromiter(map(terms.get, found, repeat(-1)), np.int64, len(found)), return_counts=True)
+    return (numbers[1:], times[1:]) if len(numbers) and numbers[0] < 0 else (numbers, times)
 
-    A term must follow many different words in toxic texts: in copies of one
-    text it follows always the same.
-    """
 
-    def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for text, toxic in zip(rows["text"], rows["label"]):
-                found = terms_of((text or "").lower())
-                pairs = dict(zip(found, ["", *found]))  # a term with one of the words before it
-                if pairs:
-                    yield pd.DataFrame({"term": list(pairs), "before": list(pairs.values()), "toxic": int(toxic)})
-
-    sizes = {int(r["label"]): r["count"] for r in sample.groupBy("label").count().collect()}
-    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
-    if not clean or not toxic:
-        return []
-    held = sample.mapInPandas(terms, "term string, before string, toxic int").groupBy("term").agg(
-        F.sum("toxic").cast("double").alias("t"), F.sum(1 - F.col("toxic")).cast("double").alias("c"),
-        F.countDistinct(F.when(F.col("toxic") == 1, F.col("before"))).alias("contexts"))
-    t, c, n = F.col("t"), F.col("c"), float(clean + toxic)
-    chi_square = (n * F.pow(t * (clean - c) - c * (toxic - t), 2)
-                  / (toxic * float(clean) * (t + c) * F.greatest(n - t - c, F.lit(1.0))))
-    found = (held.filter(F.col("contexts") >= LEAST_CONTEXTS).filter(t / toxic > c / clean)
-             .withColumn("x", chi_square).filter(F.col("x") >= max(LEAST_CHI_SQUARE, LEAST_EFFECT * n))
-             .orderBy(F.desc("x"), "term").limit(most).select("term").collect())
-    return sorted(r["term"] for r in found)
-
-
-def document_frequencies(docs: DataFrame, terms: list[str]) -> tuple[int, dict[str, int]]:
+def vector(text: str | None, terms: dict[str, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted TF-IDF values of a text's known terms, scaled to length 1."""
+    numbers, times = counted(text, terms)
+    values = (1 + np.log(times)) * weights[numbers]
+    length = math.sqrt(values @ values)
+    return numbers, values / length if length else values
+
+
+def leanings(texts: list[str], toxic: np.ndarray, terms: dict[str, int]) -> np.ndarray:
+    """How far each term's share differs between toxic and clean texts: its log ratio, squared.
+
+    A term counts once for each different word that it follows, at most once a
+    text: in copies of one text it always follows the same.
+    """
+    held = []
+    for text, label in zip(texts, toxic):
+        numbers = np.fromiter(map(terms.__getitem__, terms_of(text.lower())), np.int64)
+        own, at = np.unique(numbers, return_index=True)
+        held.append(np.stack((np.full(len(own), int(label)), own, np.append(-1, numbers)[at])))
+    label, term, before = np.concatenate(held, axis=1) if held else np.empty((3, 0), np.int64)
+    distinct = np.unique((label * len(terms) + term) * (len(terms) + 1) + before + 1) // (len(terms) + 1)
+    times = np.bincount(distinct, minlength=2 * len(terms)).reshape(2, -1)
+    sizes = np.array([[(toxic == 0).sum()], [(toxic == 1).sum()]])
+    expected = PRIOR_EXAMPLES * sizes / max(len(texts), 1)
+    shares = np.log((times + expected) / (sizes + PRIOR_EXAMPLES))
+    return (shares[1] - shares[0]) ** 2
+
+
+def document_frequencies(docs: DataFrame, terms: dict[str, int]) -> tuple[int, np.ndarray]:
     """The number of all documents, and of those that hold each of the terms."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)  # bounded by the examples
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted, held = set(terms), Counter()
+        held = np.zeros(len(shared.value) + 1, np.int64)
         for rows in batches:
-            held[""] += len(rows)
+            held[-1] += len(rows)
             for text in rows["text"]:
-                held.update(wanted.intersection(terms_of((text or "").lower())))
-        yield pd.DataFrame({"term": list(held), "n": list(held.values())}).astype({"n": "int64"})
+                held[counted(text, shared.value)[0]] += 1
+        found = np.flatnonzero(held)
+        yield pd.DataFrame({"term": found, "n": held[found]})
 
-    counts = {r["term"]: r["n"] for r in docs.select("text").mapInPandas(count, "term string, n long")
-              .groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    return counts.pop("", 0), counts
+    counts = docs.select("text").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    held = np.zeros(len(terms) + 1, np.int64)
+    held[counts["term"].to_numpy()] = counts["n"]
+    return int(held[-1]), held[:-1]
 
 
-def train(docs: DataFrame, labels: DataFrame, examples: int = 4000, terms: int = 256) -> ToxicityModel:
-    """A model from at most ``examples`` documents of each label and ``terms`` telling terms.
+def calibrated(votes: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, float]:
+    """Slope and shift that turn votes into log-odds, by logistic regression.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Document frequencies are
-    those in all of ``docs``. Null labels and ids teach nothing. Without
-    examples of both labels every score is the share of toxic ones.
+    Starts from slope 1 and the odds of all labelled rows (``share`` of toxic
+    ones), which few examples can't move far. Examples count by how frequent
+    their label is.
+    """
+    start = np.array([1.0, math.log(share / (1 - share))])
+    at, x = start.copy(), np.stack((votes, np.ones(len(votes))), axis=1)
+    number = np.array([max((toxic == 0).sum(), 1), max((toxic == 1).sum(), 1)])
+    weight = (np.array([1 - share, share]) / number)[toxic.astype(int)] * len(votes)
+    loss = lambda at: weight @ np.logaddexp(0, (1 - 2 * toxic) * (x @ at)) + ((at - start) ** 2).sum() / 2
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ at, -50, 50)))
+        gradient = x.T @ (weight * (p - toxic)) + at - start
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(2), gradient)
+        while loss(at - step) > loss(at) + 1e-12:  # a full step can go too far
+            step /= 2
+        at = at - step
+        if abs(step).max() < 1e-9:
+            break
+    return float(max(at[0], 0.1)), float(at[1])  # more toxic votes never lower a score
+
+
+def train(docs: DataFrame, labels: DataFrame, examples: int = 4000, neighbours: int = 25) -> ToxicityModel:
+    """A model from at most ``examples`` documents of each label, of up to ``LONGEST_EXAMPLE`` characters.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). All terms of the examples
+    are used; their document frequencies are those in all of ``docs``. Null
+    labels and ids teach nothing; equal rows count as often as they stand.
+    Without examples of both labels, or for an empty table, every score is the
+    share of toxic ones.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).filter("label in (0, 1)")
     sizes = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
-    sample = labelled_sample(docs, marked, examples)
-    chosen = telling_terms(sample, terms)
-    total, held = document_frequencies(docs, chosen) if chosen else (0, {})
-    idf = {t: math.log((1 + total) / (1 + held.get(t, 0))) + 1 for t in chosen}
-
-    def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = [Counter(t for t in terms_of((text or "").lower()) if t in idf) for text in rows["text"]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "label": rows["label"], "held": found})
-
-    rows = sorted(sample.mapInPandas(count_terms, "doc_id long, label int, held map<string,int>").collect())
-    toxic = np.array([r["label"] for r in rows], float)
-    number = [max((toxic == y).sum(), 1) for y in (0, 1)]
-    votes = tuple(sizes.get(y, 0) / number[y] for y in (0, 1))
-    vectors = [unit_vector(Counter(r["held"]), idf) for r in rows]
-    weight = np.where(toxic == 1, votes[1], votes[0]) if len(rows) else np.zeros(0)
-    bare = np.array([not v for v in vectors], bool)
-    without = float((weight * toxic)[bare].sum() / weight[bare].sum()) if bare.any() else 0.0
-    telling = np.flatnonzero(~bare)
-    return ToxicityModel(idf, [vectors[k] for k in telling], toxic[telling],
-                         [rows[k]["doc_id"] for k in telling], votes, without)
+    short = docs.filter(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_EXAMPLE)
+    sample = labelled_sample(short, marked, examples).toPandas().sort_values("doc_id", ignore_index=True)  # bounded
+    sample["text"] = sample["text"].fillna("")
+    labelled = sum(sizes.values())
+    share = min(max(sizes.get(1, 0) / labelled if labelled else 0.0, 1e-9), 1 - 1e-9)
+    if sample["label"].nunique() < 2:
+        return ToxicityModel({}, np.empty(0), (np.empty(0, int),) * 3, np.empty(0), [], 1.0, math.log(share / (1 - share)))
+
+    place = sample.groupby("label").cumcount()
+    held_back = (place % CALIBRATION == CALIBRATION - 1).to_numpy()
+    own, rest = sample[~held_back], sample[held_back]
+    texts, toxic = own["text"].to_list(), own["label"].to_numpy(float)
+    terms: dict[str, int] = {}
+    for text in texts:
+        for term in terms_of(text.lower()):
+            terms.setdefault(term, len(terms))
+    total, held = document_frequencies(docs, terms)
+    weights = (np.log((1 + total) / (1 + held)) + 1) * leanings(texts, toxic, terms)
+    vectors = [vector(text, terms, weights) for text in texts]
+    postings = (np.repeat(np.arange(len(texts)), [len(t) for t, _ in vectors]),
+                np.concatenate([t for t, _ in vectors]), np.concatenate([w for _, w in vectors]))
+    model = ToxicityModel(terms, weights, postings, toxic, own["doc_id"].to_list())
+    index = model.index()
+    votes = np.array([model.vote(index, text, neighbours)[0] for text in rest["text"]])
+    model.slope, model.shift = calibrated(votes, rest["label"].to_numpy(float), share)
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, neighbours: int = 25) -> DataFrame:
     """Documents with their toxicity ``score`` (0 to 1) and ``evidence``, the ids of the three nearest examples.
 
-    Scores depend on the whole text alone. Texts without telling terms, null
-    and empty ones too, get the share of toxic examples among such texts, and
-    no evidence. Columns named like the new ones are replaced.
+    Scores depend on the whole text alone, so equal texts score the same. Texts
+    without a known term, null and empty ones too, get about the share of toxic
+    texts, and no evidence. Columns named like the new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the examples and terms
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the examples
 
     def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        index = BlockMaxIndex(model.vectors, len(model.idf))
+        index = model.index()
         for texts in batches:
-            scores, evidence = [], []
-            for text in texts:
-                vector = model.vector(text)
-                near = index.nearest(vector, neighbours) if vector and model.vectors else []
-                if near:
-                    numbers, cosines = (np.array(side) for side in zip(*near))
-                    weight = cosines * np.where(model.toxic[numbers] == 1, model.votes[1], model.votes[0])
-                    scores.append(float((weight * model.toxic[numbers]).sum() / weight.sum()))
-                else:
-                    scores.append(model.without)
-                evidence.append([model.example_ids[k] for k, _ in near[:3]])
-            yield pd.DataFrame({"score": scores, "evidence": evidence})
+            votes = [model.vote(index, text, neighbours) for text in texts]
+            yield pd.DataFrame({"score": [model.score(vote) for vote, _ in votes], "evidence": [near for _, near in votes]})
 
     rated = F.pandas_udf(rate, "score double, evidence array<long>")(F.col("text"))
     others = [c for c in docs.columns if c not in ("score", "evidence")]
