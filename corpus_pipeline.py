@@ -2,7 +2,8 @@
 
 Toxic documents go, repeated runs of lines are cut out, one document of each
 group of near-duplicates stays, sources are mixed to their weights, and the
-mix is encoded. Each stage works on all that the one before kept.
+mix is encoded. Each stage works on all that the one before kept, and an empty
+table passes through all of them.
 """
 
 from __future__ import annotations
@@ -16,30 +17,45 @@ from dimflow.llm.common import stored, table
 TOXIC_SCORE = 0.7
 
 
+def aside(docs: DataFrame, *used: str) -> DataFrame:
+    """Documents with the columns a stage uses; the others wait in one column, where no operator's columns replace them."""
+    return docs.select(*used, F.struct(F.lit(1).alias("_"), *[c for c in docs.columns if c not in used]).alias("_aside"))
+
+
+def whole(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns again, after :func:`aside`."""
+    waiting = docs.schema["_aside"].dataType.names
+    return docs.select(*[F.col(f"_aside.`{c}`") if c in waiting else F.col(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the limit."""
+    """Documents whose toxicity score stays below the limit; null and empty texts stay, repeated rows stay or go together."""
     model = toxicity.train(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).filter(F.col("score") < TOXIC_SCORE).select(*docs.columns)
+    return whole(toxicity.score(aside(docs, "doc_id", "text"), model).filter(F.col("score") < TOXIC_SCORE), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier run; ``n_chars`` follows, documents left empty go."""
-    left = line_dedup.drop_repeated_lines(docs).filter("n_removed = 0 or text <> ''")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Documents without lines that repeat an earlier run; ``n_chars`` follows, documents left empty go.
+
+    Null texts stay, and so do those that were empty before.
+    """
+    left = whole(line_dedup.drop_repeated_lines(aside(docs, "doc_id", "text")).filter("n_removed = 0 or text <> ''"), docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose fingerprints are linked."""
-    return simhash.keep_one(docs, shingle=4, radius=4)
+    """One document of each group whose fingerprints are linked; null and empty texts are one such group."""
+    return whole(simhash.keep_one(aside(docs, "doc_id", "text"), shingle=4, radius=4), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix of all sources, in which documents stand as often as they are taken."""
-    return mixing.repeat(mixing.mix(docs, weight=mixing.text_quality(F.col("text")))).select(*docs.columns)
+    """The mix of all sources, in which documents stand as often as they are taken; texts without words add nothing to it."""
+    mixed = mixing.mix(aside(docs, "doc_id", "text", "source"), weight=mixing.text_quality(F.col("text")))
+    return whole(mixing.repeat(mixed), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the mix, packed as little-endian unsigned 32-bit integers."""
+    """Token ids of the mix, packed as little-endian unsigned 32-bit integers; none for null and empty texts."""
     return bpe.encode(docs, bpe.read_ranks()).select("doc_id", "source", "n_tokens", "tokens")
 
 
