@@ -20,6 +20,8 @@ broadcast, so such a line doesn't fill one task either.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,15 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, also where ``use`` needs it for each element of an array.
+
+    A named column would not do: Spark may put its expression in the place of
+    the name, for example to filter rows earlier.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def telling(line: Column) -> Column:
     """The line has a letter or a digit."""
     return line.rlike(r"[\p{L}\p{N}]")
@@ -114,18 +125,22 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """
     removed = repeated_runs(docs, window).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_set(F.struct("start", "size")).alias("_runs"))
-    lines = F.col("_lines")
-    numbers = F.sequence(F.lit(1), F.size(lines))
-    told = F.filter(numbers, lambda k: telling(F.get(lines, k - 1)))
-    gone = F.array_distinct(F.flatten(F.transform("_runs", lambda run: F.sequence(
-        F.get("_told", run["start"] - 1), F.get("_told", run["start"] + run["size"] - 2)))))
-    kept = F.transform(F.array_except(numbers, F.col("_gone")), lambda k: F.get(lines, k - 1))
+
+    def left(lines: Column) -> Column:
+        """What is left of a text with repeats."""
+        numbers = F.sequence(F.lit(1), F.size(lines))
+        told = F.filter(numbers, lambda k: telling(F.get(lines, k - 1)))
+        gone = once(told, lambda told: F.array_distinct(F.flatten(F.transform("_runs", lambda run: F.sequence(
+            F.get(told, run["start"] - 1), F.get(told, run["start"] + run["size"] - 2))))))
+        return once(gone, lambda gone: F.struct(
+            F.array_join(F.transform(F.array_except(numbers, gone), lambda k: F.get(lines, k - 1)), "\n").alias("text"),
+            F.size(lines).cast("long").alias("n_lines"), F.size(gone).cast("long").alias("n_removed")))
+
+    lines = lines_of(F.col("text"))
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long")
+    as_before = F.struct("text", n_lines.alias("n_lines"), F.lit(0).cast("long").alias("n_removed"))
     others = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    touched = F.col("_runs").isNotNull()
     return (docs.select(*others).withColumn("_text_key", text_key(F.col("text")))
             .join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
-            .withColumn("_lines", lines_of(F.col("text")))
-            .withColumn("_told", F.when(touched, told)).withColumn("_gone", F.when(touched, gone))
-            .withColumn("text", F.when(touched, F.array_join(kept, "\n")).otherwise(F.col("text")))
-            .select(*others, F.greatest(F.coalesce(F.size("_lines"), F.lit(0)), F.lit(0)).cast("long").alias("n_lines"),
-                    F.greatest(F.coalesce(F.size("_gone"), F.lit(0)), F.lit(0)).cast("long").alias("n_removed")))
+            .withColumn("_left", F.when(F.col("_runs").isNull(), as_before).otherwise(once(lines, left)))
+            .select(*["_left.text" if c == "text" else c for c in others], "_left.n_lines", "_left.n_removed"))

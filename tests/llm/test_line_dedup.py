@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
+
+from pyspark.sql import functions as F
 
 from dimflow.llm import line_dedup
 
@@ -87,3 +90,12 @@ def test_headings_between_blank_lines_stay(spark):
     texts = ["Alpha text\n\nReferences\n\nfirst end", "Beta text\n\nReferences\n\nsecond end", "x\n\n\n\ny", "z\n\n\n\nw", "}\n}\n}", "}\n}\n}"]
     left = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert [r["text"] for r in left.orderBy("doc_id").collect()] == texts
+
+
+def test_long_repeated_texts_take_linear_time_behind_a_filter(spark):
+    text = "\n".join(f"line {k}" for k in range(6000))
+    docs = spark.createDataFrame([(k, f"{k} first\n{text}") for k in range(3)], "doc_id long, text string")
+    start = time.monotonic()
+    left = line_dedup.drop_repeated_lines(docs).filter("n_removed = 0 or text <> ''").withColumn("n", F.length("text"))
+    assert {r["doc_id"]: r["n_removed"] for r in left.collect()} == {0: 0, 1: 6000, 2: 6000}
+    assert time.monotonic() - start < 60
