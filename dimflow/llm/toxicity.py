@@ -31,6 +31,8 @@ from dimflow.llm.common import labelled_sample
 terms_of = re.compile(r"[^\W\d_]+").findall
 POSTING_BLOCK = 64
 FIRST_BLOCKS = 4
+#: Cosine that the weakest terms of a text may add up to, to be looked at for few examples only.
+SLACK = 0.01
 #: Examples that a term's shares start from, so that a single occurrence tells little.
 PRIOR_EXAMPLES = 3.0
 #: Every fourth example is held back from the index to calibrate votes.
@@ -61,6 +63,12 @@ class BlockMaxIndex:
         place = np.empty(n_examples, np.int64)
         place[self.order] = np.arange(n_examples)
         self.blocks = -(-n_examples // POSTING_BLOCK)
+        by_example = np.argsort(examples, kind="stable")
+        self.own_term, self.own_weight = terms[by_example], weights[by_example]
+        self.example = np.searchsorted(examples[by_example], np.arange(n_examples + 1))
+        self.most = np.zeros(n_terms)
+        np.maximum.at(self.most, terms, weights)
+        self.asked = np.zeros(n_terms)  # weights of the text just searched for
         by_term = np.lexsort((place[examples], terms))
         self.place, self.weight = place[examples][by_term].astype(np.int32), weights[by_term]
         own = terms[by_term].astype(np.int64) * self.blocks + self.place // POSTING_BLOCK
@@ -70,28 +78,43 @@ class BlockMaxIndex:
         self.largest = np.maximum.reduceat(self.weight, self.start) if len(own) else np.empty(0)
         self.list = np.searchsorted(own[self.start] // max(self.blocks, 1), np.arange(n_terms + 1))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the largest positive cosine and that cosine; ties go to the smaller number."""
-        parts, own = ranges(self.list[terms], self.list[terms + 1])
-        bounds = np.bincount(self.block[parts], weights[own] * self.largest[parts], self.blocks)
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, slack: float = SLACK) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples with the largest positive cosine and that cosine; ties go to the smaller number.
+
+        Terms that together can't add more than ``slack`` to a cosine are left
+        to the end, when few examples can still be among the best.
+        """
+        most = weights * self.most[terms]
+        order = np.argsort(most)
+        strong = order[np.cumsum(most[order]) > slack]
+        parts, own = ranges(self.list[terms[strong]], self.list[terms[strong] + 1])
+        by = weights[strong][own]
+        blocks = self.block[parts]
+        bounds = np.bincount(blocks, by * self.largest[parts], self.blocks) + slack
         cosines = np.zeros(self.blocks * POSTING_BLOCK)
 
-        def look(blocks: np.ndarray) -> None:
-            chosen = blocks[self.block[parts]]
+        def look(chosen: np.ndarray, least: float) -> float:
+            """Add up the postings in these blocks; the least cosine that can still count."""
+            chosen = np.flatnonzero(chosen[blocks])
             postings, part = ranges(self.start[parts[chosen]], self.end[parts[chosen]])
-            cosines[:] += np.bincount(self.place[postings], weights[own[chosen]][part] * self.weight[postings], len(cosines))
+            np.add(cosines, np.bincount(self.place[postings], by[chosen][part] * self.weight[postings], len(cosines)), out=cosines)
+            good = cosines[cosines > least]
+            return np.partition(good, -k)[-k] if len(good) >= k else least
 
         first = np.zeros(self.blocks, bool)
         first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        look(first)
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-        look(~first & (bounds > 0) & (bounds >= least - 1e-9))
-        found = np.flatnonzero(cosines > 0)
-        if len(found) > k:
-            found = found[cosines[found] >= np.partition(cosines[found], -k)[-k] - 1e-11]
-        numbers, cosines = self.order[found], cosines[found]
-        best = np.lexsort((numbers, -np.round(cosines, 12)))[:k]
-        return numbers[best], cosines[best]
+        least = look(first, 0.0)
+        least = look(~first & (bounds >= least - 1e-9), least)
+        if slack and least <= slack:  # examples without any of the strong terms could count
+            return self.nearest(terms, weights, k, 0.0)
+        found = self.order[np.flatnonzero((cosines > 0) & (cosines >= least - slack - 1e-9))]
+        asked = self.asked
+        asked[terms] = weights
+        postings, part = ranges(self.example[found], self.example[found + 1])
+        cosines = np.bincount(part, asked[self.own_term[postings]] * self.own_weight[postings], len(found))
+        asked[terms] = 0
+        best = np.lexsort((found, -np.round(cosines, 12)))[:k]
+        return found[best], cosines[best]
 
 
 @dataclass
@@ -137,7 +160,7 @@ def vector(text: str | None, terms: dict[str, int], weights: np.ndarray) -> tupl
 
 
 def leanings(texts: list[str], toxic: np.ndarray, terms: dict[str, int]) -> np.ndarray:
-    """How far each term's share differs between toxic and clean texts: its log ratio, squared.
+    """How far each term's share differs between toxic and clean texts: its log ratio, cubed.
 
     A term counts once for each different word that it follows, at most once a
     text: in copies of one text it always follows the same.
@@ -153,7 +176,7 @@ def leanings(texts: list[str], toxic: np.ndarray, terms: dict[str, int]) -> np.n
     sizes = np.array([[(toxic == 0).sum()], [(toxic == 1).sum()]])
     expected = PRIOR_EXAMPLES * sizes / max(len(texts), 1)
     shares = np.log((times + expected) / (sizes + PRIOR_EXAMPLES))
-    return (shares[1] - shares[0]) ** 2
+    return abs(shares[1] - shares[0]) ** 3
 
 
 def document_frequencies(docs: DataFrame, terms: dict[str, int]) -> tuple[int, np.ndarray]:
