@@ -437,6 +437,28 @@ def as_of(dim: DataFrame, spec: Scd2Spec, date: dt.date | str, end: str = "inclu
     return latest_per_key(valid, list(spec.keys), order)
 
 
+def repair_history(history: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """One unbroken timeline per key from a history with overlaps, gaps, wrong flags or repeated rows.
+
+    Of versions that start on the same day, the one with the highest load
+    sequence stays. A version ends the day before the next one starts. The last
+    one stays closed if it was closed on a possible day, else it is open.
+    Adds ``repaired``: whether the end or the flag differs from the stored row.
+    No row of a repaired history differs when it is repaired again.
+    """
+    stored = history.columns
+    kept = latest_per_key(history, [*spec.keys, spec.from_col], [F.col(spec.seq_col).desc()])
+    start, end, flag = F.col(spec.from_col), F.col(spec.to_col), F.col(spec.active_col)
+    following = F.lead(start).over(Window.partitionBy(*spec.keys).orderBy(start))
+    stays_closed = (flag == CLOSED) & (start <= end) & (end < _date(OPEN_END))
+    rows = kept.withColumn("_next", following).withColumn(
+        "_to", F.when(F.col("_next").isNotNull(), F.date_sub("_next", 1)).when(stays_closed, end).otherwise(_date(OPEN_END)))
+    rows = rows.withColumn("_flag", F.when(F.col("_to") == _date(OPEN_END), ACTIVE).otherwise(CLOSED))
+    rows = rows.withColumn("repaired", ~(end.eqNullSafe(F.col("_to")) & flag.eqNullSafe(F.col("_flag"))))
+    return with_row_hash(rows.withColumn(spec.to_col, F.col("_to")).withColumn(spec.active_col, F.col("_flag")),
+                         spec).select(*stored, "repaired")
+
+
 def split_expired(dim: DataFrame, spec: Scd2Spec, cutoff: dt.date | str) -> tuple[DataFrame, DataFrame]:
     """(archive, kept): closed versions that ended before ``cutoff``, and every other row."""
     expired = (F.col(spec.active_col) == CLOSED) & (F.col(spec.to_col) < _date(cutoff))

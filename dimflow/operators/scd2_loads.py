@@ -22,9 +22,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimflow.operators.dedup import latest_per_key
 from dimflow.operators.scd2 import (
     ACTIVE,
     OPEN_END,
@@ -38,6 +39,7 @@ from dimflow.operators.scd2 import (
     multi_active_keys,
     open_versions,
     rebuild_active,
+    repair_history,
     resolve_extract,
 )
 from dimflow.session import data_files
@@ -226,23 +228,57 @@ class TwoPartLoader(_Loader):
 class InsertOnlyLoader(_Loader):
     """An append-only history log: each load appends closures and new versions with its load_seq.
 
-    No row is ever rewritten. Load ``k`` is one partition ``load_seq=k`` of
-    the log, published by a single rename together with its load date.
+    No load rewrites a row. Load ``k`` is one partition ``load_seq=k`` of the
+    log, published by a single rename together with its load date.
+
+    :meth:`compact` replaces the rows of all loads so far by those that later
+    loads have not superseded. A load then reads the current versions of this
+    base and the rows appended since, but no closed version.
     """
 
+    CURRENT = "_is_current"
+
     def __init__(self, spark: SparkSession, root: str, spec: Scd2Spec, order_by: Sequence[Column]):
         super().__init__(spark, root, spec, order_by)
         self.seq = spec.seq_col or "load_seq"
         self.table = PartitionedAppendTable(spark, f"{self.root}/log", self.seq)
+        self.base = VersionedTable(spark, f"{self.root}/base")
 
     def applied(self) -> dict[int, str]:
         return {int(k): v for k, v in self.table.units().items()}
 
-    def read(self) -> DataFrame | None:
+    def read(self, only_current: bool = False) -> DataFrame | None:
+        """The log; with ``only_current`` without the base's closed versions, which no load needs."""
         if not self.table.unit_values():
             return None
         log = self.table.read()
-        return log.withColumn(self.seq, F.col(self.seq).cast("bigint"))
+        log = log.withColumn(self.seq, F.col(self.seq).cast("bigint"))
+        base = self.base.read()
+        if base is None:
+            return log
+        if only_current:
+            base = base.filter(self.CURRENT)
+        return base.drop(self.CURRENT).unionByName(log.filter(F.col(self.seq) > int(self.base.last_label())), True)
+
+    def compact(self) -> None:
+        """Drop the rows that later loads superseded: each version keeps its row with the highest load_seq.
+
+        The result replaces the log of all loads so far in one commit, from a
+        staged copy. The dropped rows' files are deleted if this object wrote
+        them. Compacting a compacted log changes nothing.
+        """
+        last = max(self.applied(), default=0)
+        if not last or self.base.last_label() == str(last):
+            return
+        of_key = Window.partitionBy(*self.spec.keys)
+        order = F.struct(self.seq, self.spec.from_col)
+        # by key first, so that the rows are shuffled once for both
+        marked = self.read().withColumn(self.CURRENT, order == F.max(order).over(of_key))
+        kept = latest_per_key(marked, [*self.spec.keys, self.spec.from_col], [F.col(self.seq).desc()])
+        self.base.commit(kept, str(last), partition_by=[self.CURRENT])
+        self.base.prune(1)
+        for seq in range(1, last + 1):
+            self.table.drop_rows(str(seq))
 
     def applied_labels(self) -> list[str]:
         return list(self.applied().values())
@@ -256,7 +292,7 @@ class InsertOnlyLoader(_Loader):
             return False
         load_seq = max(applied) + 1 if applied else 1
         src = self._resolve(load_date, extract, quarantine)
-        log = self.read()
+        log = self.read(only_current=True)
         if log is None:
             rows = insert_only_rows(None, src, self.spec, load_date, load_seq)
         else:
@@ -325,6 +361,22 @@ def apply_measured(loader: _Loader, load_date: dt.date | str, extract: DataFrame
     return LoadCost(before, dict(data_files(loader.spark, loader.root)), seconds)
 
 
+def repair_stored_history(history: VersionedTable, audit: VersionedTable, spec: Scd2Spec, label: str) -> None:
+    """Replace a damaged history by its repaired form (see :func:`dimflow.operators.scd2.repair_history`).
+
+    The stored form of every row that this changes or drops is kept in
+    ``audit`` first. Both are commits named ``label``, so a repair that was
+    stopped goes on where it was and a repeated one changes nothing.
+    """
+    if label in history.labels():
+        return
+    stored = history.read().drop("repaired")  # the mark of an earlier repair
+    repaired = repair_history(stored, spec)
+    if label not in audit.labels():
+        audit.commit(stored.dropDuplicates().exceptAll(repaired.drop("repaired")), label)
+    history.commit(repaired, label)
+
+
 def retain_history(history: VersionedTable, archive: PartitionedAppendTable, spec: Scd2Spec,
                    cutoff: dt.date | str) -> None:
     """Move versions closed before ``cutoff`` from ``history`` into ``archive``.

@@ -27,6 +27,7 @@ from dimflow.operators.scd2_loads import (
     apply_measured,
     extracts_by_date,
     iso_date,
+    repair_stored_history,
     retain_history,
 )
 from dimflow.operators.quality import validate_history, validate_keys
@@ -48,6 +49,7 @@ REPORTING_DATE = "2026-02-25"
 HISTORY_READ_DATE = "2025-06-30"
 RETENTION_CUTOFF = "2025-01-01"
 MISSED_EXTRACT = "2026-02-16"
+BROADCAST_LIMIT = 10 * 1024 * 1024
 MIGRATION_FROM, MIGRATION_TO = "2026-01-05", "2026-03-23"
 
 
@@ -125,6 +127,38 @@ def two_part_load(spark: SparkSession, data_dir: str, root: str | None = None) -
                     "closed_files_kept", "bytes_written"))
 
 
+def dimension_size_watch(spark: SparkSession, data_dir: str, root: str | None = None,
+                         limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Size of the stored dimension after every load, and the days until it outgrows what a join may broadcast.
+
+    The projection is a straight line from the first load to each later one.
+    Measurements are kept beside the dimension, so a run resumed in ``root``
+    reports the earlier loads too.
+    """
+    loader = TwoPartLoader(spark, root or new_run_dir(spark, "dimension-size"), ACCOUNT_SPEC, extract_order())
+    log = CommitLog(spark, f"{loader.root}/sizes")
+    known, measured = log.committed(), []
+    for load_date, extract in extracts_by_date(snapshots(spark, data_dir), SNAPSHOT_DATE):
+        label = iso_date(load_date)
+        loader.apply(load_date, extract)
+        if label not in known:
+            if loader.table.last_label() == label:
+                counts = loader.current().agg(F.count("*"), F.count_if(F.col("is_active") == scd2.ACTIVE)).first()
+                log.record(label, json.dumps([*counts, loader.table.stored_bytes()]))
+            else:  # loaded by a run that did not measure
+                log.record(label, json.dumps([None] * 3))
+            loader.table.prune()
+        measured.append((load_date, *json.loads(log.note(label))))
+    sizes = spark.createDataFrame(measured, "load_date date, versions long, active long, bytes long")
+    so_far = Window.orderBy("load_date")  # one row a load
+    days = F.date_diff("load_date", F.first("load_date").over(so_far))
+    grown = F.col("bytes") - F.first("bytes").over(so_far)
+    per_day, over = F.col("bytes_per_day"), F.col("over_limit")
+    return (sizes.withColumn("over_limit", F.col("bytes") > limit)
+            .withColumn("bytes_per_day", F.when(days > 0, grown / days))
+            .withColumn("days_to_limit", F.when(over, 0.0).when(per_day > 0, (limit - F.col("bytes")) / per_day)))
+
+
 def load_costs(spark: SparkSession, rows: DataFrame, extracts: dict[int, tuple[dt.date, DataFrame]],
                styles: tuple[str, ...] = ("merge", "insert_only", "snapshot")) -> DataFrame:
     """Time, files and bytes that one load costs in each style, for extracts with different shares of changed keys.
@@ -183,6 +217,17 @@ def insert_only_log(spark: SparkSession, data_dir: str, root: str | None = None)
     return loader.read().select(*ACCOUNT_DIM_COLUMNS, "load_seq")
 
 
+def compact_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The account log, compacted after the load of the reporting date and loaded on from there; ``root`` resumes a run."""
+    loader = InsertOnlyLoader(spark, root or new_run_dir(spark, "scd2-log-compact"), ACCOUNT_SPEC, extract_order())
+    extracts = extracts_by_date(snapshots(spark, data_dir), SNAPSHOT_DATE)
+    loader.load_all([e for e in extracts if e[0] <= day(REPORTING_DATE)])
+    if not loader.base.labels():
+        loader.compact()
+    loader.load_all(extracts)
+    return loader.read().select(*ACCOUNT_DIM_COLUMNS, "load_seq")
+
+
 def resolve_insert_only_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insert-only log resolved to one row per version; equals the merged dimension."""
     log = insert_only_log(spark, data_dir)
@@ -462,6 +507,15 @@ def history_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_history(table(spark, data_dir, "account_history"), HISTORY_SPEC)
 
 
+def repair_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored account history repaired into one unbroken timeline per account, with the rows it changed marked."""
+    run = new_run_dir(spark, "scd2-history-repair")
+    history = VersionedTable(spark, f"{run}/history")
+    history.commit(table(spark, data_dir, "account_history"), "stored")
+    repair_stored_history(history, VersionedTable(spark, f"{run}/audit"), HISTORY_SPEC, "repair")
+    return history.read().select(*HISTORY_COLUMNS, "repaired")
+
+
 def write_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each load style writes per extract date, to choose the style by churn.
 

@@ -122,6 +122,37 @@ FROM dim JOIN dates d ON d.snapshot_date = CAST(dim.effective_to + 1 AS DATE)
 WHERE dim.is_active = 'N'
 """
 
+# The same log, without the rows that loads up to the reporting date had superseded by then.
+COMPACTED_LOG_SQL = f"""
+WITH log AS ({INSERT_ONLY_LOG_SQL}),
+compacted AS (SELECT count(DISTINCT snapshot_date) AS loads FROM account_snapshots WHERE snapshot_date <= DATE '2026-02-25')
+SELECT log.* FROM log, compacted
+WHERE load_seq > loads OR NOT EXISTS (
+  SELECT 1 FROM log later WHERE later.account_id = log.account_id AND later.effective_from = log.effective_from
+                            AND later.load_seq > log.load_seq AND later.load_seq <= loads)
+"""
+
+REPAIRED_HISTORY_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (SELECT DISTINCT * FROM account_history) h
+  WHERE load_seq = (SELECT max(load_seq) FROM account_history o
+                    WHERE o.account_id = h.account_id AND o.effective_from = h.effective_from)),
+ends AS (
+  SELECT k.*, (SELECT min(n.effective_from) FROM kept n
+               WHERE n.account_id = k.account_id AND n.effective_from > k.effective_from) AS next_from,
+         is_active = 'N' AND effective_from <= effective_to AND effective_to < DATE '9999-12-31' AS ended
+  FROM kept k),
+repaired AS (
+  SELECT *, CAST(CASE WHEN next_from IS NOT NULL THEN next_from - 1 WHEN ended THEN effective_to
+                      ELSE DATE '9999-12-31' END AS DATE) AS new_to,
+         CASE WHEN next_from IS NOT NULL OR ended THEN 'N' ELSE 'Y' END AS new_flag
+  FROM ends)
+SELECT account_id, segment, account_name, city, {SAFE_SEGMENT_HASH} AS hash_val, effective_from,
+       new_to AS effective_to, new_flag AS is_active, load_seq,
+       new_to <> effective_to OR new_flag <> is_active AS repaired
+FROM repaired
+"""
+
 ROW_HASH_SQL = f"""
 SELECT snapshot_date, account_id, extracted_at, segment,
        {SAFE_SEGMENT_HASH} AS hash_safe, sha256(coalesce(segment, '')) AS hash_plain

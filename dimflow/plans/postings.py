@@ -10,12 +10,20 @@ that survives that key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.dedup import drop_exact_repeats, latest_per_key
 from dimflow.operators.joins import broadcast_if_small, salted_join, sized_join
-from dimflow.operators.profile import heavy_hitters, plan_salts, profile_keys, profile_keys_per, profile_partitions
+from dimflow.operators.profile import (
+    frequent_keys_trailing,
+    heavy_hitters,
+    plan_salts,
+    profile_keys,
+    profile_keys_per,
+    profile_partitions,
+    summarise_keys,
+)
 from dimflow.operators.quality import rule_rows, latest_runs, sla_report
 from dimflow.plans.common import (
     extract_order,
@@ -26,11 +34,14 @@ from dimflow.plans.common import (
     table,
     utc_date,
 )
+from dimflow.session import new_run_dir
+from dimflow.sources.tables import PartitionedAppendTable, partition_values
 
 POSTING_IDENTITY = ("posting_id", "source_seq")
 HOT_SHARE = 0.05
 ROWS_PER_TASK = 20_000
 MAX_SALTS = 64
+WATCH_DAYS = 7
 LATE_SECONDS = 3_600
 LOAD_SLA_SECONDS = 300
 ACCOUNT_TABLE_DATE = "2026-03-23"
@@ -140,6 +151,31 @@ def reconcile_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                     status.alias("status"))
 
 
+def reconciliation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each landed batch waited until it agreed with its manifest, and whether it agrees now.
+
+    Landed rows and manifests are summed up to one row per batch and moment
+    before they are put in order, so a batch's postings never meet in one task.
+    """
+    landed = (postings(spark, data_dir).select(*POSTING_IDENTITY, "batch_id", "loaded_at", "amount").distinct()
+              .groupBy("batch_id", F.col("loaded_at").alias("_at"))
+              .agg(F.count("*").alias("_rows"), F.sum("amount").alias("_amount")))
+    manifests = (table(spark, data_dir, "control_totals").groupBy("batch_id", F.col("sent_at").alias("_at"))
+                 .agg(F.max(F.struct("row_count", "amount_total")).alias("_declared")))  # equal moments are copies
+    up_to = Window.partitionBy("batch_id").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moments = landed.join(manifests, ["batch_id", "_at"], "full").select(
+        "batch_id", "_at", F.sum("_rows").over(up_to).alias("_rows"), F.sum("_amount").over(up_to).alias("_amount"),
+        F.last("_declared", ignorenulls=True).over(up_to).alias("_declared"),
+        F.max(F.when(F.col("_rows").isNotNull(), F.col("_at"))).over(up_to).alias("_landed_at"))
+    agrees = F.coalesce((F.col("_rows") == F.col("_declared.row_count"))
+                        & (F.col("_amount") == F.col("_declared.amount_total")), F.lit(False))
+    first = F.min(F.when(agrees, F.struct("_at", "_landed_at")))
+    return (moments.filter(F.col("_rows").isNotNull()).groupBy("batch_id")
+            .agg(first.alias("_first"), F.max_by(agrees, "_at").alias("reconciled_now"))
+            .select("batch_id", F.col("_first._at").alias("reconciled_at"),
+                    seconds_between(F.col("_first._at"), F.col("_first._landed_at")).alias("lag_seconds"), "reconciled_now"))
+
+
 def load_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load timeliness per job and business date against a 5-minute SLA."""
     return sla_report(table(spark, data_dir, "load_runs"), LOAD_SLA_SECONDS)
@@ -185,6 +221,23 @@ def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(postings(spark, data_dir), "account_id", HOT_SHARE, 0.01)
 
 
+def skew_watch(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Accounts that dominate the postings loaded in each trailing week, from one small summary stored per load day.
+
+    With ``root``, the folder of an earlier run, only days without a stored
+    summary are read. A day must be complete when it is summarised.
+    """
+    store = PartitionedAppendTable(spark, (root or new_run_dir(spark, "skew-watch")) + "/summaries", "load_day")
+    rows = postings(spark, data_dir).select("account_id", utc_date(F.col("loaded_at")).alias("load_day"))
+    done = [day(d) for d in store.unit_values()]
+    staging = store.stage(summarise_keys(rows.filter(~F.col("load_day").isin(done)), "account_id", "load_day"))
+    for value in partition_values(spark, staging, "load_day"):
+        store.commit_unit(staging, value)
+    store.discard(staging)
+    return (frequent_keys_trailing(store.read(), "account_id", "load_day", WATCH_DAYS, HOT_SHARE)
+            .select("window_end", "account_id", "window_rows", "est_rows"))
+
+
 # -- joins --------------------------------------------------------------------------------
 
 def account_table(spark: SparkSession, data_dir: str, date: str = ACCOUNT_TABLE_DATE) -> DataFrame:

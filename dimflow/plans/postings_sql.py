@@ -102,6 +102,21 @@ SELECT h.value_date, h.account_id, h.rows, h.share,
 FROM hot h
 """
 
+# Every moment at which a batch or its manifest changed, with what had landed and was declared by then.
+RECONCILIATION_LAG_SQL = """
+WITH p AS (SELECT DISTINCT posting_id, source_seq, batch_id, loaded_at, amount FROM postings),
+m AS (SELECT DISTINCT batch_id, sent_at, row_count, amount_total FROM control_totals),
+moments AS (SELECT batch_id, loaded_at AS moment FROM p UNION SELECT batch_id, sent_at FROM m),
+landed AS (SELECT k.batch_id, k.moment, count(*) AS n, sum(p.amount) AS amount, max(p.loaded_at) AS last_load
+           FROM moments k JOIN p ON p.batch_id = k.batch_id AND p.loaded_at <= k.moment GROUP BY ALL),
+states AS (SELECT l.*, coalesce(l.n = m.row_count AND l.amount = m.amount_total, false) AS agrees
+           FROM landed l ASOF LEFT JOIN m ON l.batch_id = m.batch_id AND l.moment >= m.sent_at)
+SELECT batch_id, min(moment) FILTER (agrees) AS reconciled_at,
+       (epoch_us(min(moment) FILTER (agrees)) - epoch_us(arg_min(last_load, moment) FILTER (agrees))) / 1e6 AS lag_seconds,
+       arg_max(agrees, moment) AS reconciled_now
+FROM states GROUP BY batch_id
+"""
+
 PARTITION_PROFILE_SQL = """
 WITH pairs AS (SELECT value_date, account_id, count(*) AS n FROM postings GROUP BY ALL),
 parts AS (SELECT value_date, sum(n) AS rows, max(n) AS top FROM pairs GROUP BY 1)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimflow.session import FileSystem
+from dimflow.session import FileSystem, data_files
 
 MAX_SNAPSHOT_FILES = 200
 SCHEMA_FILE = "_schema.json"
@@ -220,6 +220,15 @@ class SplitTable(VersionedTable):
             rows = rows.unionByName(self._part(folders, schema, value))
         return rows
 
+    def stored_bytes(self) -> int:
+        """Size of the data files that hold the table as it is now."""
+        versions = self.versions()
+        if not versions:
+            return 0
+        part = f"/{self.column}={escape_partition_value(self.spark, self.replaced)}/"
+        newest = f"/{versions[-1][2].rpartition('/')[2]}{part}"
+        return sum(size for path, size in data_files(self.spark, self.root) if part not in path or newest in path)
+
     def prune(self, keep: int = 2) -> None:
         """Delete replaced parts that this object committed, but for those of the newest ``keep`` versions."""
         name = f"{self.column}={escape_partition_value(self.spark, self.replaced)}"
@@ -266,6 +275,7 @@ class PartitionedAppendTable:
     def __init__(self, spark: SparkSession, root: str, column: str, fmt: str = "parquet"):
         self.spark, self.root, self.column, self.fmt = spark, root.rstrip("/"), column, fmt
         self.fs = FileSystem(spark, self.root)
+        self._made: set[str] = set()
 
     def _folder(self, value: str) -> str:
         return f"{self.column}={escape_partition_value(self.spark, value)}"
@@ -311,6 +321,14 @@ class PartitionedAppendTable:
             self.fs.mkdirs(src)
         self.fs.write_text(f"{src}/{self.MARKER}", label or value)
         self.fs.rename(src, self.unit_path(value))
+        self._made.add(value)
+
+    def drop_rows(self, value: str) -> None:
+        """Delete the rows of a unit, which still counts as committed; one that another run committed is kept."""
+        if value in self._made:
+            for name, _, _ in self.fs.list_dir(self.unit_path(value)):
+                if name != self.MARKER:
+                    self.fs.delete(f"{self.unit_path(value)}/{name}")
 
     def discard(self, staging: str) -> None:
         """Remove a staging folder this object wrote, once its units are published."""
@@ -390,85 +408,70 @@ def commit_label(text: str | None) -> str:
     return f"unit-{text}" if safe else f"hash-{hashlib.sha256(repr(text).encode()).hexdigest()}"
 
 
-class CurrentStateTable:
-    """The current row of each business key, in partitions that a batch mostly leaves alone.
-
-    ``part`` is the partition value of a row, such as its booking date: rows
-    that arrive together should share few of them. :meth:`merge` folds rows
-    into the table, keeping per key the row with the highest version, and
-    rewrites only the partitions that hold one of the new rows or the stored
-    row of one of their keys. These are found by a scan of keys alone, so a
-    key may move to another partition.
+class PartitionedTable:
+    """A table in partitions of one column, any number of which are replaced in one step.
 
     New partitions are written once, next to the table, together with a list
-    of what they replace, and are then renamed into place. A merge stopped
-    between two renames is finished by the next one. Merging rows again
-    changes nothing.
+    of what they replace, and are then renamed into place. A step that was
+    stopped between two renames is finished by whoever reads or replaces next
+    through this class, so no reader finds a partition missing. All other
+    partitions keep their files. Replaced files that this object did not write
+    are kept below ``_replaced``.
     """
 
-    PART = "state_part"
     PLAN = "_plan.json"
 
-    def __init__(self, spark: SparkSession, root: str, key: str, version: str, part: F.Column, fmt: str = "parquet"):
-        self.spark, self.root, self.key, self.version = spark, root.rstrip("/"), key, version
-        self.part, self.fmt = part, fmt
+    def __init__(self, spark: SparkSession, root: str, column: str, fmt: str = "parquet"):
+        self.spark, self.root, self.column, self.fmt = spark, root.rstrip("/"), column, fmt
         self.fs = FileSystem(spark, self.root)
         self.log = CommitLog(spark, self.root)
         self._made: set[str] = set()
 
     def _stored(self) -> DataFrame | None:
-        if not any(name.startswith(f"{self.PART}=") for name, _, _ in self.fs.list_dir(self.root)):
+        if not any(name.startswith(f"{self.column}=") for name, _, _ in self.fs.list_dir(self.root)):
             return None
-        return self.spark.read.format(self.fmt).schema(_stored_schema(self.fs, self.root)).load(self.root)
+        reader, schema = self.spark.read.format(self.fmt), _stored_schema(self.fs, self.root)
+        return (reader if schema is None else reader.schema(schema)).load(self.root)
 
     def read(self) -> DataFrame | None:
-        """The table; None before the first merge."""
-        self._finish_stopped()
-        stored = self._stored()
-        return None if stored is None else stored.drop(self.PART)
+        """The table; None while it has no partition."""
+        self.finish_stopped()
+        return self._stored()
 
-    def merge(self, rows: DataFrame, *labels: str) -> bool:
-        """Fold ``rows`` into the table; False if all ``labels`` were committed before.
+    def replace(self, rows: DataFrame, emptied: Sequence[str] = (), labels: Sequence[str] = ()) -> None:
+        """Replace the partitions that ``rows`` holds, and remove those of ``emptied`` that it doesn't.
 
-        Of rows with equal versions the new one stays.
+        ``rows`` may be computed from the table itself: it is written in full
+        before any partition changes. ``labels`` are recorded as committed.
         """
-        from dimflow.operators.dedup import latest_per_key
-
-        self._finish_stopped()
-        if {_label_safe(label) for label in labels} <= self.log.committed():
-            return False
-        part = F.coalesce(self.part.cast("string"), F.lit("none"))
-        incoming = latest_per_key(rows, [self.key], [F.col(self.version).desc()]).withColumn(self.PART, part)
-        stored = self._stored()
-        parts = incoming.select(self.PART)
-        if stored is None:
-            self.fs.write_text(f"{self.root}/{SCHEMA_FILE}", incoming.schema.json())
-        else:
-            parts = parts.unionByName(stored.select(self.key, self.PART)
-                                      .join(incoming.select(self.key), self.key, "left_semi").select(self.PART))
-        touched = [r[0] for r in parts.distinct().collect()]  # partition values only
-        merged = incoming
-        if stored is not None:
-            both = stored.filter(F.col(self.PART).isin(touched)).withColumn("_new", F.lit(0)).unionByName(
-                incoming.withColumn("_new", F.lit(1)))
-            merged = latest_per_key(both, [self.key], [F.col(self.version).desc(), F.col("_new").desc()]).drop("_new")
+        self.finish_stopped()
+        if self._stored() is None:
+            self.fs.write_text(f"{self.root}/{SCHEMA_FILE}", rows.schema.json())
+        staging = self.new_staging()
+        write_partitioned(rows, staging, [self.column], self.fmt)
+        self.publish(staging, emptied, labels)
+
+    def new_staging(self) -> str:
+        """The path of a new folder for partitions to publish."""
         staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
-        write_partitioned(merged, staging, [self.PART], self.fmt)
         self._made.add(staging)
-        written = [name for name, _, _ in self.fs.list_dir(staging) if name.startswith(f"{self.PART}=")]
-        names = {f"{self.PART}={escape_partition_value(self.spark, value)}" for value in touched}
+        return staging
+
+    def publish(self, staging: str, emptied: Sequence[str] = (), labels: Sequence[str] = ()) -> None:
+        """Put the partitions written to ``staging`` in place of those of the table."""
+        written = [name for name, _, _ in self.fs.list_dir(staging) if name.startswith(f"{self.column}=")]
+        names = {f"{self.column}={escape_partition_value(self.spark, value)}" for value in emptied}
         self.fs.write_text(f"{staging}/{self.PLAN}", json.dumps(
             {"written": written, "emptied": sorted(names - set(written)), "labels": list(labels)}))
-        self._publish(staging)
-        return True
+        self._follow_plan(staging)
 
-    def _finish_stopped(self) -> None:
-        """Publish what an earlier merge had written and planned, but not yet moved in full."""
+    def finish_stopped(self) -> None:
+        """Put in place what an earlier step had written and planned, but not yet moved in full."""
         for name, is_dir, _ in self.fs.list_dir(self.root):
             if is_dir and name.startswith("_staging-") and self.fs.exists(f"{self.root}/{name}/{self.PLAN}"):
-                self._publish(f"{self.root}/{name}")
+                self._follow_plan(f"{self.root}/{name}")
 
-    def _publish(self, staging: str) -> None:
+    def _follow_plan(self, staging: str) -> None:
         plan = json.loads(self.fs.read_text(f"{staging}/{self.PLAN}"))
         replaced = f"{self.root}/_replaced/{staging.rpartition('-')[2]}"
         for name in plan["written"] + plan["emptied"]:
@@ -489,6 +492,55 @@ class CurrentStateTable:
             self.fs.delete(staging)
 
 
+class CurrentStateTable(PartitionedTable):
+    """The current row of each business key, in partitions that a batch mostly leaves alone.
+
+    ``part`` is the partition value of a row, such as its booking date: rows
+    that arrive together should share few of them. :meth:`merge` folds rows
+    into the table, keeping per key the row with the highest version, and
+    rewrites only the partitions that hold one of the new rows or the stored
+    row of one of their keys. These are found by a scan of keys alone, so a
+    key may move to another partition. Merging rows again changes nothing.
+    """
+
+    PART = "state_part"
+
+    def __init__(self, spark: SparkSession, root: str, key: str, version: str, part: F.Column, fmt: str = "parquet"):
+        super().__init__(spark, root, self.PART, fmt)
+        self.key, self.version, self.part = key, version, part
+
+    def read(self) -> DataFrame | None:
+        """The table; None before the first merge."""
+        stored = super().read()
+        return None if stored is None else stored.drop(self.PART)
+
+    def merge(self, rows: DataFrame, *labels: str) -> bool:
+        """Fold ``rows`` into the table; False if all ``labels`` were committed before.
+
+        Of rows with equal versions the new one stays.
+        """
+        from dimflow.operators.dedup import latest_per_key
+
+        self.finish_stopped()
+        if {_label_safe(label) for label in labels} <= self.log.committed():
+            return False
+        part = F.coalesce(self.part.cast("string"), F.lit("none"))
+        incoming = latest_per_key(rows, [self.key], [F.col(self.version).desc()]).withColumn(self.PART, part)
+        stored = self._stored()
+        parts = incoming.select(self.PART)
+        if stored is not None:
+            parts = parts.unionByName(stored.select(self.key, self.PART)
+                                      .join(incoming.select(self.key), self.key, "left_semi").select(self.PART))
+        touched = [r[0] for r in parts.distinct().collect()]  # partition values only
+        merged = incoming
+        if stored is not None:
+            both = stored.filter(F.col(self.PART).isin(touched)).withColumn("_new", F.lit(0)).unionByName(
+                incoming.withColumn("_new", F.lit(1)))
+            merged = latest_per_key(both, [self.key], [F.col(self.version).desc(), F.col("_new").desc()]).drop("_new")
+        self.replace(merged, touched, labels)
+        return True
+
+
 GUARD_SCHEMA = ("partitions_target bigint, partitions_replaced bigint, min_ratio double, "
                 "allowed boolean, reason string")
 
