@@ -38,6 +38,7 @@ from dimflow.session import FileSystem, new_run_dir
 from dimflow.sources.tables import (
     CurrentStateTable,
     PartitionedAppendTable,
+    PartitionedTable,
     VersionedTable,
     commit_label,
     overwrite_partitions,
@@ -309,7 +310,7 @@ def value_date_totals(silver: DataFrame) -> DataFrame:
 
 
 def changed_totals(before: DataFrame | None, after: DataFrame, run_date: dt.date) -> DataFrame:
-    """Value dates whose posting versions differ between two states of the totals."""
+    """Value dates whose posting versions differ between two states of the totals, with the new ``mark``."""
     before = after.limit(0) if before is None else before
     b, a = before.alias("b"), after.alias("a")
     none = F.lit(0).cast("decimal(28,2)")
@@ -319,39 +320,56 @@ def changed_totals(before: DataFrame | None, after: DataFrame, run_date: dt.date
                     F.coalesce("b.postings", F.lit(0)).alias("postings_before"),
                     F.coalesce("b.amount", none).alias("amount_before"),
                     F.coalesce("a.postings", F.lit(0)).alias("postings_after"),
-                    F.coalesce("a.amount", none).alias("amount_after")))
+                    F.coalesce("a.amount", none).alias("amount_after"), F.col("a.mark").alias("mark")))
 
 
 def incremental_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The posting flow day by day on one store, and the published daily totals that each run changed.
 
     The first run takes all rows loaded up to its date, each later one the rows
-    of its day. Bronze gets them once, silver takes in only them, and the
-    totals by value date are kept for every run. With the ``root`` of an
-    earlier call, finished runs are skipped and a stopped one is finished.
+    of its day. Bronze gets them once, silver takes in only them, and totals
+    are worked out again and replaced only for value dates that silver rewrote.
+    With the ``root`` of an earlier call, finished runs are skipped and a
+    stopped one is finished.
     """
     root = root or new_run_dir(spark, "incremental-run")
     run_date = F.greatest(utc_date(F.col("loaded_at")), F.lit(FIRST_RUN))
     postings = table(spark, data_dir, "postings").select(*POSTING_COLUMNS).withColumn("run_date", run_date)
     snapshots = table(spark, data_dir, "account_snapshots")
-    bronze = PartitionedAppendTable(spark, f"{root}/bronze", "run_date")
-    state, totals = silver_state(spark, f"{root}/silver"), VersionedTable(spark, f"{root}/gold")
+    bronze, changes = (PartitionedAppendTable(spark, f"{root}/{name}", "run_date") for name in ("bronze", "changes"))
+    state, totals = silver_state(spark, f"{root}/silver"), PartitionedTable(spark, f"{root}/gold", "value_date")
+    totals.finish_stopped()
+    done = totals.log.committed()
     days = sorted(r[0] for r in postings.select("run_date").distinct().collect())
     for day in days:
-        if str(day) in totals.labels():
+        label = str(day)
+        if label in done:
             continue
-        if str(day) not in bronze.unit_values():
-            staging = bronze.stage(postings.filter(F.col("run_date") == day))
-            bronze.commit_unit(staging, str(day))
-            bronze.discard(staging)
-        landed = bronze.read(postings.schema).filter(F.col("run_date") == day)
-        totals.commit(value_date_totals(merge_silver(state, landed, snapshots, [str(day)])), str(day))
-    changes = [changed_totals(totals.read(str(before)) if before else None, totals.read(str(day)), day)
-               for before, day in zip([None, *days], days)]
-    if not changes:
-        empty = value_date_totals(postings)
-        return changed_totals(None, empty, FIRST_RUN)
-    return reduce(DataFrame.unionByName, changes)
+        if label not in bronze.unit_values():
+            append_day(bronze, postings.filter(F.col("run_date") == day), label)
+        merge_silver(state, bronze.read(postings.schema).filter(F.col("run_date") == day), snapshots, [label])
+        if label not in changes.unit_values():
+            rewritten = state.changed_by(label)
+            before = totals.read()
+            if before is not None:
+                before = before.filter(F.col("value_date").cast("string").isin(rewritten))
+            after = value_date_totals(clean(state.read(rewritten)))
+            append_day(changes, changed_totals(before, after, day), label)
+        changed = changes.read().filter(F.col("run_date") == day)
+        totals.replace(
+            changed.filter("postings_after > 0").select(
+                "value_date", F.col("postings_after").alias("postings"), F.col("amount_after").alias("amount"), "mark"),
+            [str(r[0]) for r in changed.select("value_date").collect()], [label])
+    if not days:
+        return changed_totals(None, value_date_totals(postings), FIRST_RUN).drop("mark")
+    return changes.read().select("run_date", "value_date", "postings_before", "amount_before", "postings_after", "amount_after")
+
+
+def append_day(target: PartitionedAppendTable, rows: DataFrame, day: str) -> None:
+    """Append the rows of one day as a unit."""
+    staging = target.stage(rows)
+    target.commit_unit(staging, day)
+    target.discard(staging)
 
 
 #: What each group of rows adds to the stages between declared and reported postings.

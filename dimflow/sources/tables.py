@@ -451,6 +451,11 @@ class PartitionedTable:
         write_partitioned(rows, staging, [self.column], self.fmt)
         self.publish(staging, emptied, labels)
 
+    def changed_by(self, label: str) -> list[str]:
+        """Values of the partitions that the step committed as ``label`` replaced or removed."""
+        names = json.loads(self.log.note(label))
+        return [unescape_partition_value(self.spark, name.partition("=")[2]) for name in names]
+
     def new_staging(self) -> str:
         """The path of a new folder for partitions to publish."""
         staging = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
@@ -486,7 +491,7 @@ class PartitionedTable:
                 self.fs.rename(new, current)
                 self._made.add(current)
         for label in plan["labels"]:
-            self.log.record(label)
+            self.log.record(label, json.dumps(plan["written"] + plan["emptied"]))
         self.fs.rename(f"{staging}/{self.PLAN}", f"{staging}/_done.json")
         if staging in self._made:
             self.fs.delete(staging)
@@ -509,9 +514,11 @@ class CurrentStateTable(PartitionedTable):
         super().__init__(spark, root, self.PART, fmt)
         self.key, self.version, self.part = key, version, part
 
-    def read(self) -> DataFrame | None:
-        """The table; None before the first merge."""
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame | None:
+        """The table, or only these partitions of it; None before the first merge."""
         stored = super().read()
+        if stored is not None and parts is not None:
+            stored = stored.filter(F.col(self.PART).isin(list(parts)))
         return None if stored is None else stored.drop(self.PART)
 
     def merge(self, rows: DataFrame, *labels: str) -> bool:

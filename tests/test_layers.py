@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimflow.plans import layers
+from dimflow.sources.tables import PartitionedTable
 from table_folders import data
 
 
@@ -60,8 +62,21 @@ def test_second_day_on_the_same_root_equals_one_run(spark):
     assert second == {r.step: r.rows for r in layers.daily_run(spark, f"{folder}/day2").collect()}
 
 
-def test_incremental_run_ends_like_one_run(spark):
+def test_incremental_run_stopped_and_resumed_ends_like_one_run(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/flow"
+    replace, replaced = PartitionedTable.replace, []
+
+    def counted(self, rows, emptied=(), labels=()):
+        if self.root.endswith("/gold"):
+            if len(replaced) == 2:
+                raise OSError("stopped")  # after silver and the changes of the third run
+            replaced.append(set(emptied))
+        replace(self, rows, emptied, labels)
+    monkeypatch.setattr(PartitionedTable, "replace", counted)
+    with pytest.raises(OSError):
+        layers.incremental_run(spark, data("sf0.001"), root)
+    monkeypatch.undo()
+
     rows = layers.incremental_run(spark, data("sf0.001"), root).orderBy("value_date", "run_date").collect()
     last = {}
     for r in rows:
@@ -69,5 +84,6 @@ def test_incremental_run_ends_like_one_run(spark):
         last[r.value_date] = (r.postings_after, r.amount_after)
     whole = layers.value_date_totals(layers.silver_postings(spark, data("sf0.001"))).collect()
     assert {d: t for d, t in last.items() if t[0]} == {r.value_date: (r.postings, r.amount) for r in whole}
-    assert len({r.run_date for r in rows}) > 1
+    runs = sorted({r.run_date for r in rows})
+    assert replaced[1] == {str(r.value_date) for r in rows if r.run_date == runs[1]} and len(replaced[1]) < len(replaced[0])
     assert layers.incremental_run(spark, data("sf0.001"), root).count() == len(rows)
