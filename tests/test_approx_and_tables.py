@@ -216,3 +216,18 @@ def test_materialize_persists_or_stages(spark):
     staged = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "m")
     with materialize(df, staged) as copy:
         assert copy.count() == 10 and os.path.exists(staged)
+
+
+def test_one_file_per_group_needs_no_rename_per_file(spark, monkeypatch):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    rows = spark.range(90).select((F.col("id") % 3).alias("day"), "id", F.when(F.col("id") % 5 > 0, F.col("id") % 5).alias("g"))
+
+    def refuse(*_):
+        raise AssertionError("a file was renamed by the driver")
+
+    monkeypatch.setattr(layout.FileSystem, "rename", refuse)
+    layout.one_file_per(rows, target, "day", "g")
+    stored = spark.read.parquet(target)
+    per_file = stored.groupBy("_metadata.file_path").agg(F.count_distinct(F.struct("day", "g")).alias("n")).collect()
+    assert [r.n for r in per_file] == [1] * 15
+    assert stored.count() == 90
