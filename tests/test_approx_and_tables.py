@@ -13,7 +13,7 @@ from table_folders import data
 from dimflow.operators.profile import heavy_hitters
 from dimflow.plans import postings, tables
 from dimflow.sources import layout
-from dimflow.sources.tables import CurrentStateTable, guard_overwrite, overwrite_partitions
+from dimflow.sources.tables import BatchTable, CurrentStateTable, guard_overwrite, overwrite_partitions
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -231,3 +231,27 @@ def test_one_file_per_group_needs_no_rename_per_file(spark, monkeypatch):
     per_file = stored.groupBy("_metadata.file_path").agg(F.count_distinct(F.struct("day", "g")).alias("n")).collect()
     assert [r.n for r in per_file] == [1] * 15
     assert stored.count() == 90
+
+
+def test_batches_share_files_and_are_committed_one_by_one(spark, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    rows = spark.range(120).select("id", F.concat(F.lit("b"), F.lpad((F.col("id") % 40).cast("string"), 2, "0")).alias("b"))
+    order = [f"b{i:02d}" for i in range(40)]
+    table = BatchTable(spark, root, "b")
+    rename = type(table.fs).rename
+
+    def stop_after_third(fs, source, target):
+        if target.endswith("_committed-4"):
+            raise OSError("stopped by the test")
+        rename(fs, source, target)
+
+    monkeypatch.setattr(type(table.fs), "rename", stop_after_third)
+    with pytest.raises(OSError, match="stopped"):
+        table.append(rows, order)
+    monkeypatch.undo()
+    again = BatchTable(spark, root, "b")
+    assert again.committed() == {"b00", "b01", "b02"}
+    assert {r.b for r in again.read(rows.schema).collect()} == {"b00", "b01", "b02"}
+    again.append(rows, order)
+    assert sorted(tuple(r) for r in again.read(rows.schema).collect()) == sorted(tuple(r) for r in rows.collect())
+    assert len(files_of(again.read(rows.schema))) < 40
