@@ -36,6 +36,7 @@ from dimflow.plans.common import (
 from dimflow.plans.postings import salt_plan
 from dimflow.session import FileSystem, new_run_dir
 from dimflow.sources.tables import (
+    BatchTable,
     CurrentStateTable,
     PartitionedAppendTable,
     PartitionedTable,
@@ -219,21 +220,12 @@ BRONZE_SCHEMA_EXTRA = [T.StructField("ingested_at", T.TimestampType()), T.Struct
 
 
 def land_bronze(spark: SparkSession, postings: DataFrame, root: str) -> DataFrame:
-    """Append landed batches to bronze, each batch once, partitioned by batch and load date."""
+    """Append landed batches to bronze, each batch once, partitioned by load date."""
     from dimflow.plans.tables import batch_order
 
-    bronze = PartitionedAppendTable(spark, root, "batch_id")
-    done = bronze.unit_values()
-    pending = [b for b in batch_order(postings) if b not in done]
-    if pending:
-        keys = spark.createDataFrame([(b,) for b in pending], "batch_id string")
-        rows = (postings.join(broadcast_if_small(keys), "batch_id", "left_semi")
-                .withColumn("ingested_at", F.current_timestamp())
-                .withColumn("load_date", utc_date(F.col("loaded_at"))))
-        staging = bronze.stage(rows, sub_partitions=["load_date"])
-        for b in pending:
-            bronze.commit_unit(staging, b)
-        bronze.discard(staging)
+    bronze = BatchTable(spark, root, "batch_id", ["load_date"])
+    bronze.append(postings.withColumn("ingested_at", F.current_timestamp())
+                  .withColumn("load_date", utc_date(F.col("loaded_at"))), batch_order(postings))
     schema = T.StructType(list(postings.schema.fields) + BRONZE_SCHEMA_EXTRA)
     return bronze.read(schema).select(*POSTING_COLUMNS, "ingested_at")
 
