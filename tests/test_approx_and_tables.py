@@ -218,21 +218,6 @@ def test_materialize_persists_or_stages(spark):
         assert copy.count() == 10 and os.path.exists(staged)
 
 
-def test_one_file_per_group_needs_no_rename_per_file(spark, monkeypatch):
-    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
-    rows = spark.range(90).select((F.col("id") % 3).alias("day"), "id", F.when(F.col("id") % 5 > 0, F.col("id") % 5).alias("g"))
-
-    def refuse(*_):
-        raise AssertionError("a file was renamed by the driver")
-
-    monkeypatch.setattr(layout.FileSystem, "rename", refuse)
-    layout.one_file_per(rows, target, "day", "g")
-    stored = spark.read.parquet(target)
-    per_file = stored.groupBy("_metadata.file_path").agg(F.count_distinct(F.struct("day", "g")).alias("n")).collect()
-    assert [r.n for r in per_file] == [1] * 15
-    assert stored.count() == 90
-
-
 def test_batches_share_files_and_are_committed_one_by_one(spark, monkeypatch):
     root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
     rows = spark.range(120).select("id", F.concat(F.lit("b"), F.lpad((F.col("id") % 40).cast("string"), 2, "0")).alias("b"))
@@ -255,3 +240,33 @@ def test_batches_share_files_and_are_committed_one_by_one(spark, monkeypatch):
     again.append(rows, order)
     assert sorted(tuple(r) for r in again.read(rows.schema).collect()) == sorted(tuple(r) for r in rows.collect())
     assert len(files_of(again.read(rows.schema))) < 40
+
+
+def test_one_file_per_group_needs_no_rename_per_file(spark, monkeypatch):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    rows = spark.range(90).select((F.col("id") % 3).alias("day"), "id", F.when(F.col("id") % 5 > 0, F.col("id") % 5).alias("g"))
+
+    def refuse(*_):
+        raise AssertionError("a file was renamed by the driver")
+
+    monkeypatch.setattr(layout.FileSystem, "rename", refuse)
+    layout.one_file_per(rows, target, "day", "g")
+    stored = spark.read.parquet(target)
+    per_file = stored.groupBy("_metadata.file_path").agg(F.count_distinct(F.struct("day", "g")).alias("n")).collect()
+    assert [r.n for r in per_file] == [1] * 15
+    assert stored.count() == 90
+
+
+def test_long_backlog_is_merged_in_few_steps(spark, monkeypatch):
+    rows = postings.postings(spark, data("sf0.001")).select(*tables.POSTING_COLUMNS)
+    batches = tables.batch_order(rows)[:5]
+    part = rows.filter(F.col("batch_id").isin(batches))
+    merge, labels = CurrentStateTable.merge, []
+    monkeypatch.setattr(CurrentStateTable, "merge", lambda state, new, *names: labels.append(names) or merge(state, new, *names))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    found = tables.upsert_batches(spark, part, root, merges=2)
+    want = tables.latest_version(part)
+    assert [len(names) for names in labels] == [3, 2]
+    assert found.exceptAll(want.select(*found.columns)).count() == 0 and found.count() == want.count()
+    tables.upsert_batches(spark, part, root, merges=2)
+    assert len(labels) == 2  # every batch counts as merged
