@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from dimflow.operators.dedup import latest_version
+from dimflow.sources.tables import CurrentStateTable
 
 
 def plan_of(df):
@@ -17,3 +22,15 @@ def test_latest_version_sorts_only_rows_dealt_by_key(spark):
     assert sorted(map(tuple, latest.collect()), key=repr) == [(1, 2, "b"), (2, 1, "c"), (None, 3, "d")]
     below_shuffle = plan_of(latest_version(rows)).rpartition("Exchange")[2]
     assert "Sort" not in below_shuffle and "WindowGroupLimit" not in below_shuffle
+
+
+def test_first_merge_works_out_its_rows_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = CurrentStateTable(spark, f"{root}/state", "id", "version", F.col("day"))
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "id int, version int, day string")
+    collected, collect = [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda self: collected.append(self) or collect(self))
+    assert state.merge(rows, "first") and not state.merge(rows, "first")
+    assert not collected
+    assert sorted(state.changed_by("first")) == ["b", "c"]
+    assert sorted(map(tuple, state.read().collect())) == [(1, 2, "b"), (2, 1, "c")]
