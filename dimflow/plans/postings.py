@@ -57,14 +57,18 @@ def drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posting ids landed more than once: rows, versions, exact repeats, highest version, batches."""
-    p = postings(spark, data_dir)
-    return (p.groupBy("posting_id").agg(
+    """Posting ids landed more than once: rows, versions, exact repeats, highest version, batches.
+
+    Most ids land once. They are dropped before versions and batches are
+    counted, as counting distinct values takes several rows of memory for each.
+    """
+    p = postings(spark, data_dir).select("posting_id", "source_seq", "batch_id").repartition("posting_id")
+    landed = F.count(F.lit(1)).over(Window.partitionBy("posting_id"))
+    return (p.withColumn("_landed", landed).filter(F.col("_landed") > 1).groupBy("posting_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("source_seq").alias("versions"),
         F.max("source_seq").alias("max_seq"),
         F.count_distinct("batch_id").alias("batches"))
-        .filter(F.col("rows") > 1)
         # rows equal in (posting_id, source_seq) are identical: distinct rows = versions
         .select("posting_id", "rows", F.col("versions").cast("bigint").alias("versions"),
                 (F.col("rows") - F.col("versions")).cast("bigint").alias("exact_repeats"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from dimflow.operators.dedup import latest_version
+from dimflow.plans import postings
 from dimflow.sources.tables import CurrentStateTable
 
 
@@ -34,3 +35,13 @@ def test_first_merge_works_out_its_rows_once(spark, monkeypatch):
     assert not collected
     assert sorted(state.changed_by("first")) == ["b", "c"]
     assert sorted(map(tuple, state.read().collect())) == [(1, 2, "b"), (2, 1, "c")]
+
+
+def test_duplicate_report_counts_versions_of_repeated_ids_only(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, 1, "x"), (2, 1, "x"), (2, 1, "x"), (3, 1, "x"), (3, 2, "y"), (3, 2, "y")],
+                          "posting_id bigint, source_seq int, batch_id string").write.parquet(f"{root}/postings.parquet")
+    report = postings.duplicate_report(spark, root)
+    plan = plan_of(report)
+    assert 0 <= plan.find("Expand") < plan.find("Window"), "ids landed once must go before distinct values are counted"
+    assert sorted(map(tuple, report.collect())) == [(2, 2, 1, 1, 1, 1), (3, 3, 2, 1, 2, 2)]
