@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from dimflow.operators.dedup import latest_version
-from dimflow.plans import postings
+from dimflow.plans import postings, tables
 from dimflow.sources.tables import CurrentStateTable
 
 
@@ -45,3 +46,28 @@ def test_duplicate_report_counts_versions_of_repeated_ids_only(spark):
     plan = plan_of(report)
     assert 0 <= plan.find("Expand") < plan.find("Window"), "ids landed once must go before distinct values are counted"
     assert sorted(map(tuple, report.collect())) == [(2, 2, 1, 1, 1, 1), (3, 3, 2, 1, 2, 2)]
+
+
+def test_only_dates_copied_in_part_are_compared_row_by_row(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    rows = spark.createDataFrame([(1, "a", None, first), (1, "a", None, first), (2, None, "a", first), (3, "c", "c", second),
+                                  (4, "d", "d", None)], "id int, x string, y string, value_date date")
+    source, target = f"source_{root[-8:].lower()}", f"target_{root[-8:].lower()}"
+    tables.create_table(rows, source, f"{root}/source")
+    rows.write.insertInto(source)
+    tables.create_table(rows, target, f"{root}/target", "value_date")
+    compared, except_all = [], DataFrame.exceptAll
+    monkeypatch.setattr(DataFrame, "exceptAll", lambda self, other: compared.append(1) or except_all(self, other))
+
+    def stored():
+        return sorted(map(tuple, spark.table(target).collect()), key=repr)
+
+    for _ in range(2):
+        tables.append_missing(spark, source, target, F.lit(True))
+        assert stored() == sorted(map(tuple, rows.collect()), key=repr)
+    assert not compared
+    spark.createDataFrame([(2, "a", None, first), (5, "e", "e", second)], rows.schema).write.insertInto(source)
+    tables.append_missing(spark, source, target, F.lit(True))
+    assert stored() == sorted(map(tuple, spark.table(source).collect()), key=repr)
+    assert compared == [1]
