@@ -96,7 +96,8 @@ def silver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_postings(postings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each posting's latest version with cleaned codes and the ``rules`` it breaks."""
-    latest = latest_version(postings.select(*POSTING_COLUMNS))
+    # Few postings have more than one version: dealt by id first, they are not sorted by whole input splits.
+    latest = latest_version(postings.select(*POSTING_COLUMNS).repartition("posting_id"))
     cleaned = (latest.withColumn("currency", normalize_code(F.col("currency")))
                .withColumn("branch_code", normalize_code(F.col("branch_code"))))
     known = snapshots.select("account_id").filter(F.col("account_id").isNotNull()).distinct() \

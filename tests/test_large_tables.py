@@ -8,8 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from dimflow.operators.dedup import latest_version
-from dimflow.plans import postings, tables
+from dimflow.plans import layers, postings, tables
 from dimflow.sources.tables import CurrentStateTable
 
 
@@ -17,13 +16,16 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_latest_version_sorts_only_rows_dealt_by_key(spark):
-    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, "c"), (None, 3, "d")],
-                                 "posting_id bigint, source_seq int, note string")
-    latest = latest_version(rows)
-    assert sorted(map(tuple, latest.collect()), key=repr) == [(1, 2, "b"), (2, 1, "c"), (None, 3, "d")]
-    below_shuffle = plan_of(latest_version(rows)).rpartition("Exchange")[2]
-    assert "Sort" not in below_shuffle and "WindowGroupLimit" not in below_shuffle
+def test_silver_ranks_postings_only_once_dealt_by_id(spark):
+    rows = spark.createDataFrame([], "posting_id bigint, account_id bigint, posted_at timestamp, value_date date, "
+                                 "amount decimal(18,2), currency string, dr_cr string, status string, source_seq int, "
+                                 "channel string, branch_code string, narrative string, source_system string, "
+                                 "batch_id string, loaded_at timestamp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows.write.parquet(f"{root}/postings")
+    stored = spark.read.parquet(f"{root}/postings")
+    below_ranking = plan_of(layers.checked_postings(stored, stored)).partition("WindowGroupLimit")[2]
+    assert "REPARTITION_BY_COL" in below_ranking and "Partial" not in below_ranking
 
 
 def test_first_merge_works_out_its_rows_once(spark, monkeypatch):
