@@ -40,6 +40,23 @@ def test_first_merge_works_out_its_rows_once(spark, monkeypatch):
     assert sorted(map(tuple, state.read().collect())) == [(1, 2, "b"), (2, 1, "c")]
 
 
+def test_merge_does_not_rank_stored_rows(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "id int, version int, day string, note string"
+    state = CurrentStateTable(spark, f"{root}/state", "id", "version", F.col("day"))
+    state.merge(spark.createDataFrame([(1, 2, "a", "old"), (2, 2, "a", "old"), (3, 2, "a", "old"), (4, 1, "b", "old"),
+                                       (None, 1, "b", "old"), (5, None, "b", "old"), (6, 1, "b", "old")], schema), "first")
+    written, replace = [], CurrentStateTable.replace
+    monkeypatch.setattr(CurrentStateTable, "replace", lambda self, rows, *more: written.append(
+        plan_of(rows)) or replace(self, rows, *more))
+    state.merge(spark.createDataFrame([(1, 1, "c", "new"), (2, 2, "a", "new"), (3, 3, "c", "new"), (None, 2, "a", "new"),
+                                       (5, 1, "b", "new"), (6, None, "c", "new"), (7, None, "c", "new")], schema), "second")
+    assert sorted(map(tuple, state.read().collect()), key=repr) == sorted([
+        (1, 2, "a", "old"), (2, 2, "a", "new"), (3, 3, "c", "new"), (4, 1, "b", "old"), (None, 2, "a", "new"),
+        (5, 1, "b", "new"), (6, 1, "b", "old"), (7, None, "c", "new")], key=repr)
+    assert "Window" not in written[0].partition("InMemoryRelation")[0]
+
+
 def test_duplicate_report_counts_versions_of_repeated_ids_only(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.createDataFrame([(1, 1, "x"), (2, 1, "x"), (2, 1, "x"), (3, 1, "x"), (3, 2, "y"), (3, 2, "y")],
