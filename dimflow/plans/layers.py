@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimflow.functions.tasks import nfc
-from dimflow.operators.dedup import latest_per_key, latest_version
+from dimflow.operators.dedup import latest_of_few_repeated, latest_per_key, latest_version
 from dimflow.operators.joins import broadcast_if_small, join_point_in_time
 from dimflow.operators.scd2 import versions_of_extracts
 from dimflow.operators.scd2_loads import MergeLoader, extracts_by_date
@@ -97,12 +97,16 @@ def silver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_postings(postings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each posting's latest version with cleaned codes and the ``rules`` it breaks."""
     # Few postings have more than one version: dealt by id first, they are not sorted by whole input splits.
-    latest = latest_version(postings.select(*POSTING_COLUMNS).repartition("posting_id"))
+    return with_rules(latest_version(postings.select(*POSTING_COLUMNS).repartition("posting_id")), snapshots)
+
+
+def with_rules(latest: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Postings with cleaned codes and the ``rules`` they break."""
     cleaned = (latest.withColumn("currency", normalize_code(F.col("currency")))
                .withColumn("branch_code", normalize_code(F.col("branch_code"))))
     known = snapshots.select("account_id").filter(F.col("account_id").isNotNull()).distinct() \
         .withColumn("_known", F.lit(True))
-    checked = cleaned.join(known, "account_id", "left")
+    checked = cleaned.join(broadcast_if_small(known), "account_id", "left")
     amount, dr_cr = F.col("amount"), F.col("dr_cr")
     rules = [
         ("null_account", F.col("account_id").isNull()),
@@ -135,13 +139,15 @@ def merge_silver(state: CurrentStateTable, postings: DataFrame, snapshots: DataF
 
     Postings held back for an unknown account are checked again, as the account may have come since.
     """
-    stored = state.read()
-    if stored is not None:
-        waiting = stored.filter(F.array_contains("rules", "unknown_account"))
-        postings = postings.select(*POSTING_COLUMNS).unionByName(waiting.select(*POSTING_COLUMNS))
-    state.merge(checked_postings(postings, snapshots), *labels)
-    stored = state.read()
-    return clean(stored) if stored is not None else postings.select(*POSTING_COLUMNS).limit(0)
+    stored, postings = state.read(), postings.select(*POSTING_COLUMNS)
+    if not set(labels) <= state.log.committed():
+        if stored is not None:
+            waiting = stored.filter(F.array_contains("rules", "unknown_account"))
+            postings = postings.unionByName(waiting.select(*POSTING_COLUMNS))
+        with latest_of_few_repeated(postings) as latest:
+            state.merge(with_rules(latest, snapshots), *labels, one_per_key=True)
+        stored = state.read()
+    return clean(stored) if stored is not None else postings.limit(0)
 
 
 def silver_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,11 +226,15 @@ def gold_segment_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_SCHEMA_EXTRA = [T.StructField("ingested_at", T.TimestampType()), T.StructField("load_date", T.DateType())]
 
 
-def land_bronze(spark: SparkSession, postings: DataFrame, root: str) -> DataFrame:
-    """Append landed batches to bronze, each batch once, partitioned by load date."""
+def land_bronze(spark: SparkSession, postings: DataFrame, root: str, one_by_one: bool = True) -> DataFrame:
+    """Append landed batches to bronze, each batch once, partitioned by load date.
+
+    ``one_by_one`` False commits all new batches by one rename, which is
+    quicker when there are thousands of them.
+    """
     from dimflow.plans.tables import batch_order
 
-    bronze = BatchTable(spark, root, "batch_id", ["load_date"])
+    bronze = BatchTable(spark, root, "batch_id", ["load_date"], one_by_one)
     bronze.append(postings.withColumn("ingested_at", F.current_timestamp())
                   .withColumn("load_date", utc_date(F.col("loaded_at"))), batch_order(postings))
     schema = T.StructType(list(postings.schema.fields) + BRONZE_SCHEMA_EXTRA)
@@ -264,7 +274,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     root = root or new_run_dir(spark, "daily-run")
     postings = table(spark, data_dir, "postings").select(*POSTING_COLUMNS)
     snapshots = table(spark, data_dir, "account_snapshots")
-    bronze = land_bronze(spark, postings, f"{root}/bronze/postings")
+    bronze = land_bronze(spark, postings, f"{root}/bronze/postings", one_by_one=False)
     silver = merge_new_batches(spark, bronze, snapshots, f"{root}/silver")
     accounts, _ = silver_accounts_of(snapshots)
     overwrite_partitions(accounts, f"{root}/silver/accounts", ["snapshot_date"])

@@ -8,8 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from dimflow.operators.dedup import latest_of_few_repeated
 from dimflow.plans import layers, postings, tables
-from dimflow.sources.tables import CurrentStateTable
+from dimflow.sources.tables import BatchTable, CurrentStateTable
 
 
 def plan_of(df):
@@ -28,6 +29,30 @@ def test_silver_ranks_postings_only_once_dealt_by_id(spark):
     assert "REPARTITION_BY_COL" in below_ranking and "Partial" not in below_ranking
 
 
+def test_only_rows_of_repeated_keys_are_dealt_and_ranked(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (2, 2, "c"), (3, 1, "d"), (3, 1, "d"), (None, 1, "e"), (None, 2, "f"),
+                           (4, None, "g"), (4, 1, "h"), (5, None, "i")], "id int, version int, note string").write.parquet(f"{root}/rows")
+    with latest_of_few_repeated(spark.read.parquet(f"{root}/rows"), "id", "version") as latest:
+        single = plan_of(latest).partition("Window")[0].partition("LeftAnti")[2].partition("InMemoryTableScan")[0]
+        assert "FileScan" in single and "hashpartitioning" not in single
+        assert sorted(map(tuple, latest.collect()), key=repr) == sorted(
+            [(1, 1, "a"), (2, 2, "c"), (3, 1, "d"), (None, 2, "f"), (4, 1, "h"), (5, None, "i")], key=repr)
+
+
+def test_batches_of_a_load_can_share_one_commit(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    rows = spark.createDataFrame([(k, f"b{k}") for k in range(5)], "id int, b string")
+    table = BatchTable(spark, root, "b", one_by_one=False)
+    renamed, rename = [], type(table.fs).rename
+    monkeypatch.setattr(type(table.fs), "rename", lambda fs, source, target: renamed.append(target) or rename(fs, source, target))
+    for order in (["b0", "b1"], [f"b{k}" for k in range(5)], [f"b{k}" for k in range(5)]):
+        table.append(rows.filter(F.col("b").isin(order)), order)
+        assert table.committed() == set(order)
+    assert sorted(map(tuple, table.read(rows.schema).collect())) == sorted(map(tuple, rows.collect()))
+    assert len(renamed) == 4  # for each of two loads, its files and its batches
+
+
 def test_first_merge_works_out_its_rows_once(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     state = CurrentStateTable(spark, f"{root}/state", "id", "version", F.col("day"))
