@@ -137,13 +137,15 @@ def quarantined(checked: DataFrame) -> DataFrame:
 def merge_silver(state: CurrentStateTable, postings: DataFrame, snapshots: DataFrame, labels: list[str]) -> DataFrame:
     """Fold newly landed postings into silver; returns its clean postings.
 
-    Postings held back for an unknown account are checked again, as the account may have come since.
+    Postings held back for an unknown account are checked again once that account has come. The others
+    stay where they are, so that their value dates are not rewritten.
     """
     stored, postings = state.read(), postings.select(*POSTING_COLUMNS)
     if not set(labels) <= state.log.committed():
         if stored is not None:
-            waiting = stored.filter(F.array_contains("rules", "unknown_account"))
-            postings = postings.unionByName(waiting.select(*POSTING_COLUMNS))
+            known = broadcast_if_small(snapshots.select("account_id").distinct())
+            released = stored.filter(F.array_contains("rules", "unknown_account")).join(known, "account_id", "left_semi")
+            postings = postings.unionByName(released.select(*POSTING_COLUMNS))
         with latest_of_few_repeated(postings) as latest:
             state.merge(with_rules(latest, snapshots), *labels, one_per_key=True)
         stored = state.read()
@@ -343,13 +345,14 @@ def incremental_run(spark: SparkSession, data_dir: str, root: str | None = None)
     state, totals = silver_state(spark, f"{root}/silver"), PartitionedTable(spark, f"{root}/gold", "value_date")
     totals.finish_stopped()
     done = totals.log.committed()
-    days = sorted(r[0] for r in postings.select("run_date").distinct().collect())
-    for day in days:
+    days = dict(sorted(postings.groupBy("run_date").count().collect()))
+    for day, count in days.items():
         label = str(day)
         if label in done:
             continue
         if label not in bronze.unit_values():
-            append_day(bronze, postings.filter(F.col("run_date") == day), label)
+            # a day with most of the rows fills the files of its tasks as it is
+            append_day(bronze, postings.filter(F.col("run_date") == day), label, rebalance=2 * count < sum(days.values()))
         merge_silver(state, bronze.read(postings.schema).filter(F.col("run_date") == day), snapshots, [label])
         if label not in changes.unit_values():
             rewritten = state.changed_by(label)
@@ -368,9 +371,9 @@ def incremental_run(spark: SparkSession, data_dir: str, root: str | None = None)
     return changes.read().select("run_date", "value_date", "postings_before", "amount_before", "postings_after", "amount_after")
 
 
-def append_day(target: PartitionedAppendTable, rows: DataFrame, day: str) -> None:
+def append_day(target: PartitionedAppendTable, rows: DataFrame, day: str, rebalance: bool = True) -> None:
     """Append the rows of one day as a unit."""
-    staging = target.stage(rows)
+    staging = target.stage(rows, rebalance=rebalance)
     target.commit_unit(staging, day)
     target.discard(staging)
 

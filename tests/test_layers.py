@@ -46,6 +46,25 @@ def test_corrections_move_postings_between_silver_and_quarantine(spark):
     assert layers.quarantined(state.read()).count() == 0
 
 
+def test_postings_held_back_do_not_rewrite_their_value_date(spark):
+    """A posting with an account made up for the test waits in quarantine until that account comes."""
+    postings = spark.read.parquet(f"{data('sf0.001')}/postings.parquet")
+    snapshots = spark.read.parquet(f"{data('sf0.001')}/account_snapshots.parquet")
+    good = layers.clean(layers.checked_postings(postings, snapshots)).orderBy("posting_id").limit(2).cache()
+    ids = [r.posting_id for r in good.orderBy("posting_id").collect()]
+    day = F.when(F.col("posting_id") == ids[0], "2031-01-01").otherwise("2031-01-02").cast("date")
+    good = good.withColumn("value_date", day)
+    held = good.filter(F.col("posting_id") == ids[0]).withColumn("account_id", F.lit(-1).cast("bigint"))
+    other = good.filter(F.col("posting_id") == ids[1])
+    state = layers.silver_state(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/silver")
+    assert layers.merge_silver(state, held, snapshots, ["first"]).count() == 0
+    assert layers.merge_silver(state, other, snapshots, ["second"]).count() == 1
+    assert state.changed_by("second") == ["2031-01-02"]
+    arrived = snapshots.unionByName(snapshots.limit(1).withColumn("account_id", F.lit(-1).cast("bigint")))
+    assert layers.merge_silver(state, other.limit(0), arrived, ["third"]).count() == 2
+    assert state.changed_by("third") == ["2031-01-01"]
+
+
 def test_second_day_on_the_same_root_equals_one_run(spark):
     folder, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/flow"
     for name in ("postings", "account_snapshots", "control_totals"):
